@@ -78,3 +78,137 @@ def raw_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's raw invoice sheet for every PO, with positions."""
     t = Tables(spark, tables_dir)
     return reports.raw_invoice_lines(t.invoice_line_items, t.invoices)
+
+
+# --- validation of staged sheets ------------------------------------------------------
+
+from ledgermatch.operators import ingest, validation  # noqa: E402
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.judge_files(Tables(spark, tables_dir).sheet_rows)
+
+
+def typed_sheet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data rows of PO- and invoice-shaped files as typed line columns."""
+    rows = Tables(spark, tables_dir).sheet_rows
+    return validation.typed_sheet_lines(rows, validation.judge_files(rows))
+
+
+def empty_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable drop files without a data row."""
+    return validation.empty_documents(_files(spark, tables_dir))
+
+
+def file_name_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each drop file's name starts with an accepted prefix."""
+    return validation.file_name_check(_files(spark, tables_dir))
+
+
+def header_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each readable file's kind by header, and the kind its name suggests."""
+    return validation.header_kinds(_files(spark, tables_dir))
+
+
+def constant_document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document carries one document number (and one PO number)."""
+    return validation.constant_document_ids(_files(spark, tables_dir))
+
+
+def po_line_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each PO document's line numbers run 1, 2, 3, ... in sheet order."""
+    return validation.po_line_sequence(_files(spark, tables_dir))
+
+
+def unique_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document lists every item code once."""
+    return validation.unique_item_codes(_files(spark, tables_dir))
+
+
+def whole_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every quantity of each document is a whole number."""
+    return validation.whole_quantities(_files(spark, tables_dir))
+
+
+def two_decimal_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document's prices and totals have at most two decimals."""
+    return validation.two_decimal_amounts(_files(spark, tables_dir))
+
+
+def line_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether quantity times unit price equals total on every line, exactly."""
+    return validation.line_arithmetic(_files(spark, tables_dir))
+
+
+def po_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PO documents: pass or the list of broken rules."""
+    return validation.po_gate(_files(spark, tables_dir))
+
+
+def invoice_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice documents: pass or the list of broken rules."""
+    return validation.invoice_gate(_files(spark, tables_dir))
+
+
+def float_arithmetic_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate-passing documents and whether a binary floating-point total check would accept them."""
+    return validation.float_arithmetic_verdicts(_files(spark, tables_dir))
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored-schema breaches in gate-passing documents, one row per (file, rule)."""
+    return validation.constraint_violations(_files(spark, tables_dir))
+
+
+# --- ingest decisions -------------------------------------------------------------------
+
+
+def _verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
+
+
+def unprocessed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop files not yet ingested by path, time and length; replaced files included."""
+    t = Tables(spark, tables_dir)
+    files = t.sheet_rows.select("source_file", "modification_time", "file_length").distinct()
+    return ingest.unprocessed_files(files, t.ingest_ledger)
+
+
+def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every new drop file that is not ingested, with its outcome and reasons."""
+    return ingest.rejection_reasons(_verdicts(spark, tables_dir))
+
+
+def orphan_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acceptable invoices whose PO is neither stored nor ingested in this batch."""
+    return ingest.orphan_invoices(_verdicts(spark, tables_dir))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acceptable documents refused because their id is stored or taken by an earlier copy."""
+    return ingest.duplicate_documents(_verdicts(spark, tables_dir))
+
+
+def affected_pos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """POs whose report must be rebuilt after this batch."""
+    return ingest.affected_pos(_verdicts(spark, tables_dir))
+
+
+def load_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed PO lines of every PO document this batch ingests."""
+    t = Tables(spark, tables_dir)
+    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
+    return ingest.load_purchase_orders(t.sheet_rows, verdicts)
+
+
+def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed invoice lines of every invoice document this batch ingests."""
+    t = Tables(spark, tables_dir)
+    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
+    return ingest.load_invoices(t.sheet_rows, verdicts)
+
+
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop files that repeat an earlier file's sheet exactly under another name."""
+    return ingest.resent_files(Tables(spark, tables_dir).sheet_rows)

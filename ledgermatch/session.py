@@ -62,3 +62,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the plan only once and
+    keeps a columnar copy, so later readers prune columns and push filters.
+    """
+    path = shared_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
