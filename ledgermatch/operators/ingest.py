@@ -136,14 +136,16 @@ def judge_drop(
 
     The one-row-per-file judgement is materialised: the storage decisions read it
     several times (POs before invoices, winners per id), and the aggregation over
-    all sheet rows should run once.
+    all sheet rows should run once. The verdicts, one row per file, are
+    materialised too, since every load, report and audit of the batch reads them.
     """
     files = materialize(not_in_ledger(judge_files(sheet_rows), ledger), "judged-files")
-    return decide_batch(
+    verdicts = decide_batch(
         files,
         purchase_orders.select(F.col("po_number").alias("id")),
         invoices.select(F.col("invoice_number").alias("id")),
     )
+    return materialize(verdicts, "verdicts")
 
 
 def is_ingested(outcome: Column) -> Column:

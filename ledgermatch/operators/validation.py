@@ -281,3 +281,107 @@ def typed_sheet_lines(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
             C.as_number(C.cell(7)).alias("total_price"),
         )
     )
+
+
+# DuckDB statements that state the same verdicts row by row, as an independent check.
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _num_sql(expr: str) -> str:
+    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"(CASE WHEN regexp_full_match({t}, '{_NUM}') AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+JUDGED_DOCUMENTS_SQL = f"""
+WITH f AS (
+  SELECT source_file, min(file_name) AS file_name, max(header) AS header, count(row_idx) AS n,
+         max(read_error) AS read_error
+  FROM sheet_rows GROUP BY source_file
+), k AS (
+  SELECT *, CASE WHEN header = ['PO Number', 'PO Line', 'Item Code', 'Description', 'Ordered Qty',
+                                 'Unit Price', 'Total Amount'] THEN 'purchase_order'
+                 WHEN header = ['Invoice Number', 'PO Number', 'Item Code', 'Description', 'Invoiced Qty',
+                                 'Unit Price', 'Total Amount'] THEN 'invoice' END AS kind
+  FROM f
+), r AS (
+  SELECT s.source_file, s.row_idx, s.cells[1] AS c1, s.cells[2] AS c2, s.cells[3] AS c3, s.cells[4] AS c4,
+         {_num_sql('s.cells[2]')} AS line, {_num_sql('s.cells[5]')} AS q,
+         {_num_sql('s.cells[6]')} AS p, {_num_sql('s.cells[7]')} AS t
+  FROM sheet_rows s WHERE s.row_idx IS NOT NULL
+), d AS (
+  SELECT k.source_file, k.kind,
+         count(r.c1) = k.n AND min(r.c1) = max(r.c1) AS id_same,
+         count(r.c2) = k.n AND min(r.c2) = max(r.c2) AS c2_same,
+         bool_and(coalesce(r.line = r.row_idx, false)) AS sequence_ok,
+         NOT EXISTS (SELECT 1 FROM r r2 WHERE r2.source_file = k.source_file
+                     GROUP BY r2.c3 HAVING count(*) > 1) AS items_unique,
+         bool_and(coalesce(r.q = floor(r.q), false)) AS quantity_whole,
+         bool_and(coalesce(round(r.p, 2) = r.p AND round(r.t, 2) = r.t, false)) AS amounts_ok,
+         bool_and(coalesce(TRY_CAST(r.q AS DECIMAL(19,6)) * TRY_CAST(r.p AS DECIMAL(18,6))
+                           = TRY_CAST(r.t AS DECIMAL(26,6)), false)) AS arithmetic_ok,
+         bool_and(coalesce(r.q * r.p = r.t, false)) AS float_ok,
+         bool_or(r.c3 IS NULL) AS blank_item_code,
+         bool_or(r.c4 IS NULL) AS blank_description,
+         bool_or(coalesce(abs(r.p) > 99999999.99 OR abs(r.t) > 99999999.99, false)) AS amount_range,
+         bool_or(coalesce(r.q < -2147483648 OR r.q > 2147483647, false)) AS quantity_range
+  FROM k JOIN r ON r.source_file = k.source_file
+  WHERE k.kind IS NOT NULL AND k.n > 0
+  GROUP BY k.source_file, k.kind, k.n
+), g AS (
+  SELECT *, id_same AS id_constant, CASE WHEN kind = 'purchase_order' THEN id_same ELSE c2_same END AS po_constant,
+         list_filter(CASE WHEN kind = 'purchase_order' THEN
+           [CASE WHEN NOT id_same THEN 'constant_id' END, CASE WHEN NOT sequence_ok THEN 'line_sequence' END,
+            CASE WHEN NOT items_unique THEN 'unique_items' END, CASE WHEN NOT quantity_whole THEN 'whole_quantity' END,
+            CASE WHEN NOT amounts_ok THEN 'two_decimals' END, CASE WHEN NOT arithmetic_ok THEN 'arithmetic' END]
+         ELSE
+           [CASE WHEN NOT id_same THEN 'constant_id' END, CASE WHEN NOT c2_same THEN 'constant_po' END,
+            CASE WHEN NOT items_unique THEN 'unique_items' END, CASE WHEN NOT quantity_whole THEN 'whole_quantity' END,
+            CASE WHEN NOT amounts_ok THEN 'two_decimals' END, CASE WHEN NOT arithmetic_ok THEN 'arithmetic' END]
+         END, lambda x: x IS NOT NULL) AS failed
+  FROM d
+)
+"""
+
+CONSTANT_DOCUMENT_IDS_SQL = JUDGED_DOCUMENTS_SQL + "SELECT source_file, kind, id_constant, po_constant FROM g"
+PO_LINE_SEQUENCE_SQL = JUDGED_DOCUMENTS_SQL + "SELECT source_file, sequence_ok FROM g WHERE kind = 'purchase_order'"
+UNIQUE_ITEM_CODES_SQL = JUDGED_DOCUMENTS_SQL + "SELECT source_file, kind, items_unique FROM g"
+WHOLE_QUANTITIES_SQL = JUDGED_DOCUMENTS_SQL + "SELECT source_file, kind, quantity_whole FROM g"
+TWO_DECIMAL_AMOUNTS_SQL = JUDGED_DOCUMENTS_SQL + "SELECT source_file, kind, amounts_ok FROM g"
+LINE_ARITHMETIC_SQL = JUDGED_DOCUMENTS_SQL + "SELECT source_file, kind, arithmetic_ok FROM g"
+PO_GATE_SQL = (
+    JUDGED_DOCUMENTS_SQL + "SELECT source_file, len(failed) = 0 AS passes, failed FROM g WHERE kind = 'purchase_order'"
+)
+INVOICE_GATE_SQL = (
+    JUDGED_DOCUMENTS_SQL + "SELECT source_file, len(failed) = 0 AS passes, failed FROM g WHERE kind = 'invoice'"
+)
+FLOAT_ARITHMETIC_VERDICTS_SQL = JUDGED_DOCUMENTS_SQL + "SELECT source_file, kind, float_ok FROM g WHERE len(failed) = 0"
+CONSTRAINT_VIOLATIONS_SQL = JUDGED_DOCUMENTS_SQL + """
+SELECT source_file, rule FROM (
+  SELECT source_file, 'blank_item_code' AS rule FROM g WHERE len(failed) = 0 AND blank_item_code
+  UNION ALL SELECT source_file, 'blank_description' FROM g WHERE len(failed) = 0 AND blank_description
+  UNION ALL SELECT source_file, 'amount_range' FROM g WHERE len(failed) = 0 AND amount_range
+  UNION ALL SELECT source_file, 'quantity_range' FROM g WHERE len(failed) = 0 AND quantity_range
+)
+"""
+
+EMPTY_DOCUMENTS_SQL = """
+SELECT source_file, min(file_name) AS file_name FROM sheet_rows
+GROUP BY source_file HAVING count(row_idx) = 0 AND count(read_error) = 0
+"""
+
+FILE_NAME_CHECK_SQL = """
+SELECT source_file, min(file_name) AS file_name,
+       starts_with(min(file_name), 'PurchaseOrder') OR starts_with(min(file_name), 'Invoice') AS name_ok
+FROM sheet_rows GROUP BY source_file
+"""
+
+HEADER_KIND_SQL = """
+SELECT source_file,
+       CASE WHEN max(header) = ['PO Number', 'PO Line', 'Item Code', 'Description', 'Ordered Qty', 'Unit Price',
+                                'Total Amount'] THEN 'purchase_order'
+            WHEN max(header) = ['Invoice Number', 'PO Number', 'Item Code', 'Description', 'Invoiced Qty',
+                                'Unit Price', 'Total Amount'] THEN 'invoice' END AS kind,
+       CASE WHEN starts_with(min(file_name), 'PurchaseOrder') THEN 'purchase_order'
+            WHEN starts_with(min(file_name), 'Invoice') THEN 'invoice' END AS named_as
+FROM sheet_rows GROUP BY source_file HAVING count(header) > 0
+"""

@@ -8,9 +8,13 @@ that describes what they did.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermatch.operators import matching, reports
+from ledgermatch import schemas as S
+from ledgermatch.operators import analytics, audit, ingest, integrity, maintenance, matching, reports, validation
 from ledgermatch.sources.tables import Tables
 
 
@@ -82,7 +86,6 @@ def raw_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- validation of staged sheets ------------------------------------------------------
 
-from ledgermatch.operators import ingest, validation  # noqa: E402
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,3 +215,169 @@ def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop files that repeat an earlier file's sheet exactly under another name."""
     return ingest.resent_files(Tables(spark, tables_dir).sheet_rows)
+
+
+def stable_line_ids(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Content keys for every line this batch stores, stamped with the run time."""
+    t = Tables(spark, tables_dir)
+    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
+    return ingest.stable_line_ids(
+        ingest.load_purchase_orders(t.sheet_rows, verdicts),
+        ingest.load_invoices(t.sheet_rows, verdicts),
+        _run_ts(run_ts),
+    )
+
+
+def scoped_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reference reconciliation of the POs this batch touches, over stored plus new lines."""
+    t = Tables(spark, tables_dir)
+    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
+    scope = ingest.affected_pos(verdicts).select("po_number")
+    po_lines = t.po_line_items.select(*LINE_COLUMNS_PO).unionByName(
+        ingest.load_purchase_orders(t.sheet_rows, verdicts).select(*LINE_COLUMNS_PO)
+    )
+    inv_lines = t.invoice_line_items.select(*LINE_COLUMNS_INVOICE).unionByName(
+        ingest.load_invoices(t.sheet_rows, verdicts).select(*LINE_COLUMNS_INVOICE)
+    )
+    po_lines = po_lines.join(scope, "po_number", "left_semi")
+    inv_lines = inv_lines.join(scope, "po_number", "left_semi")
+    return matching.reconciliation(po_lines, inv_lines)
+
+
+# --- audit, maintenance and analytics -----------------------------------------------------
+
+LINE_COLUMNS_PO = ["po_number", "po_line", "item_code", "description", "quantity", "unit_price", "total_price"]
+LINE_COLUMNS_INVOICE = ["invoice_number", "po_number", "item_code", "description", "quantity", "unit_price", "total_price"]
+
+
+def _run_ts(run_ts=None) -> datetime:
+    """The run time: given, or now truncated to the second."""
+    return run_ts or datetime.now().replace(microsecond=0)
+
+
+def report_file_names(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Path-safe report file name per stored PO for this run."""
+    return audit.report_file_names(Tables(spark, tables_dir).purchase_orders, _run_ts(run_ts))
+
+
+def report_audit_rows(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """One new report row, with a fresh id, per PO this batch touches."""
+    t = Tables(spark, tables_dir)
+    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
+    return audit.report_audit_rows(ingest.affected_pos(verdicts), t.reports, _run_ts(run_ts))
+
+
+def report_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links from each new report's PO to every invoice of that PO, old or new."""
+    t = Tables(spark, tables_dir)
+    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
+    new_invoices = verdicts.where(F.col("outcome") == S.OUTCOME_INGESTED_INVOICE).select(
+        F.col("document_id").alias("invoice_number"), F.col("po_ref").alias("po_number")
+    )
+    return audit.report_lineage(ingest.affected_pos(verdicts), t.invoices, new_invoices)
+
+
+def latest_report_per_po(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each PO's newest report and how many invoices it links."""
+    t = Tables(spark, tables_dir)
+    return audit.latest_report_per_po(t.reports, t.report_invoices)
+
+
+def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """POs whose report is missing or older than their newest invoice."""
+    t = Tables(spark, tables_dir)
+    return audit.stale_reports(t.purchase_orders, t.invoices, t.reports)
+
+
+def time_to_first_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from each PO's storage to its first invoice."""
+    t = Tables(spark, tables_dir)
+    return audit.time_to_first_invoice(t.purchase_orders, t.invoices)
+
+
+def soft_delete_pos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every PO with the time of its earliest deletion request, if any."""
+    t = Tables(spark, tables_dir)
+    return audit.soft_delete_pos(t.purchase_orders, t.po_deletions)
+
+
+def stored_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key, check and reference breaches in the stored tables."""
+    t = Tables(spark, tables_dir)
+    return integrity.stored_constraint_audit(
+        t.purchase_orders, t.po_line_items, t.invoices, t.invoice_line_items, t.reports, t.report_invoices
+    )
+
+
+def report_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports whose invoice links differ from the invoices their PO had at the time."""
+    t = Tables(spark, tables_dir)
+    return integrity.report_link_audit(t.reports, t.report_invoices, t.invoices)
+
+
+def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return {name: t[name] for name in S.STORED_TABLES}
+
+
+def apply_po_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by the requested PO deletions, cascading down every reference."""
+    t = Tables(spark, tables_dir)
+    removed, _ = maintenance.cascade_delete(_stored(spark, tables_dir), t.po_deletions)
+    return removed
+
+
+def apply_line_changes(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Requested PO line changes: resulting values and whether each applied."""
+    t = Tables(spark, tables_dir)
+    changes, _ = maintenance.apply_line_changes(t.po_line_items, t.line_changes, _run_ts(run_ts))
+    return changes
+
+
+def monthly_invoicing_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced totals by month and PO with monthly subtotals and a grand total."""
+    return analytics.monthly_invoicing_rollup(Tables(spark, tables_dir).invoice_line_items)
+
+
+def mismatch_rate_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items ranked by how often their two-way match is not fully matched."""
+    t = Tables(spark, tables_dir)
+    return analytics.mismatch_rate_by_item(t.po_line_items, t.invoice_line_items)
+
+
+def open_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered value per PO still waiting to be invoiced."""
+    t = Tables(spark, tables_dir)
+    return analytics.open_order_value(t.po_line_items, t.invoice_line_items)
+
+
+def approx_distinct_items_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct invoiced item codes per month."""
+    return analytics.approx_distinct_items_by_month(Tables(spark, tables_dir).invoice_line_items)
+
+
+def approx_line_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of invoice line totals per month."""
+    return analytics.approx_line_total_quantiles(Tables(spark, tables_dir).invoice_line_items)
+
+
+def sampled_invoice_audit(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent sample of invoice lines."""
+    return analytics.sampled_invoice_audit(Tables(spark, tables_dir).invoice_line_items, seed)
+
+
+def unit_price_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines billed at another unit price than their PO line."""
+    t = Tables(spark, tables_dir)
+    return analytics.unit_price_discrepancies(t.po_line_items, t.invoice_line_items)
+
+
+def duplicate_billing_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of invoices of one PO with identical lines."""
+    return analytics.duplicate_billing_suspects(Tables(spark, tables_dir).invoice_line_items)
+
+
+def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly unit-price range per item on POs and on invoices."""
+    t = Tables(spark, tables_dir)
+    return analytics.item_price_history(t.po_line_items, t.invoice_line_items)
