@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgermatch import schemas as S
 from ledgermatch.operators import analytics, audit, ingest, integrity, maintenance, matching, reports, validation
+from ledgermatch.plans import batch as plans_batch
+from ledgermatch.plans.store import RunStore
+from ledgermatch.session import shared_work_dir
 from ledgermatch.sources.tables import Tables
 
 
@@ -381,3 +384,51 @@ def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly unit-price range per item on POs and on invoices."""
     t = Tables(spark, tables_dir)
     return analytics.item_price_history(t.po_line_items, t.invoice_line_items)
+
+
+# --- jobs that write -----------------------------------------------------------------
+
+
+def _store(spark: SparkSession, tables_dir: str, out_dir: str | None) -> RunStore:
+    return RunStore(spark, tables_dir, out_dir or shared_work_dir(spark, "ledgermatch-store"))
+
+
+def ingest_drop_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Ingest the drop folder as one run: store accepted documents whole, one outcome per new file."""
+    store = _store(spark, tables_dir, out_dir)
+    return plans_batch.ingest_drop(store, Tables(spark, tables_dir).sheet_rows, _run_ts(run_ts))
+
+
+def incremental_reconcile_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """One scheduled run: ingest, rebuild touched POs' reports with audit rows; their summaries."""
+    store = _store(spark, tables_dir, out_dir)
+    return plans_batch.incremental_run(store, Tables(spark, tables_dir).sheet_rows, _run_ts(run_ts))
+
+
+def report_run_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Reports for every stored PO from one snapshot, with audit rows and links."""
+    return plans_batch.report_all(_store(spark, tables_dir, out_dir), _run_ts(run_ts))
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Stop an incremental run after its first line writes, restart it, list every stored document."""
+    store = _store(spark, tables_dir, out_dir)
+    rows = Tables(spark, tables_dir).sheet_rows
+    ts = _run_ts(run_ts)
+    try:
+        plans_batch.incremental_run(store, rows, ts, stop_after="po_line_items")
+    except plans_batch.RunStopped:
+        pass
+    plans_batch.incremental_run(store, rows, ts)
+    pos = store.table("purchase_orders").select(
+        F.lit(S.KIND_PO).alias("kind"), F.col("po_number").alias("document_id"), "po_number"
+    )
+    invs = store.table("invoices").select(
+        F.lit(S.KIND_INVOICE).alias("kind"), F.col("invoice_number").alias("document_id"), "po_number"
+    )
+    return pos.unionByName(invs)
+
+
+def replay_daily_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the drop one day at a time, oldest first; each file's last outcome and its date."""
+    return plans_batch.replay_days(_store(spark, tables_dir, out_dir), Tables(spark, tables_dir).sheet_rows)
