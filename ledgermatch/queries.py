@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from ledgermatch import schemas as S
 from ledgermatch.operators import analytics, audit, ingest, integrity, maintenance, matching, reports, validation
 from ledgermatch.plans import batch as plans_batch
+from ledgermatch.plans import export as plans_export
 from ledgermatch.plans.store import RunStore
-from ledgermatch.session import shared_work_dir
+from ledgermatch.session import materialize, shared_work_dir
+from ledgermatch.sources import workbooks as wb
 from ledgermatch.sources.tables import Tables
 
 
@@ -432,3 +434,35 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None
 def replay_daily_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the drop one day at a time, oldest first; each file's last outcome and its date."""
     return plans_batch.replay_days(_store(spark, tables_dir, out_dir), Tables(spark, tables_dir).sheet_rows)
+
+
+# --- workbooks ---------------------------------------------------------------------------
+
+
+def decode_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sheet of every raw workbook as staged rows, or a read error."""
+    decoded = wb.staged_rows(wb.decode_workbooks(Tables(spark, tables_dir).workbook_files))
+    return decoded.select("source_file", "file_name", "header", "row_idx", "cells", "read_error")
+
+
+def ingest_workbook_drop(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Decode the workbook folder on the executors, then ingest it as one run."""
+    store = _store(spark, tables_dir, out_dir)
+    decoded = wb.staged_rows(wb.decode_workbooks(Tables(spark, tables_dir).workbook_files))
+    staged = materialize(decoded, "decoded-workbooks")
+    return plans_batch.ingest_drop(store, staged, _run_ts(run_ts))
+
+
+def export_report_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """One six-sheet report workbook per stored PO, written from the executors."""
+    t = Tables(spark, tables_dir)
+    target = out_dir or shared_work_dir(spark, "report-workbooks")
+    return plans_export.export_workbooks(
+        t.purchase_orders, t.po_line_items, t.invoices, t.invoice_line_items, _run_ts(run_ts), target
+    )
+
+
+def report_data_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A SHA-256 fingerprint of each PO's report data."""
+    t = Tables(spark, tables_dir)
+    return plans_export.report_data_hash(t.purchase_orders, t.po_line_items, t.invoices, t.invoice_line_items)
