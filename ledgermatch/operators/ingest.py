@@ -52,7 +52,9 @@ def _format_stage(files: DataFrame) -> Column:
     )
 
 
-def decide_batch(files: DataFrame, stored_po_ids: DataFrame, stored_invoice_ids: DataFrame) -> DataFrame:
+def decide_batch(
+    files: DataFrame, stored_po_ids: DataFrame, stored_invoice_ids: DataFrame, arrival_order: bool = False
+) -> DataFrame:
     """One verdict row per file: kind, outcome, reasons and the flags behind them.
 
     ``files`` is the output of ``judge_files`` for the files to decide;
@@ -61,8 +63,14 @@ def decide_batch(files: DataFrame, stored_po_ids: DataFrame, stored_invoice_ids:
     per-id tables: stored ids, PO winners (the POs this batch ingests, which
     make their invoices known) and invoice winners. Winners are the lowest
     source_file per id, computed by aggregation so that a much-copied id is
-    combined map-side.
+    combined map-side. With ``arrival_order`` the earliest modification time wins
+    instead (ties: lowest source_file), as for files that arrive over time.
     """
+    first = (
+        F.min(F.struct("modification_time", "source_file"))["source_file"]
+        if arrival_order
+        else F.min("source_file")
+    )
     stage = _format_stage(files)
     gated = (
         with_gates(files)
@@ -80,7 +88,7 @@ def decide_batch(files: DataFrame, stored_po_ids: DataFrame, stored_invoice_ids:
     po_winners = (
         g.where(storable & (F.col("kind") == S.KIND_PO) & F.col("_stored").isNull())
         .groupBy("kind", "document_id")
-        .agg(F.min("source_file").alias("_winner"))
+        .agg(first.alias("_winner"))
     )
     known = (
         stored_po_ids.select(F.col("id").alias("_ref"))
@@ -96,7 +104,7 @@ def decide_batch(files: DataFrame, stored_po_ids: DataFrame, stored_invoice_ids:
     invoice_winners = (
         g.where(F.col("acceptable") & (F.col("kind") == S.KIND_INVOICE) & F.col("_stored").isNull())
         .groupBy("kind", "document_id")
-        .agg(F.min("source_file").alias("_winner"))
+        .agg(first.alias("_winner"))
     )
     g = g.join(po_winners.unionByName(invoice_winners), ["kind", "document_id"], "left")
     duplicate_reason = F.when(F.col("acceptable") & F.col("_stored").isNotNull(), F.lit("already stored")).when(
@@ -130,7 +138,11 @@ def decide_batch(files: DataFrame, stored_po_ids: DataFrame, stored_invoice_ids:
 
 
 def judge_drop(
-    sheet_rows: DataFrame, ledger: DataFrame, purchase_orders: DataFrame, invoices: DataFrame
+    sheet_rows: DataFrame,
+    ledger: DataFrame,
+    purchase_orders: DataFrame,
+    invoices: DataFrame,
+    arrival_order: bool = False,
 ) -> DataFrame:
     """Verdicts for every drop file that no earlier run has ingested.
 
@@ -144,6 +156,7 @@ def judge_drop(
         files,
         purchase_orders.select(F.col("po_number").alias("id")),
         invoices.select(F.col("invoice_number").alias("id")),
+        arrival_order,
     )
     return materialize(verdicts, "verdicts")
 
