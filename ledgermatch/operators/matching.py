@@ -6,7 +6,7 @@ POs.
 
 Two semantics are offered:
 
-* ``reference``: invoices are totalled per PO, item code **and description**, and
+* ``classic``: invoices are totalled per PO, item code **and description**, and
   PO lines are left-joined to those totals. An item billed under two descriptions
   yields two rows (and counts its ordered amount twice in the summary); items
   billed but not ordered do not appear; an uninvoiced line reads "Item not in PO".
@@ -52,7 +52,7 @@ def invoiced_totals_corrected(invoice_lines: DataFrame) -> DataFrame:
     )
 
 
-def _status_reference(qty_variance: Column) -> Column:
+def _status_classic(qty_variance: Column) -> Column:
     return (
         F.when(qty_variance.isNull(), F.lit(S.STATUS_NOT_IN_PO))
         .when(qty_variance < 0, F.lit(S.STATUS_UNDER))
@@ -62,7 +62,7 @@ def _status_reference(qty_variance: Column) -> Column:
 
 
 def reconciliation(po_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """PO lines left-joined to per-description invoiced totals (reference semantics)."""
+    """PO lines left-joined to per-description invoiced totals (classic semantics)."""
     invoiced = invoiced_totals(invoice_lines).drop("description")
     lines = po_lines.select(
         "po_number",
@@ -81,7 +81,7 @@ def reconciliation(po_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
         "ordered_price",
         F.col("invoiced_total").alias("invoiced_price"),
         (F.col("invoiced_total") - F.col("ordered_price")).alias("price_variance"),
-        _status_reference(qty_variance).alias("status"),
+        _status_classic(qty_variance).alias("status"),
     )
 
 
@@ -133,7 +133,7 @@ def _summary(recon: DataFrame, mismatch: Column) -> DataFrame:
 
 
 def po_summary(purchase_orders: DataFrame, po_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """Per-PO totals over the reference reconciliation, for POs with at least one line.
+    """Per-PO totals over the classic reconciliation, for POs with at least one line.
 
     A quantity mismatch is a row whose invoiced quantity is missing or differs.
     """

@@ -49,7 +49,7 @@ def reconciliation_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def po_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-PO ordered and invoiced totals, variance and mismatch count (reference numbers)."""
+    """Per-PO ordered and invoiced totals, variance and mismatch count (classic numbers)."""
     t = Tables(spark, tables_dir)
     return matching.po_summary(t.purchase_orders, t.po_line_items, t.invoice_line_items)
 
@@ -234,7 +234,7 @@ def stable_line_ids(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFr
 
 
 def scoped_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference reconciliation of the POs this batch touches, over stored plus new lines."""
+    """Classic reconciliation of the POs this batch touches, over stored plus new lines."""
     t = Tables(spark, tables_dir)
     verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
     scope = ingest.affected_pos(verdicts).select("po_number")

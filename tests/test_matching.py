@@ -69,7 +69,7 @@ def _golden(spark):
     return pos, po, inv
 
 
-def test_golden_reconciliation_reference(spark):
+def test_golden_reconciliation_classic(spark):
     _, po, inv = _golden(spark)
     rows = sorted(tuple(r) for r in matching.reconciliation(po, inv).collect())
     d = Decimal
