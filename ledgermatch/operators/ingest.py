@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgermatch import schemas as S
 from ledgermatch.functions import cells as C
 from ledgermatch.functions.keys import content_key
-from ledgermatch.operators.validation import judge_files, with_gates
+from ledgermatch.operators.validation import JUDGED_DOCUMENTS_SQL, judge_files, with_gates
 from ledgermatch.session import materialize
 
 OUTCOME_COLUMNS = ["source_file", "kind", "outcome"]
@@ -199,17 +199,23 @@ def _ingested_rows(sheet_rows: DataFrame, verdicts: DataFrame, outcome: str) ->
 
 
 def _money(i: int) -> Column:
-    return C.as_number(C.cell(i)).cast(S.MONEY)
+    # try_cast: Catalyst may evaluate these before the filter on accepted files,
+    # where rejected rows can hold out-of-range amounts; accepted values always fit.
+    return C.as_number(C.cell(i)).try_cast(S.MONEY)
+
+
+def _int(i: int) -> Column:
+    return C.as_number(C.cell(i)).try_cast("int")
 
 
 def load_purchase_orders(sheet_rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Typed lines of every ingested PO document (values passed the gate, so narrowing is exact)."""
     return _ingested_rows(sheet_rows, verdicts, S.OUTCOME_INGESTED_PO).select(
         C.cell(1).alias("po_number"),
-        C.as_number(C.cell(2)).cast("int").alias("po_line"),
+        _int(2).alias("po_line"),
         C.cell(3).alias("item_code"),
         C.cell(4).alias("description"),
-        C.as_number(C.cell(5)).cast("int").alias("quantity"),
+        _int(5).alias("quantity"),
         _money(6).alias("unit_price"),
         _money(7).alias("total_price"),
     )
@@ -222,7 +228,7 @@ def load_invoices(sheet_rows: DataFrame, verdicts: DataFrame) -> DataFrame:
         C.cell(2).alias("po_number"),
         C.cell(3).alias("item_code"),
         C.cell(4).alias("description"),
-        C.as_number(C.cell(5)).cast("int").alias("quantity"),
+        _int(5).alias("quantity"),
         _money(6).alias("unit_price"),
         _money(7).alias("total_price"),
     )
@@ -292,3 +298,103 @@ def resent_files(sheet_rows: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_same"))
     )
     return matched.where(F.col("_same") == F.col("rows")).select("source_file", "original_file")
+
+
+# DuckDB statements for the batch decision, written from the rules rather than from the plan above.
+
+INGEST_DECISIONS_SQL = JUDGED_DOCUMENTS_SQL + """
+, nf AS (
+  SELECT k.* FROM k WHERE NOT EXISTS (
+    SELECT 1 FROM ingest_ledger l WHERE l.path = k.source_file AND l.modification_time = k.modification_time
+      AND l.length = k.file_length)
+), docinfo AS (SELECT source_file, min(c1) AS doc_id, min(c2) AS c2 FROM r GROUP BY source_file),
+st AS (
+  SELECT nf.source_file, nf.kind,
+         CASE WHEN nf.read_error IS NOT NULL THEN 'Unreadable'
+              WHEN nf.n = 0 THEN 'No data'
+              WHEN NOT (starts_with(nf.file_name, 'PurchaseOrder') OR starts_with(nf.file_name, 'Invoice'))
+                THEN 'Invalid File Name'
+              WHEN nf.kind IS NULL OR len(g.failed) > 0 THEN 'Unsupported Format' END AS stage,
+         coalesce(g.blank_item_code OR g.blank_description OR g.amount_range OR g.quantity_range, false) AS bad,
+         g.failed, di.doc_id,
+         CASE WHEN nf.kind = 'purchase_order' THEN di.doc_id ELSE di.c2 END AS po_ref
+  FROM nf LEFT JOIN g USING (source_file) LEFT JOIN docinfo di USING (source_file)
+), po_win AS (
+  SELECT doc_id, min(source_file) AS w FROM st
+  WHERE stage IS NULL AND NOT bad AND kind = 'purchase_order'
+    AND doc_id NOT IN (SELECT po_number FROM purchase_orders)
+  GROUP BY doc_id
+), known AS (SELECT po_number FROM purchase_orders UNION SELECT doc_id FROM po_win),
+inv_ok AS (
+  SELECT * FROM st WHERE stage IS NULL AND NOT bad AND kind = 'invoice'
+    AND po_ref IN (SELECT po_number FROM known)
+), inv_win AS (
+  SELECT doc_id, min(source_file) AS w FROM inv_ok
+  WHERE doc_id NOT IN (SELECT invoice_number FROM invoices) GROUP BY doc_id
+), o AS (
+  SELECT st.*,
+         stage IS NULL AND NOT bad AND kind = 'invoice' AND po_ref NOT IN (SELECT po_number FROM known) AS orphan,
+         CASE WHEN stage IS NOT NULL THEN stage
+              WHEN kind = 'purchase_order' THEN
+                CASE WHEN source_file IN (SELECT w FROM po_win) THEN 'Ingested Purchase Order'
+                     ELSE 'Failed to Ingest Purchase Order' END
+              ELSE CASE WHEN source_file IN (SELECT w FROM inv_win) THEN 'Ingested Invoice'
+                        ELSE 'Failed to Ingest Invoice' END END AS outcome
+  FROM st
+), dup AS (
+  SELECT source_file, kind, doc_id,
+         CASE WHEN (kind = 'purchase_order' AND doc_id IN (SELECT po_number FROM purchase_orders))
+                OR (kind = 'invoice' AND doc_id IN (SELECT invoice_number FROM invoices)) THEN 'already stored'
+              ELSE 'repeated in batch' END AS reason
+  FROM o
+  WHERE stage IS NULL AND NOT bad AND NOT orphan AND outcome LIKE 'Failed%'
+)
+"""
+
+INGEST_DROP_BATCH_SQL = INGEST_DECISIONS_SQL + "SELECT source_file, kind, outcome FROM o"
+
+REJECTION_REASONS_SQL = INGEST_DECISIONS_SQL + """
+SELECT source_file, outcome,
+       CASE outcome WHEN 'Unreadable' THEN ['unreadable'] WHEN 'No data' THEN ['no_data']
+                    WHEN 'Invalid File Name' THEN ['file_name']
+                    WHEN 'Unsupported Format' THEN coalesce(failed, ['header'])
+                    ELSE list_filter([CASE WHEN bad THEN 'constraint' END, CASE WHEN orphan THEN 'orphan' END,
+                                      CASE WHEN source_file IN (SELECT source_file FROM dup) THEN 'duplicate' END],
+                                     lambda x: x IS NOT NULL) END AS reasons
+FROM o WHERE outcome NOT LIKE 'Ingested%'
+"""
+
+ORPHAN_INVOICES_SQL = INGEST_DECISIONS_SQL + """
+SELECT source_file, doc_id AS invoice_number, po_ref AS po_number FROM o WHERE orphan
+"""
+
+DUPLICATE_DOCUMENTS_SQL = INGEST_DECISIONS_SQL + """
+SELECT source_file, kind, doc_id AS document_id, reason FROM dup
+"""
+
+AFFECTED_POS_SQL = INGEST_DECISIONS_SQL + """
+SELECT po_ref AS po_number, bool_or(kind = 'purchase_order') AS new_po
+FROM o WHERE outcome LIKE 'Ingested%' GROUP BY po_ref
+"""
+
+LOAD_PURCHASE_ORDERS_SQL = INGEST_DECISIONS_SQL + """
+SELECT r.c1 AS po_number, CAST(r.line AS INTEGER) AS po_line, r.c3 AS item_code, r.c4 AS description,
+       CAST(r.q AS INTEGER) AS quantity, CAST(r.p AS DECIMAL(10,2)) AS unit_price,
+       CAST(r.t AS DECIMAL(10,2)) AS total_price
+FROM r JOIN o USING (source_file) WHERE o.outcome = 'Ingested Purchase Order'
+"""
+
+LOAD_INVOICES_SQL = INGEST_DECISIONS_SQL + """
+SELECT r.c1 AS invoice_number, r.c2 AS po_number, r.c3 AS item_code, r.c4 AS description,
+       CAST(r.q AS INTEGER) AS quantity, CAST(r.p AS DECIMAL(10,2)) AS unit_price,
+       CAST(r.t AS DECIMAL(10,2)) AS total_price
+FROM r JOIN o USING (source_file) WHERE o.outcome = 'Ingested Invoice'
+"""
+
+UNPROCESSED_FILES_SQL = """
+SELECT DISTINCT s.source_file, s.modification_time,
+       EXISTS (SELECT 1 FROM ingest_ledger l WHERE l.path = s.source_file) AS replaced
+FROM sheet_rows s
+WHERE NOT EXISTS (SELECT 1 FROM ingest_ledger l WHERE l.path = s.source_file
+                  AND l.modification_time = s.modification_time AND l.length = s.file_length)
+"""

@@ -295,7 +295,8 @@ def _num_sql(expr: str) -> str:
 JUDGED_DOCUMENTS_SQL = f"""
 WITH f AS (
   SELECT source_file, min(file_name) AS file_name, max(header) AS header, count(row_idx) AS n,
-         max(read_error) AS read_error
+         max(read_error) AS read_error, min(modification_time) AS modification_time,
+         min(file_length) AS file_length
   FROM sheet_rows GROUP BY source_file
 ), k AS (
   SELECT *, CASE WHEN header = ['PO Number', 'PO Line', 'Item Code', 'Description', 'Ordered Qty',
