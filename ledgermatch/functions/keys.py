@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermatch.session import materialize
+
 
 def content_key(*cols: Column | str) -> Column:
     """A SHA-256 hex key of the given values; JSON encoding keeps distinct tuples distinct."""
@@ -17,12 +19,13 @@ def content_key(*cols: Column | str) -> Column:
 def with_sequence(df: DataFrame, order: Sequence[str], name: str, start: int) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order`` without sorting in one task.
 
-    Rows are range-partitioned on ``order`` and materialised, so every partition
-    keeps its identity; the per-partition counts (one row per partition, a size
-    fixed by configuration, not by the data) give each partition its offset.
-    ``start`` is the first number, typically one more than the largest id in use.
+    Rows are range-partitioned on ``order`` and written once with their
+    partition number as a column, so every range keeps its identity; the
+    per-range counts (one row per range, a size fixed by configuration, not by
+    the data) give each range its offset. ``start`` is the first number,
+    typically one more than the largest id in use.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()), "sequence")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select("_pid", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))

@@ -120,11 +120,17 @@ def write_reports(
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     snapshot = store.snapshot(include)
-    scope = scope.select("po_number").distinct()
-    pos = store.table("purchase_orders", runs=snapshot).join(scope, "po_number", "left_semi")
-    po_lines = store.table("po_line_items", runs=snapshot).join(scope, "po_number", "left_semi")
-    invoices = store.table("invoices", runs=snapshot).join(scope, "po_number", "left_semi")
-    inv_lines = store.table("invoice_line_items", runs=snapshot).join(scope, "po_number", "left_semi")
+    # The scoped inputs are materialised once: six parts read them, and the scope
+    # is usually a small share of all stored lines.
+    scope = materialize(scope.select("po_number").distinct(), "report-scope")
+    pos = materialize(store.table("purchase_orders", runs=snapshot).join(scope, "po_number", "left_semi"), "scoped-pos")
+    po_lines = materialize(
+        store.table("po_line_items", runs=snapshot).join(scope, "po_number", "left_semi"), "scoped-po-lines"
+    )
+    invoices = materialize(store.table("invoices", runs=snapshot).join(scope, "po_number", "left_semi"), "scoped-invoices")
+    inv_lines = materialize(
+        store.table("invoice_line_items", runs=snapshot).join(scope, "po_number", "left_semi"), "scoped-invoice-lines"
+    )
     parts = {
         "report_summary": matching.po_summary(pos, po_lines, inv_lines),
         "report_reconciliation": matching.reconciliation(po_lines, inv_lines),
