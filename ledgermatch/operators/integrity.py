@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch import schemas as S
+from ledgermatch.functions.ranking import running_sum_within
 
 AUDIT_COLUMNS = ["table_name", "rule", "row_key"]
 
@@ -92,20 +93,24 @@ def stored_constraint_audit(
 def report_link_audit(reports: DataFrame, report_invoices: DataFrame, invoices: DataFrame) -> DataFrame:
     """Reports whose links differ from the invoices their PO had when the report was written.
 
-    Expected counts come from one time-ordered pass per PO over its invoices and
-    reports (a running count of invoices), so no report is paired with every
-    invoice of its PO; links are checked one by one against their invoice.
+    Expected counts are a running count of invoices over each PO's invoices and
+    reports in time order, computed inside hourly blocks plus per-block offsets,
+    so no report is paired with every invoice of its PO and a PO with very many
+    invoices is spread over many tasks. Links are checked one by one.
     """
     inv_events = invoices.select("po_number", "created_at", F.lit(0).alias("_order"), F.lit(1).alias("_inv"),
                                  F.lit(None).cast("bigint").alias("report_id"))
     rep_events = reports.select("po_number", "created_at", F.lit(1).alias("_order"), F.lit(0).alias("_inv"),
                                 "report_id")
-    running = Window.partitionBy("po_number").orderBy("created_at", "_order").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     expected = (
-        inv_events.unionByName(rep_events)
-        .withColumn("_expected", F.sum("_inv").over(running))
+        running_sum_within(
+            inv_events.unionByName(rep_events),
+            ["po_number"],
+            [F.date_trunc("hour", F.col("created_at"))],
+            ["created_at", "_order", "report_id"],
+            F.col("_inv"),
+            "_expected",
+        )
         .where(F.col("_order") == 1)
         .select("report_id", "po_number", F.col("created_at").alias("_report_at"), "_expected")
     )

@@ -25,13 +25,25 @@ from ledgermatch.sources.tables import table_path
 COMMITS = "_commits"
 
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def run_folders(spark: SparkSession, folder: str) -> set[str]:
+    """Run ids that have a folder under ``folder``, from one listing call."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return set()
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return {n[len("run_id="):] for n in names if n.startswith("run_id=")}
+
+
 class RunStore:
     """Read the current state of the stored tables and append runs to it."""
 
@@ -64,7 +76,8 @@ class RunStore:
 
     def appended(self, name: str, runs: list[str]) -> DataFrame | None:
         folder = f"{self.root}/{name}"
-        paths = [f"{folder}/run_id={r}" for r in runs if path_exists(self.spark, f"{folder}/run_id={r}")]
+        present = run_folders(self.spark, folder)
+        paths = [f"{folder}/run_id={r}" for r in runs if r in present]
         if not paths:
             return None
         return self.spark.read.option("basePath", folder).parquet(*paths)

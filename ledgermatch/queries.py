@@ -17,6 +17,7 @@ from ledgermatch import schemas as S
 from ledgermatch.operators import analytics, audit, ingest, integrity, maintenance, matching, reports, validation
 from ledgermatch.plans import batch as plans_batch
 from ledgermatch.plans import export as plans_export
+from ledgermatch.plans import maintenance as plans_maintenance
 from ledgermatch.plans.store import RunStore
 from ledgermatch.session import materialize, shared_work_dir
 from ledgermatch.sources import workbooks as wb
@@ -320,23 +321,16 @@ def report_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.report_link_audit(t.reports, t.report_invoices, t.invoices)
 
 
-def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    t = Tables(spark, tables_dir)
-    return {name: t[name] for name in S.STORED_TABLES}
-
+def apply_po_deletions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete requested POs with everything under them; write the new tables, list the removed rows."""
+    target = out_dir or shared_work_dir(spark, "after-deletions")
+    return plans_maintenance.delete_pos(spark, tables_dir, target)
 
-def apply_po_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows removed by the requested PO deletions, cascading down every reference."""
-    t = Tables(spark, tables_dir)
-    removed, _ = maintenance.cascade_delete(_stored(spark, tables_dir), t.po_deletions)
-    return removed
 
-
-def apply_line_changes(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
-    """Requested PO line changes: resulting values and whether each applied."""
-    t = Tables(spark, tables_dir)
-    changes, _ = maintenance.apply_line_changes(t.po_line_items, t.line_changes, _run_ts(run_ts))
-    return changes
+def apply_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Apply requested PO line changes; write the new line table, return each requested line's result."""
+    target = out_dir or shared_work_dir(spark, "after-line-changes")
+    return plans_maintenance.update_lines(spark, tables_dir, target, _run_ts(run_ts))
 
 
 def monthly_invoicing_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,3 +126,18 @@ def test_report_link_audit_and_latest_report(spark):
     assert found == {101: (0, 1)}
     latest = {r.po_number: (r.report_id, r.reports, r.linked_invoices) for r in audit.latest_report_per_po(tables["reports"], tables["report_invoices"]).collect()}
     assert latest == {"PO-1": (100, 1, 1), "PO-2": (101, 1, 2)}
+
+
+def test_deletion_job_writes_tables_without_dangling_rows(spark, sf_small, scratch_dir):
+    from ledgermatch import queries
+    from ledgermatch.sources.tables import Tables
+
+    out = f"{scratch_dir}/after"
+    removed = queries.apply_po_deletions(spark, sf_small, out_dir=out)
+    assert removed.count() > 0
+    after = Tables(spark, out)
+    assert integrity.stored_constraint_audit(*[after[n] for n in S.STORED_TABLES]).count() == 0
+    before = Tables(spark, sf_small)
+    for name in S.STORED_TABLES:
+        gone = removed.where(F.col("table_name") == name).count()
+        assert before[name].count() - after[name].count() == gone
