@@ -398,3 +398,72 @@ FROM sheet_rows s
 WHERE NOT EXISTS (SELECT 1 FROM ingest_ledger l WHERE l.path = s.source_file
                   AND l.modification_time = s.modification_time AND l.length = s.file_length)
 """
+
+RESENT_FILES_SQL = """
+WITH c AS (
+  SELECT source_file, min(modification_time) AS t, max(header) AS header,
+         list(cells ORDER BY row_idx) FILTER (WHERE row_idx IS NOT NULL) AS content,
+         count(row_idx) AS n
+  FROM sheet_rows GROUP BY source_file
+), g AS (
+  SELECT *, first(source_file ORDER BY t, source_file) OVER (PARTITION BY header, content) AS original_file
+  FROM c WHERE n > 0
+)
+SELECT source_file, original_file FROM g WHERE source_file <> original_file
+"""
+
+_SCOPED_LINES_SQL = INGEST_DECISIONS_SQL + """
+, aff AS (SELECT DISTINCT po_ref AS po_number FROM o WHERE outcome LIKE 'Ingested%'),
+pl AS (
+  SELECT po_number, item_code, quantity, total_price FROM po_line_items
+  UNION ALL
+  SELECT r.c1, r.c3, CAST(r.q AS INTEGER), CAST(r.t AS DECIMAL(10,2))
+  FROM r JOIN o USING (source_file) WHERE o.outcome = 'Ingested Purchase Order'
+), il AS (
+  SELECT po_number, item_code, description, quantity, total_price FROM invoice_line_items
+  UNION ALL
+  SELECT r.c2, r.c3, r.c4, CAST(r.q AS INTEGER), CAST(r.t AS DECIMAL(10,2))
+  FROM r JOIN o USING (source_file) WHERE o.outcome = 'Ingested Invoice'
+), t AS (
+  SELECT po_number, item_code, description, sum(quantity) AS q, sum(total_price) AS amt
+  FROM il WHERE po_number IN (SELECT po_number FROM aff) GROUP BY 1, 2, 3
+), rec AS (
+  SELECT p.po_number, p.item_code, p.quantity AS ordered_qty, CAST(t.q AS BIGINT) AS invoiced_qty,
+         CAST(t.q - p.quantity AS BIGINT) AS qty_variance, p.total_price AS ordered_price,
+         CAST(t.amt AS DECIMAL(20,2)) AS invoiced_price,
+         CAST(t.amt - p.total_price AS DECIMAL(21,2)) AS price_variance,
+         CASE WHEN t.q IS NULL THEN 'Item not in PO' WHEN t.q < p.quantity THEN 'Under-Invoiced'
+              WHEN t.q > p.quantity THEN 'Over-Invoiced' ELSE 'Fully Matched' END AS status
+  FROM pl p LEFT JOIN t ON t.po_number = p.po_number AND t.item_code = p.item_code
+  WHERE p.po_number IN (SELECT po_number FROM aff)
+)
+"""
+
+SCOPED_RECONCILIATION_SQL = _SCOPED_LINES_SQL + "SELECT * FROM rec"
+
+INCREMENTAL_SUMMARY_SQL = _SCOPED_LINES_SQL + """
+SELECT po_number, CAST(sum(ordered_price) AS DECIMAL(20,2)) AS ordered_total,
+       CAST(coalesce(sum(invoiced_price), 0) AS DECIMAL(20,2)) AS invoiced_total,
+       CAST(coalesce(sum(invoiced_price), 0) - sum(ordered_price) AS DECIMAL(21,2)) AS total_variance,
+       count(*) FILTER (WHERE invoiced_qty IS NULL OR invoiced_qty <> ordered_qty) AS mismatch_count
+FROM rec GROUP BY po_number
+"""
+
+REPORT_LINEAGE_SQL = INGEST_DECISIONS_SQL + """
+SELECT DISTINCT a.po_number, x.invoice_number
+FROM (SELECT DISTINCT po_ref AS po_number FROM o WHERE outcome LIKE 'Ingested%') a
+JOIN (SELECT po_number, invoice_number FROM invoices
+      UNION SELECT po_ref, doc_id FROM o WHERE outcome = 'Ingested Invoice') x ON x.po_number = a.po_number
+"""
+
+STORED_DOCUMENTS_AFTER_RUN_SQL = INGEST_DECISIONS_SQL + """
+SELECT 'purchase_order' AS kind, po_number AS document_id, po_number FROM purchase_orders
+UNION ALL SELECT 'purchase_order', doc_id, doc_id FROM o WHERE outcome = 'Ingested Purchase Order'
+UNION ALL SELECT 'invoice', invoice_number, po_number FROM invoices
+UNION ALL SELECT 'invoice', doc_id, po_ref FROM o WHERE outcome = 'Ingested Invoice'
+"""
+
+REPORT_RUN_ALL_SQL = """
+SELECT o.po_number, count(i.invoice_number) AS linked_invoices
+FROM purchase_orders o LEFT JOIN invoices i ON i.po_number = o.po_number GROUP BY o.po_number
+"""

@@ -386,3 +386,11 @@ SELECT source_file,
             WHEN starts_with(min(file_name), 'Invoice') THEN 'invoice' END AS named_as
 FROM sheet_rows GROUP BY source_file HAVING count(header) > 0
 """
+
+TYPED_SHEET_LINES_SQL = JUDGED_DOCUMENTS_SQL + """
+SELECT r.source_file, r.row_idx, k.kind, r.c1 AS document_id,
+       CASE WHEN k.kind = 'purchase_order' THEN r.c1 ELSE r.c2 END AS po_number,
+       CASE WHEN k.kind = 'purchase_order' AND r.line = floor(r.line) THEN TRY_CAST(r.line AS INTEGER) END AS po_line,
+       r.c3 AS item_code, r.c4 AS description, r.q AS quantity, r.p AS unit_price, r.t AS total_price
+FROM r JOIN k USING (source_file) WHERE k.kind IS NOT NULL
+"""

@@ -57,3 +57,49 @@ def test_stable_line_keys_repeat_and_are_unique(spark, sf_small):
     b = queries.stable_line_ids(spark, sf_small, run_ts=RUN_TS)
     assert a.select("line_key").distinct().count() == a.count()
     assert sorted(r.line_key for r in a.collect()) == sorted(r.line_key for r in b.collect())
+
+
+MORE = [
+    ("typed_sheet_lines", queries.typed_sheet_lines, "validation", "TYPED_SHEET_LINES_SQL"),
+    ("resent_files", queries.resent_files, "ingest", "RESENT_FILES_SQL"),
+    ("scoped_reconciliation", queries.scoped_reconciliation, "ingest", "SCOPED_RECONCILIATION_SQL"),
+    ("report_lineage", queries.report_lineage, "ingest", "REPORT_LINEAGE_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,job,module,const", MORE, ids=[c[0] for c in MORE])
+def test_more_matches_duckdb(spark, sf_odd, name, job, module, const):
+    from ledgermatch.operators import ingest, validation
+
+    sql = getattr({"ingest": ingest, "validation": validation}[module], const)
+    assert_matches_sql(job(spark, sf_odd), sf_odd, sql)
+
+
+def test_runs_match_duckdb(spark, sf_small, scratch_dir):
+    summary = queries.incremental_reconcile_run(spark, sf_small, out_dir=f"{scratch_dir}/a", run_ts=RUN_TS)
+    assert_matches_sql(summary, sf_small, I.INCREMENTAL_SUMMARY_SQL)
+    everything = queries.report_run_all(spark, sf_small, out_dir=f"{scratch_dir}/b", run_ts=RUN_TS)
+    assert_matches_sql(everything, sf_small, I.REPORT_RUN_ALL_SQL)
+    stored = queries.resume_after_stop(spark, sf_small, out_dir=f"{scratch_dir}/c", run_ts=RUN_TS)
+    assert_matches_sql(stored, sf_small, I.STORED_DOCUMENTS_AFTER_RUN_SQL)
+
+
+def test_report_rows_get_fresh_ids(spark, sf_small):
+    rows = queries.report_audit_rows(spark, sf_small, run_ts=RUN_TS)
+    existing = spark.read.parquet(f"{sf_small}/reports.parquet")
+    top = existing.agg(F.max("report_id")).first()[0]
+    ids = [r.report_id for r in rows.collect()]
+    assert len(ids) == len(set(ids)) and min(ids) > top
+    assert rows.count() == queries.affected_pos(spark, sf_small).count()
+
+
+def test_report_file_names_are_path_safe(spark):
+    from ledgermatch.operators.audit import report_file_names
+
+    # Made-up PO numbers with characters that must not reach a path.
+    pos = spark.createDataFrame([("PO 1/ä",), ("PO-2*._",)], "po_number string")
+    names = {r.po_number: r.file_name for r in report_file_names(pos, RUN_TS).collect()}
+    assert names == {
+        "PO 1/ä": "report_PO+1%2F%C3%A4_20260709_060000.xlsx",
+        "PO-2*._": "report_PO-2*.__20260709_060000.xlsx",
+    }
