@@ -132,3 +132,10 @@ def test_export_round_trip(spark, sf_small):
             )
             got = sorted(tuple(r + [None] * (len(columns) - len(r))) for r in rows[1:])
             assert got == want, name
+
+
+def test_report_data_hash_matches_duckdb(spark, sf_odd):
+    from ledgermatch import queries
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(queries.report_data_hash(spark, sf_odd), sf_odd, export.REPORT_DATA_HASH_SQL)
