@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,17 +121,15 @@ def write_reports(
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     snapshot = store.snapshot(include)
-    # The scoped inputs are materialised once: six parts read them, and the scope
-    # is usually a small share of all stored lines.
-    scope = materialize(scope.select("po_number").distinct(), "report-scope")
-    pos = materialize(store.table("purchase_orders", runs=snapshot).join(scope, "po_number", "left_semi"), "scoped-pos")
-    po_lines = materialize(
-        store.table("po_line_items", runs=snapshot).join(scope, "po_number", "left_semi"), "scoped-po-lines"
-    )
-    invoices = materialize(store.table("invoices", runs=snapshot).join(scope, "po_number", "left_semi"), "scoped-invoices")
-    inv_lines = materialize(
-        store.table("invoice_line_items", runs=snapshot).join(scope, "po_number", "left_semi"), "scoped-invoice-lines"
-    )
+    # Six parts read the scoped inputs, so they are persisted for the length of
+    # this step (a lost block is recomputed from its lineage).
+    scope = scope.select("po_number").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    pos = store.table("purchase_orders", runs=snapshot).join(scope, "po_number", "left_semi")
+    po_lines = store.table("po_line_items", runs=snapshot).join(scope, "po_number", "left_semi")
+    invoices = store.table("invoices", runs=snapshot).join(scope, "po_number", "left_semi")
+    inv_lines = store.table("invoice_line_items", runs=snapshot).join(scope, "po_number", "left_semi")
+    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (pos, po_lines, invoices, inv_lines)]
+    pos, po_lines, invoices, inv_lines = cached
     parts = {
         "report_summary": matching.po_summary(pos, po_lines, inv_lines),
         "report_reconciliation": matching.reconciliation(po_lines, inv_lines),
@@ -154,6 +153,8 @@ def write_reports(
     )
     links = with_sequence(pairs, ["report_id", "invoice_number"], "link_id", _next_id(store.table("report_invoices", runs=snapshot), "link_id"))
     store.write(run_id, "report_invoices", links.select("link_id", "report_id", "invoice_number"))
+    for df in (scope, *cached):
+        df.unpersist()
     _step(run_id, "report_invoices", stop_after)
 
 
@@ -211,18 +212,25 @@ def report_all(store: RunStore, run_ts: datetime) -> DataFrame:
 def replay_days(store: RunStore, sheet_rows: DataFrame) -> DataFrame:
     """Replay the drop one calendar day at a time, retrying every file not yet ingested.
 
+    Each day's batch is that day's files plus the files no earlier day ingested.
     The list of days is collected to the driver; it is bounded by the calendar,
     not by the data. Each day is an incremental run (ingest, reports, audit rows)
     committed before the next day starts.
     """
-    days = [
-        r.day
-        for r in sheet_rows.select(F.to_date("modification_time").alias("day")).distinct().orderBy("day").collect()
-    ]
+    day_of = F.to_date("modification_time")
+    days = [r.day for r in sheet_rows.select(day_of.alias("day")).distinct().orderBy("day").collect()]
+    pending = None
     for day in days:
         run_ts = datetime(day.year, day.month, day.day) + timedelta(days=1) - timedelta(seconds=1)
-        batch = sheet_rows.where(F.to_date("modification_time") <= F.lit(day))
+        batch = sheet_rows.where(day_of == F.lit(day))
+        if pending is not None:
+            batch = batch.unionByName(sheet_rows.join(pending, "source_file", "left_semi"))
         incremental_run(store, batch, run_ts)
+        pending = (
+            store.run_rows("ingest_outcomes", [run_id_for(run_ts)])
+            .where(~ingest.is_ingested(F.col("outcome")))
+            .select("source_file")
+        )
     outcomes = store.run_rows("ingest_outcomes")
     last = outcomes.groupBy("source_file").agg(F.max("run_id").alias("run_id"))
     return outcomes.join(last, ["source_file", "run_id"]).select(
