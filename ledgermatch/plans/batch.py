@@ -194,11 +194,16 @@ def incremental_run(
     return summary.select(*matching.SUMMARY_COLUMNS)
 
 
-def report_all(store: RunStore, run_ts: datetime) -> DataFrame:
-    """Rebuild the report of every stored PO from one snapshot; return each PO's invoice-link count."""
+def report_all(store: RunStore, run_ts: datetime, skip_deleted: DataFrame | None = None) -> DataFrame:
+    """Rebuild the report of every stored PO from one snapshot; return each PO's invoice-link count.
+
+    ``skip_deleted`` (e.g. ``po_deletions``) lists POs marked deleted; they get no report.
+    """
     run_id = run_id_for(run_ts)
     if not store.is_committed(run_id):
         scope = store.table("purchase_orders").select("po_number")
+        if skip_deleted is not None:
+            scope = scope.join(skip_deleted.select("po_number"), "po_number", "left_anti")
         write_reports(store, run_id, run_ts, scope, [], None)
         store.commit(run_id, run_ts)
     links = store.run_rows("report_invoices", [run_id])

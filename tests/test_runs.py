@@ -130,3 +130,12 @@ def test_replay_days_resolves_late_po(spark, scratch_dir):
     fates = {r.source_file.split("/")[-1]: (r.outcome, str(r.run_date)) for r in batch.replay_days(store, rows).collect()}
     assert fates["Invoice_INV-1.xlsx"] == ("Ingested Invoice", "2026-07-03")
     assert fates["PurchaseOrder_PO-1001.xlsx"] == ("Ingested Purchase Order", "2026-07-03")
+
+
+def test_report_all_skips_soft_deleted_pos(spark, scratch_dir):
+    base = f"{scratch_dir}/base"
+    store = RunStore(spark, base, f"{scratch_dir}/store")
+    batch.ingest_drop(store, drop(spark, list(FILES)), datetime(2026, 7, 1, 8))
+    deleted = spark.createDataFrame([("PO-1002", datetime(2026, 7, 2))], "po_number string, requested_at timestamp_ntz")
+    got = {r.po_number: r.linked_invoices for r in batch.report_all(store, datetime(2026, 7, 3, 8), deleted).collect()}
+    assert got == {"PO-1001": 2}
