@@ -139,3 +139,23 @@ def test_report_data_hash_matches_duckdb(spark, sf_odd):
     from tests.oracle import assert_matches_sql
 
     assert_matches_sql(queries.report_data_hash(spark, sf_odd), sf_odd, export.REPORT_DATA_HASH_SQL)
+
+
+def test_drop_folder_source_feeds_the_decoder(spark, scratch_dir):
+    import os
+
+    from ledgermatch.sources.drop_folder import read_drop_folder
+
+    folder = os.path.join(scratch_dir, "drop")
+    os.makedirs(folder)
+    sheet = (
+        f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>H</t></is></c></row>'
+        '<row r="2"><c r="A2"><v>7</v></c></row></sheetData></worksheet>'
+    )
+    with open(os.path.join(folder, "PurchaseOrder_1.xlsx"), "wb") as f:
+        f.write(_package(sheet))
+    with open(os.path.join(folder, "notes.txt"), "wb") as f:
+        f.write(b"not a workbook")
+    rows = {r.file_name: r for r in wb.staged_rows(wb.decode_workbooks(read_drop_folder(spark, folder))).collect()}
+    assert rows["PurchaseOrder_1.xlsx"].cells == ["7"]
+    assert rows["notes.txt"].read_error
