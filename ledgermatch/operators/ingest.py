@@ -24,14 +24,24 @@ from ledgermatch.session import materialize
 OUTCOME_COLUMNS = ["source_file", "kind", "outcome"]
 
 
+LEDGER_KEYS = ["source_file", "modification_time", "file_length"]
+
+
 def not_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Files whose (path, modification time, length) no earlier run has ingested."""
+    """Files whose (path, modification time, length) no earlier run has ingested.
+
+    The ledger grows with all history while a drop is small, so the ledger is
+    first cut down to this drop's paths with a semi join whose small side (the
+    drop) Spark can broadcast after measuring it; the anti join then runs on two
+    small tables instead of shuffling the whole ledger.
+    """
     done = ledger.select(
         F.col("path").alias("source_file"),
         "modification_time",
         F.col("length").alias("file_length"),
     )
-    return files.join(done, ["source_file", "modification_time", "file_length"], "left_anti")
+    relevant = done.join(files.select(*LEDGER_KEYS), LEDGER_KEYS, "left_semi")
+    return files.join(relevant, LEDGER_KEYS, "left_anti")
 
 
 def unprocessed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -71,6 +81,16 @@ def decide_batch(
         if arrival_order
         else F.min("source_file")
     )
+    # Only ids this batch mentions matter; cut the stored id sets down to them
+    # first (a semi join against the batch, broadcast when it is small).
+    mentioned = (
+        files.select(F.col("document_id").alias("id"))
+        .unionByName(files.select(F.col("po_ref").alias("id")))
+        .where(F.col("id").isNotNull())
+        .distinct()
+    )
+    stored_po_ids = stored_po_ids.join(mentioned, "id", "left_semi")
+    stored_invoice_ids = stored_invoice_ids.join(mentioned, "id", "left_semi")
     stage = _format_stage(files)
     gated = (
         with_gates(files)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgermatch import schemas as S
 from ledgermatch.functions.keys import with_sequence
 from ledgermatch.operators import ingest, matching, reports
-from ledgermatch.operators.audit import next_report_id
 from ledgermatch.plans.store import RunStore
 from ledgermatch.session import materialize
 
@@ -44,11 +43,6 @@ def _step(run_id: str, step: str, stop_after: str | None) -> None:
         raise RunStopped(f"run {run_id} stopped after writing {step}")
 
 
-def _next_id(df: DataFrame, col: str) -> int:
-    top = df.agg(F.max(col)).first()[0]
-    return int(top or 0) + 1
-
-
 def write_ingest(
     store: RunStore,
     run_id: str,
@@ -67,8 +61,8 @@ def write_ingest(
     new_invoices = verdicts.where(F.col("outcome") == S.OUTCOME_INGESTED_INVOICE).select(
         F.col("document_id").alias("invoice_number"), F.col("po_ref").alias("po_number"), ts.alias("created_at")
     )
-    po_first = _next_id(store.table("po_line_items"), "line_id")
-    inv_first = _next_id(store.table("invoice_line_items"), "line_id")
+    po_first = store.high_water("po_line_items", "line_id") + 1
+    inv_first = store.high_water("invoice_line_items", "line_id") + 1
     po_rows = with_sequence(po_lines, ["po_number", "po_line"], "line_id", po_first).select(
         "line_id", *matching_po_columns(), ts.alias("created_at"), ts.alias("updated_at")
     )
@@ -99,6 +93,31 @@ def write_ingest(
     _step(run_id, "ingest_ledger", stop_after)
 
 
+def _marks(store: RunStore, run_id: str, ids: dict[str, str]) -> dict[str, int]:
+    """Largest id this run wrote to each table (a scan of this run's rows only)."""
+    out = {}
+    for name, col in ids.items():
+        rows = store.run_rows(name, [run_id])
+        top = rows.agg(F.max(col)).first()[0] if rows is not None else None
+        if top is not None:
+            out[name] = int(top)
+    return out
+
+
+ID_COLUMNS = {
+    "po_line_items": "line_id",
+    "invoice_line_items": "line_id",
+    "reports": "report_id",
+    "report_invoices": "link_id",
+}
+
+
+def commit_run(store: RunStore, run_id: str, run_ts: datetime) -> None:
+    """Record the run's id marks, then commit it."""
+    store.record_marks(run_id, _marks(store, run_id, ID_COLUMNS))
+    store.commit(run_id, run_ts)
+
+
 def matching_po_columns() -> list[str]:
     return ["po_number", "po_line", "item_code", "description", "quantity", "unit_price", "total_price"]
 
@@ -141,7 +160,7 @@ def write_reports(
     for name, df in parts.items():
         store.write(run_id, name, df, ["po_number"])
     _step(run_id, "report_parts", stop_after)
-    first = next_report_id(store.table("reports", runs=snapshot))
+    first = store.high_water("reports", "report_id", snapshot) + 1
     new_reports = materialize(
         with_sequence(scope, ["po_number"], "report_id", first).select("report_id", "po_number", ts.alias("created_at")),
         "new-reports",
@@ -151,7 +170,8 @@ def write_reports(
     pairs = new_reports.join(invoices.select("po_number", "invoice_number").distinct(), "po_number").select(
         "report_id", "invoice_number"
     )
-    links = with_sequence(pairs, ["report_id", "invoice_number"], "link_id", _next_id(store.table("report_invoices", runs=snapshot), "link_id"))
+    link_first = store.high_water("report_invoices", "link_id", snapshot) + 1
+    links = with_sequence(pairs, ["report_id", "invoice_number"], "link_id", link_first)
     store.write(run_id, "report_invoices", links.select("link_id", "report_id", "invoice_number"))
     for df in (scope, *cached):
         df.unpersist()
@@ -166,7 +186,7 @@ def ingest_drop(store: RunStore, sheet_rows: DataFrame, run_ts: datetime, stop_a
             sheet_rows, store.table("ingest_ledger"), store.table("purchase_orders"), store.table("invoices")
         )
         write_ingest(store, run_id, run_ts, sheet_rows, verdicts, stop_after)
-        store.commit(run_id, run_ts)
+        commit_run(store, run_id, run_ts)
     return store.run_rows("ingest_outcomes", [run_id]).select(*ingest.OUTCOME_COLUMNS)
 
 
@@ -185,7 +205,7 @@ def incremental_run(
         write_ingest(store, run_id, run_ts, sheet_rows, verdicts, stop_after)
         scope = ingest.affected_pos(verdicts)
         write_reports(store, run_id, run_ts, scope, [run_id], stop_after)
-        store.commit(run_id, run_ts)
+        commit_run(store, run_id, run_ts)
     summary = store.run_rows("report_summary", [run_id])
     if summary is None:
         return store.spark.createDataFrame([], "po_number string, ordered_total decimal(20,2), "
@@ -205,7 +225,7 @@ def report_all(store: RunStore, run_ts: datetime, skip_deleted: DataFrame | None
         if skip_deleted is not None:
             scope = scope.join(skip_deleted.select("po_number"), "po_number", "left_anti")
         write_reports(store, run_id, run_ts, scope, [], None)
-        store.commit(run_id, run_ts)
+        commit_run(store, run_id, run_ts)
     links = store.run_rows("report_invoices", [run_id])
     new_reports = store.run_rows("reports", [run_id]).select("report_id", "po_number")
     counts = links.groupBy("report_id").agg(F.count(F.lit(1)).alias("_n")) if links is not None else None

@@ -102,6 +102,37 @@ class RunStore:
         """Rows that runs appended to ``name``, with their ``run_id``."""
         return self.appended(name, self.committed_runs() if runs is None else runs)
 
+    # -- id high-water marks -------------------------------------------------------------
+
+    def high_water(self, name: str, col: str, runs: list[str] | None = None) -> int:
+        """The largest ``col`` in use in ``name`` without scanning the table.
+
+        The base table's maximum is computed once and kept under ``_base_marks``;
+        each run records the largest ids it assigned in its ``_id_marks`` rows.
+        """
+        runs = self.snapshot() if runs is None else runs
+        top = self._base_mark(name, col)
+        marks = self.appended("_id_marks", runs)
+        if marks is not None:
+            run_top = marks.where(F.col("table_name") == name).agg(F.max("max_id")).first()[0]
+            top = max(top, int(run_top or 0))
+        return top
+
+    def _base_mark(self, name: str, col: str) -> int:
+        path = f"{self.root}/_base_marks/{name}"
+        if path_exists(self.spark, path):
+            return int(self.spark.read.parquet(path).first()["max_id"])
+        value = self.base(name).agg(F.max(col)).first()[0]
+        value = int(value or 0)
+        mark = self.spark.range(1).select(F.lit(value).cast("bigint").alias("max_id"))
+        mark.coalesce(1).write.mode("overwrite").parquet(path)
+        return value
+
+    def record_marks(self, run_id: str, marks: dict[str, int]) -> None:
+        rows = [(name, int(v)) for name, v in marks.items()]
+        df = self.spark.createDataFrame(rows, "table_name string, max_id bigint")
+        self.write(run_id, "_id_marks", df.coalesce(1))
+
     # -- writing ----------------------------------------------------------------------
 
     def write(self, run_id: str, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch import schemas as S
 from ledgermatch.operators import ingest
-from ledgermatch.plans.batch import write_ingest, write_reports
+from ledgermatch.plans.batch import commit_run, write_ingest, write_reports
 from ledgermatch.plans.store import RunStore
 
 STAGED_COLUMNS = [f.name for f in S.SHEET_ROWS.fields]
@@ -63,7 +63,7 @@ def process_batch(store: RunStore, batch: DataFrame, batch_id: int, run_ts: date
     store.write(run_id, "pending_rows", rows.join(orphans, "source_file", "left_semi"))
     store.write(run_id, "outcome_counts", _next_counts(store, verdicts))
     write_reports(store, run_id, ts, ingest.affected_pos(verdicts), [run_id])
-    store.commit(run_id, ts)
+    commit_run(store, run_id, ts)
 
 
 def _next_counts(store: RunStore, verdicts: DataFrame) -> DataFrame:
