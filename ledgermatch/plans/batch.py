@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from ledgermatch import schemas as S
 from ledgermatch.functions.keys import with_sequence
 from ledgermatch.operators import ingest, matching, reports
-from ledgermatch.plans.store import RunStore
-from ledgermatch.session import materialize
+from ledgermatch.plans.store import RunStore, run_concurrently
 
 REPORT_PARTS = [
     "report_summary",
@@ -69,19 +68,23 @@ def write_ingest(
     inv_rows = with_sequence(inv_lines, ["invoice_number", "item_code"], "line_id", inv_first).select(
         "line_id", *matching_invoice_columns(), ts.alias("created_at"), ts.alias("updated_at")
     )
-    store.write(run_id, "purchase_orders", new_pos, ["po_number"])
-    _step(run_id, "purchase_orders", stop_after)
-    store.write(run_id, "po_line_items", po_rows, ["po_number"])
-    _step(run_id, "po_line_items", stop_after)
-    store.write(run_id, "invoices", new_invoices, ["po_number"])
-    _step(run_id, "invoices", stop_after)
-    store.write(run_id, "invoice_line_items", inv_rows, ["po_number"])
-    _step(run_id, "invoice_line_items", stop_after)
-    store.write(
-        run_id,
-        "ingest_outcomes",
-        verdicts.select("source_file", "kind", "outcome", "reasons", "modification_time", "document_id", "po_ref"),
+    # Documents, lines and outcomes are independent writes; the ledger follows them.
+    run_concurrently(
+        [
+            lambda: store.write(run_id, "purchase_orders", new_pos, ["po_number"]),
+            lambda: store.write(run_id, "po_line_items", po_rows, ["po_number"]),
+            lambda: store.write(run_id, "invoices", new_invoices, ["po_number"]),
+            lambda: store.write(run_id, "invoice_line_items", inv_rows, ["po_number"]),
+            lambda: store.write(
+                run_id,
+                "ingest_outcomes",
+                verdicts.select(
+                    "source_file", "kind", "outcome", "reasons", "modification_time", "document_id", "po_ref"
+                ),
+            ),
+        ]
     )
+    _step(run_id, "po_line_items", stop_after)
     ledger = verdicts.where(ingest.is_ingested(F.col("outcome"))).select(
         F.col("source_file").alias("path"),
         "modification_time",
@@ -95,13 +98,12 @@ def write_ingest(
 
 def _marks(store: RunStore, run_id: str, ids: dict[str, str]) -> dict[str, int]:
     """Largest id this run wrote to each table (a scan of this run's rows only)."""
-    out = {}
-    for name, col in ids.items():
+    def top(name: str, col: str):
         rows = store.run_rows(name, [run_id])
-        top = rows.agg(F.max(col)).first()[0] if rows is not None else None
-        if top is not None:
-            out[name] = int(top)
-    return out
+        return rows.agg(F.max(col)).first()[0] if rows is not None else None
+
+    found = run_concurrently([lambda n=name, c=col: top(n, c) for name, col in ids.items()])
+    return {name: int(v) for name, v in zip(ids, found) if v is not None}
 
 
 ID_COLUMNS = {
@@ -157,13 +159,12 @@ def write_reports(
         "report_raw_po_lines": reports.raw_po_lines(po_lines),
         "report_raw_invoice_lines": reports.raw_invoice_lines(inv_lines, invoices),
     }
-    for name, df in parts.items():
-        store.write(run_id, name, df, ["po_number"])
+    run_concurrently([lambda n=name, d=df: store.write(run_id, n, d, ["po_number"]) for name, df in parts.items()])
     _step(run_id, "report_parts", stop_after)
     first = store.high_water("reports", "report_id", snapshot) + 1
-    new_reports = materialize(
-        with_sequence(scope, ["po_number"], "report_id", first).select("report_id", "po_number", ts.alias("created_at")),
-        "new-reports",
+    # with_sequence numbers a materialised copy, so the ids are stable for the links below.
+    new_reports = with_sequence(scope, ["po_number"], "report_id", first).select(
+        "report_id", "po_number", ts.alias("created_at")
     )
     store.write(run_id, "reports", new_reports, ["po_number"])
     _step(run_id, "reports", stop_after)
@@ -183,7 +184,10 @@ def ingest_drop(store: RunStore, sheet_rows: DataFrame, run_ts: datetime, stop_a
     run_id = run_id_for(run_ts)
     if not store.is_committed(run_id):
         verdicts = ingest.judge_drop(
-            sheet_rows, store.table("ingest_ledger"), store.table("purchase_orders"), store.table("invoices")
+            sheet_rows,
+            store.table("ingest_ledger"),
+            store.table("purchase_orders"),
+            store.table("invoices"),
         )
         write_ingest(store, run_id, run_ts, sheet_rows, verdicts, stop_after)
         commit_run(store, run_id, run_ts)
@@ -200,7 +204,10 @@ def incremental_run(
     run_id = run_id_for(run_ts)
     if not store.is_committed(run_id):
         verdicts = ingest.judge_drop(
-            sheet_rows, store.table("ingest_ledger"), store.table("purchase_orders"), store.table("invoices")
+            sheet_rows,
+            store.table("ingest_ledger"),
+            store.table("purchase_orders"),
+            store.table("invoices"),
         )
         write_ingest(store, run_id, run_ts, sheet_rows, verdicts, stop_after)
         scope = ingest.affected_pos(verdicts)

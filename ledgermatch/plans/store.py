@@ -25,6 +25,22 @@ from ledgermatch.sources.tables import table_path
 COMMITS = "_commits"
 
 
+def run_concurrently(tasks) -> list:
+    """Run independent Spark actions from driver threads so their jobs share the cluster.
+
+    Each task is a no-argument callable; results come back in order and the
+    first failure is raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    return [f.result() for f in futures]
+
+
 def _fs(spark: SparkSession, path: str):
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
