@@ -63,7 +63,11 @@ def _format_stage(files: DataFrame) -> Column:
 
 
 def decide_batch(
-    files: DataFrame, stored_po_ids: DataFrame, stored_invoice_ids: DataFrame, arrival_order: bool = False
+    files: DataFrame,
+    stored_po_ids: DataFrame,
+    stored_invoice_ids: DataFrame,
+    arrival_order: bool = False,
+    arithmetic: str = "exact",
 ) -> DataFrame:
     """One verdict row per file: kind, outcome, reasons and the flags behind them.
 
@@ -93,7 +97,7 @@ def decide_batch(
     stored_invoice_ids = stored_invoice_ids.join(mentioned, "id", "left_semi")
     stage = _format_stage(files)
     gated = (
-        with_gates(files)
+        with_gates(files, arithmetic)
         .withColumn("_stage", stage)
         .withColumn("constraint", F.coalesce(F.size("constraints") > 0, F.lit(False)))
     )
@@ -163,6 +167,7 @@ def judge_drop(
     purchase_orders: DataFrame,
     invoices: DataFrame,
     arrival_order: bool = False,
+    arithmetic: str = "exact",
 ) -> DataFrame:
     """Verdicts for every drop file that no earlier run has ingested.
 
@@ -177,6 +182,7 @@ def judge_drop(
         purchase_orders.select(F.col("po_number").alias("id")),
         invoices.select(F.col("invoice_number").alias("id")),
         arrival_order,
+        arithmetic,
     )
     return materialize(verdicts, "verdicts")
 

@@ -158,8 +158,13 @@ def _failed(pairs: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(~c, F.lit(name)) for name, c in pairs]))
 
 
-def with_gates(files: DataFrame) -> DataFrame:
-    """Add ``failed`` (rule names in order) and ``passes`` for PO and invoice documents."""
+def with_gates(files: DataFrame, arithmetic: str = "exact") -> DataFrame:
+    """Add ``failed`` (rule names in order) and ``passes`` for PO and invoice documents.
+
+    ``arithmetic="float"`` judges the total rule in binary floating point, as a
+    spreadsheet-style check does (so 3 x 1.10 = 3.30 fails); the default is exact.
+    """
+    arith = F.col("float_ok") if arithmetic == "float" else F.col("arithmetic_ok")
     po_failed = _failed(
         [
             ("constant_id", F.col("id_constant")),
@@ -167,7 +172,7 @@ def with_gates(files: DataFrame) -> DataFrame:
             ("unique_items", F.col("items_unique")),
             ("whole_quantity", F.col("quantity_whole")),
             ("two_decimals", F.col("amounts_ok")),
-            ("arithmetic", F.col("arithmetic_ok")),
+            ("arithmetic", arith),
         ]
     )
     inv_failed = _failed(
@@ -177,7 +182,7 @@ def with_gates(files: DataFrame) -> DataFrame:
             ("unique_items", F.col("items_unique")),
             ("whole_quantity", F.col("quantity_whole")),
             ("two_decimals", F.col("amounts_ok")),
-            ("arithmetic", F.col("arithmetic_ok")),
+            ("arithmetic", arith),
         ]
     )
     is_doc = F.col("kind").isNotNull() & (F.col("data_rows") > 0)

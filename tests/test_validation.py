@@ -92,3 +92,10 @@ def test_rule_edge_cases(spark):
     assert v["Invoice_short.xlsx"].failed == ["two_decimals", "arithmetic"]
     assert v["Invoice_empty.xlsx"].data_rows == 0 and v["Invoice_empty.xlsx"].failed is None
     assert v["notes.xlsx"].kind is None
+
+
+def test_float_arithmetic_option_rejects_inexact_binary_totals(spark):
+    files = V.judge_files(_sheets(spark, {"PurchaseOrder_f.xlsx": (PO, [["PO-1", "1", "A", "a", "3", "1.10", "3.30"]])}))
+    exact = V.with_gates(files).first()
+    floating = V.with_gates(files, arithmetic="float").first()
+    assert exact.passes and floating.failed == ["arithmetic"]
