@@ -55,7 +55,7 @@ def unprocessed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _format_stage(files: DataFrame) -> Column:
     return (
-        F.when(F.col("read_error").isNotNull(), F.lit(S.OUTCOME_UNREADABLE))
+        F.when(F.col("unreadable"), F.lit(S.OUTCOME_UNREADABLE))
         .when(F.col("data_rows") == 0, F.lit(S.OUTCOME_NO_DATA))
         .when(~C.name_ok(F.col("file_name")), F.lit(S.OUTCOME_BAD_NAME))
         .when(F.col("kind").isNull() | ~F.col("passes"), F.lit(S.OUTCOME_UNSUPPORTED))

@@ -33,22 +33,44 @@ def _any(pred: Column) -> Column:
     return F.when(F.col("row_idx").isNotNull(), F.coalesce(pred, F.lit(False)))
 
 
+KIND_CODES = {S.KIND_PO: 1, S.KIND_INVOICE: 2}
+
+
+def _kind_code(header: Column) -> Column:
+    kind = C.header_kind(header)
+    return F.when(kind == S.KIND_PO, F.lit(1)).when(kind == S.KIND_INVOICE, F.lit(2))
+
+
+def _fingerprints(c: Column, name: str) -> list[Column]:
+    """Two independently seeded 64-bit hashes of a data row's cell (null outside data rows)."""
+    data = F.col("row_idx").isNotNull()
+    return [
+        F.when(data, F.xxhash64(F.lit(11), c)).alias(f"{name}_ha"),
+        F.when(data, F.xxhash64(F.lit(29), c)).alias(f"{name}_hb"),
+        F.when(data, c).alias(name),
+    ]
+
+
 def row_checks(sheet_rows: DataFrame) -> DataFrame:
-    """Per-row facts that the file verdicts are built from.
+    """Per-row facts that the file verdicts are built from, all fixed-width.
 
     Cells are parsed once in a first projection; the rules then read the parsed
-    columns, so each regular expression and cast runs once per cell.
+    columns, so each regular expression and cast runs once per cell. Text cells
+    that must be compared across rows (the document and PO numbers) are carried
+    as two independently seeded 64-bit fingerprints, so both aggregation levels
+    keep fixed-width buffers and run as hash aggregations.
     """
     parsed = sheet_rows.select(
         "source_file",
         "file_name",
         "modification_time",
         "file_length",
-        "header",
-        "read_error",
         "row_idx",
-        C.cell(1).alias("c1"),
-        C.cell(2).alias("c2"),
+        _kind_code(F.col("header")).alias("kind_code"),
+        F.col("header").isNotNull().alias("has_header"),
+        F.col("read_error").isNotNull().alias("unreadable"),
+        *_fingerprints(C.cell(1), "c1"),
+        *_fingerprints(C.cell(2), "c2"),
         C.cell(3).alias("item_code"),
         C.cell(4).alias("c4"),
         C.as_number(C.cell(2)).alias("line"),
@@ -63,11 +85,16 @@ def row_checks(sheet_rows: DataFrame) -> DataFrame:
         "file_name",
         "modification_time",
         "file_length",
-        "header",
-        "read_error",
         "row_idx",
-        "c1",
-        "c2",
+        "kind_code",
+        "has_header",
+        "unreadable",
+        "c1_ha",
+        "c1_hb",
+        F.col("c1").isNotNull().alias("c1_present"),
+        "c2_ha",
+        "c2_hb",
+        F.col("c2").isNotNull().alias("c2_present"),
         "item_code",
         _all(F.col("line") == F.col("row_idx")).alias("seq_ok"),
         _all(q.isNotNull() & C.is_whole(q)).alias("qty_ok"),
@@ -81,49 +108,60 @@ def row_checks(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+_RULES_ALL = ["seq_ok", "qty_ok", "amt_ok", "arith_ok", "float_ok"]
+_RULES_ANY = ["blank_item", "blank_desc", "amount_range", "quantity_range"]
+_HASHES = ["c1_ha", "c1_hb", "c2_ha", "c2_hb"]
+
+
 def judge_files(sheet_rows: DataFrame) -> DataFrame:
     """One row per source_file with its attributes, kind and every rule verdict.
 
     Rule columns are null for files without a data row or with an unknown header.
+    ``document_id`` and ``po_ref`` come from the file's first data row.
     """
     rows = row_checks(sheet_rows)
-    per_item = rows.groupBy("source_file", "item_code").agg(
-        F.min("file_name").alias("file_name"),
+    per_item = rows.groupBy("source_file", "file_name", "item_code").agg(
         F.min("modification_time").alias("modification_time"),
         F.min("file_length").alias("file_length"),
-        F.max("header").alias("header"),
-        F.max("read_error").alias("read_error"),
+        F.max("kind_code").alias("kind_code"),
+        F.bool_or("has_header").alias("has_header"),
+        F.bool_or("unreadable").alias("unreadable"),
         F.count("row_idx").alias("n"),
-        F.count(F.when(F.col("row_idx").isNotNull(), F.col("c1"))).alias("n_c1"),
-        F.min(F.when(F.col("row_idx").isNotNull(), F.col("c1"))).alias("min_c1"),
-        F.max(F.when(F.col("row_idx").isNotNull(), F.col("c1"))).alias("max_c1"),
-        F.count(F.when(F.col("row_idx").isNotNull(), F.col("c2"))).alias("n_c2"),
-        F.min(F.when(F.col("row_idx").isNotNull(), F.col("c2"))).alias("min_c2"),
-        F.max(F.when(F.col("row_idx").isNotNull(), F.col("c2"))).alias("max_c2"),
-        *[F.bool_and(c).alias(c) for c in ["seq_ok", "qty_ok", "amt_ok", "arith_ok", "float_ok"]],
-        *[F.bool_or(c).alias(c) for c in ["blank_item", "blank_desc", "amount_range", "quantity_range"]],
+        F.count_if("c1_present").alias("n_c1"),
+        F.count_if("c2_present").alias("n_c2"),
+        *[F.min(h).alias(f"min_{h}") for h in _HASHES],
+        *[F.max(h).alias(f"max_{h}") for h in _HASHES],
+        *[F.bool_and(c).alias(c) for c in _RULES_ALL],
+        *[F.bool_or(c).alias(c) for c in _RULES_ANY],
     )
-    files = per_item.groupBy("source_file").agg(
-        F.min("file_name").alias("file_name"),
+    files = per_item.groupBy("source_file", "file_name").agg(
         F.min("modification_time").alias("modification_time"),
         F.min("file_length").alias("file_length"),
-        F.max("header").alias("header"),
-        F.max("read_error").alias("read_error"),
+        F.max("kind_code").alias("kind_code"),
+        F.bool_or("has_header").alias("has_header"),
+        F.bool_or("unreadable").alias("unreadable"),
         F.sum("n").alias("data_rows"),
         F.sum("n_c1").alias("n_c1"),
-        F.min("min_c1").alias("min_c1"),
-        F.max("max_c1").alias("max_c1"),
         F.sum("n_c2").alias("n_c2"),
-        F.min("min_c2").alias("min_c2"),
-        F.max("max_c2").alias("max_c2"),
         F.max("n").alias("max_item_rows"),
-        *[F.bool_and(c).alias(c) for c in ["seq_ok", "qty_ok", "amt_ok", "arith_ok", "float_ok"]],
-        *[F.bool_or(c).alias(c) for c in ["blank_item", "blank_desc", "amount_range", "quantity_range"]],
+        *[F.min(f"min_{h}").alias(f"min_{h}") for h in _HASHES],
+        *[F.max(f"max_{h}").alias(f"max_{h}") for h in _HASHES],
+        *[F.bool_and(c).alias(c) for c in _RULES_ALL],
+        *[F.bool_or(c).alias(c) for c in _RULES_ANY],
+    )
+    first_rows = sheet_rows.where(F.col("row_idx") == 1).select(
+        "source_file", C.cell(1).alias("_first_c1"), C.cell(2).alias("_first_c2")
     )
-    kind = C.header_kind(F.col("header"))
+    files = files.join(first_rows, "source_file", "left")
+    kind = F.when(F.col("kind_code") == 1, F.lit(S.KIND_PO)).when(F.col("kind_code") == 2, F.lit(S.KIND_INVOICE))
     is_doc = kind.isNotNull() & (F.col("data_rows") > 0)
-    const1 = (F.col("n_c1") == F.col("data_rows")) & (F.col("min_c1") == F.col("max_c1"))
-    const2 = (F.col("n_c2") == F.col("data_rows")) & (F.col("min_c2") == F.col("max_c2"))
+
+    def constant(c: str) -> Column:
+        return (
+            (F.col(f"n_{c}") == F.col("data_rows"))
+            & (F.col(f"min_{c}_ha") == F.col(f"max_{c}_ha"))
+            & (F.col(f"min_{c}_hb") == F.col(f"max_{c}_hb"))
+        )
 
     def rule(c: Column) -> Column:
         return F.when(is_doc, F.coalesce(c, F.lit(False)))
@@ -133,14 +171,14 @@ def judge_files(sheet_rows: DataFrame) -> DataFrame:
         "file_name",
         "modification_time",
         "file_length",
-        "header",
-        "read_error",
+        F.coalesce("has_header", F.lit(False)).alias("has_header"),
+        F.coalesce("unreadable", F.lit(False)).alias("unreadable"),
         F.col("data_rows").cast("bigint").alias("data_rows"),
         kind.alias("kind"),
-        F.when(is_doc, F.col("min_c1")).alias("document_id"),
-        F.when(is_doc, F.when(kind == S.KIND_PO, F.col("min_c1")).otherwise(F.col("min_c2"))).alias("po_ref"),
-        rule(const1).alias("id_constant"),
-        rule(F.when(kind == S.KIND_PO, const1).otherwise(const2)).alias("po_constant"),
+        F.when(is_doc, F.col("_first_c1")).alias("document_id"),
+        F.when(is_doc, F.when(kind == S.KIND_PO, F.col("_first_c1")).otherwise(F.col("_first_c2"))).alias("po_ref"),
+        rule(constant("c1")).alias("id_constant"),
+        rule(F.when(kind == S.KIND_PO, constant("c1")).otherwise(constant("c2"))).alias("po_constant"),
         rule(F.col("seq_ok")).alias("sequence_ok"),
         rule(F.col("max_item_rows") <= 1).alias("items_unique"),
         rule(F.col("qty_ok")).alias("quantity_whole"),
@@ -208,7 +246,7 @@ def documents(files: DataFrame) -> DataFrame:
 
 
 def empty_documents(files: DataFrame) -> DataFrame:
-    return files.where((F.col("data_rows") == 0) & F.col("read_error").isNull()).select("source_file", "file_name")
+    return files.where((F.col("data_rows") == 0) & ~F.col("unreadable")).select("source_file", "file_name")
 
 
 def file_name_check(files: DataFrame) -> DataFrame:
@@ -216,7 +254,7 @@ def file_name_check(files: DataFrame) -> DataFrame:
 
 
 def header_kinds(files: DataFrame) -> DataFrame:
-    return files.where(F.col("header").isNotNull()).select(
+    return files.where(F.col("has_header")).select(
         "source_file", "kind", C.named_as(F.col("file_name")).alias("named_as")
     )
 

@@ -50,3 +50,17 @@ def update_lines(spark: SparkSession, tables_dir: str, out_dir: str, run_ts) ->
     write_tables({"po_line_items": lines}, out_dir)
     changes.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/_line_changes_applied")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/_line_changes_applied")
+
+
+COMPACTED_TABLES = [*S.STORED_TABLES, "ingest_ledger"]
+
+
+def compact(store, out_dir: str) -> list[str]:
+    """Fold the base snapshot and every committed run into one new snapshot folder.
+
+    ``out_dir`` then serves as the base of a fresh store; the old folders are
+    left for the operator to retire. Returns the runs that were folded in.
+    """
+    runs = store.committed_runs()
+    write_tables({name: store.table(name, runs=runs) for name in COMPACTED_TABLES}, out_dir)
+    return runs

@@ -139,3 +139,16 @@ def test_report_all_skips_soft_deleted_pos(spark, scratch_dir):
     deleted = spark.createDataFrame([("PO-1002", datetime(2026, 7, 2))], "po_number string, requested_at timestamp_ntz")
     got = {r.po_number: r.linked_invoices for r in batch.report_all(store, datetime(2026, 7, 3, 8), deleted).collect()}
     assert got == {"PO-1001": 2}
+
+
+def test_compaction_keeps_the_state(spark, scratch_dir):
+    from ledgermatch.plans.maintenance import compact
+
+    store = RunStore(spark, f"{scratch_dir}/empty-base", f"{scratch_dir}/store")
+    batch.ingest_drop(store, drop(spark, list(FILES)), datetime(2026, 7, 1, 8))
+    folded = compact(store, f"{scratch_dir}/snapshot")
+    fresh = RunStore(spark, f"{scratch_dir}/snapshot", f"{scratch_dir}/store2")
+    assert folded and _state(fresh) == _state(store)
+    # The compacted ledger keeps a re-run from storing anything again.
+    again = batch.ingest_drop(fresh, drop(spark, list(FILES)), datetime(2026, 7, 2, 8))
+    assert again.count() == 0
