@@ -141,3 +141,32 @@ def test_deletion_job_writes_tables_without_dangling_rows(spark, sf_small, scrat
     for name in S.STORED_TABLES:
         gone = removed.where(F.col("table_name") == name).count()
         assert before[name].count() - after[name].count() == gone
+
+
+def test_line_changes_match_a_plain_python_reading(spark, sf_odd, scratch_dir):
+    import pyarrow.parquet as pq
+
+    from ledgermatch import queries
+
+    run_ts = datetime(2026, 7, 9, 6)
+    got = {r.line_id: tuple(r)[1:] for r in queries.apply_line_changes(spark, sf_odd, f"{scratch_dir}/o", run_ts).collect()}
+    lines = {r["line_id"]: r for r in pq.read_table(f"{sf_odd}/po_line_items.parquet").to_pylist()}
+    requests = {}
+    for r in pq.read_table(f"{sf_odd}/line_changes.parquet").to_pylist():
+        requests.setdefault(r["line_id"], set()).add((r["requested_at"], r["quantity"], r["unit_price"], r["total_price"]))
+    want = {}
+    for line_id, reqs in requests.items():
+        if line_id not in lines:
+            continue
+        old = lines[line_id]
+        latest = max(t for t, *_ in reqs)
+        at_latest = [x for x in reqs if x[0] == latest]
+        ok = False
+        if len(at_latest) == 1:
+            _, q, u, t = at_latest[0]
+            ok = q is not None and u is not None and t is not None and q * u == t
+        if ok:
+            want[line_id] = (q, u, t, run_ts, True)
+        else:
+            want[line_id] = (old["quantity"], old["unit_price"], old["total_price"], old["updated_at"], False)
+    assert got == want

@@ -159,3 +159,22 @@ def test_drop_folder_source_feeds_the_decoder(spark, scratch_dir):
     rows = {r.file_name: r for r in wb.staged_rows(wb.decode_workbooks(read_drop_folder(spark, folder))).collect()}
     assert rows["PurchaseOrder_1.xlsx"].cells == ["7"]
     assert rows["notes.txt"].read_error
+
+
+def test_workbook_ingest_matches_the_batch_decision_on_decoded_rows(spark, sf_small, scratch_dir):
+    import os
+    import shutil
+
+    from ledgermatch import queries
+    from ledgermatch.operators.ingest import INGEST_DROP_BATCH_SQL
+    from tests.oracle import assert_matches_sql
+
+    # The decoded workbooks become the sheet rows of a scratch table folder for the DuckDB reading.
+    folder = os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    for name in ["purchase_orders", "invoices", "ingest_ledger"]:
+        shutil.copy(os.path.join(sf_small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    decoded = wb.staged_rows(wb.decode_workbooks(spark.read.parquet(f"{sf_small}/workbook_files.parquet")))
+    decoded.toPandas().to_parquet(os.path.join(folder, "sheet_rows.parquet"))
+    outcomes = queries.ingest_workbook_drop(spark, sf_small, out_dir=os.path.join(scratch_dir, "store"))
+    assert_matches_sql(outcomes, folder, INGEST_DROP_BATCH_SQL)
