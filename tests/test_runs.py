@@ -152,3 +152,47 @@ def test_compaction_keeps_the_state(spark, scratch_dir):
     # The compacted ledger keeps a re-run from storing anything again.
     again = batch.ingest_drop(fresh, drop(spark, list(FILES)), datetime(2026, 7, 2, 8))
     assert again.count() == 0
+
+
+def test_replay_matches_a_day_by_day_duckdb_loop(spark, sf_small, scratch_dir):
+    import duckdb
+
+    from ledgermatch import queries
+    from ledgermatch.operators.ingest import INGEST_DECISIONS_SQL
+
+    got = {r.source_file: (r.outcome, r.run_date) for r in queries.replay_daily_runs(spark, sf_small, f"{scratch_dir}/s").collect()}
+
+    con = duckdb.connect()
+    for name in ["purchase_orders", "invoices", "ingest_ledger", "sheet_rows"]:
+        con.execute(f"CREATE TABLE {name}_all AS SELECT * FROM read_parquet('{sf_small}/{name}.parquet')")
+    con.execute("CREATE TABLE purchase_orders AS SELECT * FROM purchase_orders_all")
+    con.execute("CREATE TABLE invoices AS SELECT * FROM invoices_all")
+    con.execute("CREATE TABLE ingest_ledger AS SELECT * FROM ingest_ledger_all")
+    days = [d for (d,) in con.execute(
+        "SELECT DISTINCT CAST(modification_time AS DATE) FROM sheet_rows_all ORDER BY 1").fetchall()]
+    con.execute("CREATE TABLE pending (source_file VARCHAR)")
+    want = {}
+    for day in days:
+        con.execute(
+            "CREATE OR REPLACE TABLE sheet_rows AS SELECT * FROM sheet_rows_all "
+            "WHERE CAST(modification_time AS DATE) = ? OR source_file IN (SELECT source_file FROM pending)",
+            [day],
+        )
+        decided = con.execute(INGEST_DECISIONS_SQL + " SELECT source_file, outcome, doc_id, po_ref FROM o").fetchall()
+        for source_file, outcome, doc_id, po_ref in decided:
+            want[source_file] = (outcome, day)
+            if outcome == "Ingested Purchase Order":
+                con.execute("INSERT INTO purchase_orders VALUES (?, now()::TIMESTAMP)", [doc_id])
+            if outcome == "Ingested Invoice":
+                con.execute("INSERT INTO invoices VALUES (?, ?, now()::TIMESTAMP)", [doc_id, po_ref])
+            if outcome.startswith("Ingested"):
+                con.execute(
+                    "INSERT INTO ingest_ledger SELECT DISTINCT source_file, modification_time, file_length, 'x', "
+                    "now()::TIMESTAMP FROM sheet_rows WHERE source_file = ?",
+                    [source_file],
+                )
+        con.execute("DELETE FROM pending")
+        for source_file, outcome, _, _ in decided:
+            if not outcome.startswith("Ingested"):
+                con.execute("INSERT INTO pending VALUES (?)", [source_file])
+    assert got == want
