@@ -141,6 +141,10 @@ def write_reports(
     All parts read one snapshot: the committed runs plus ``include``.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
+    if scope.isEmpty():
+        # Nothing was touched: no report, no link, nothing to write.
+        _step(run_id, "report_invoices", stop_after)
+        return
     snapshot = store.snapshot(include)
     # Six parts read the scoped inputs, so they are persisted for the length of
     # this step (a lost block is recomputed from its lineage).
@@ -213,7 +217,7 @@ def incremental_run(
         scope = ingest.affected_pos(verdicts)
         write_reports(store, run_id, run_ts, scope, [run_id], stop_after)
         commit_run(store, run_id, run_ts)
-    summary = store.run_rows("report_summary", [run_id])
+    summary = store.run_rows("report_summary", [run_id]) if store.is_committed(run_id) else None
     if summary is None:
         return store.spark.createDataFrame([], "po_number string, ordered_total decimal(20,2), "
                                                "invoiced_total decimal(20,2), total_variance decimal(21,2), "
@@ -234,7 +238,10 @@ def report_all(store: RunStore, run_ts: datetime, skip_deleted: DataFrame | None
         write_reports(store, run_id, run_ts, scope, [], None)
         commit_run(store, run_id, run_ts)
     links = store.run_rows("report_invoices", [run_id])
-    new_reports = store.run_rows("reports", [run_id]).select("report_id", "po_number")
+    new_reports = store.run_rows("reports", [run_id])
+    if new_reports is None:
+        return store.spark.createDataFrame([], "po_number string, linked_invoices bigint")
+    new_reports = new_reports.select("report_id", "po_number")
     counts = links.groupBy("report_id").agg(F.count(F.lit(1)).alias("_n")) if links is not None else None
     out = new_reports if counts is None else new_reports.join(counts, "report_id", "left")
     n = F.col("_n") if counts is not None else F.lit(None)
