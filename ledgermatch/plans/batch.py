@@ -187,6 +187,7 @@ def ingest_drop(store: RunStore, sheet_rows: DataFrame, run_ts: datetime, stop_a
     """Ingest one drop batch as a committed run and return its per-file outcomes."""
     run_id = run_id_for(run_ts)
     if not store.is_committed(run_id):
+        store.begin(run_id)
         verdicts = ingest.judge_drop(
             sheet_rows,
             store.table("ingest_ledger"),
@@ -207,6 +208,7 @@ def incremental_run(
     """
     run_id = run_id_for(run_ts)
     if not store.is_committed(run_id):
+        store.begin(run_id)
         verdicts = ingest.judge_drop(
             sheet_rows,
             store.table("ingest_ledger"),
@@ -232,6 +234,7 @@ def report_all(store: RunStore, run_ts: datetime, skip_deleted: DataFrame | None
     """
     run_id = run_id_for(run_ts)
     if not store.is_committed(run_id):
+        store.begin(run_id)
         scope = store.table("purchase_orders").select("po_number")
         if skip_deleted is not None:
             scope = scope.join(skip_deleted.select("po_number"), "po_number", "left_anti")

@@ -2,19 +2,22 @@
 
 Layout under ``root``::
 
-    <table>/run_id=<id>/part-*.parquet    rows a run appended to <table>
-    _commits/run_id=<id>/part-*.parquet   one row per committed run, written last
-
-A run writes each of its tables with ``overwrite`` on its own ``run_id``
-folder, then its commit row. Readers see the base plus committed runs only, so a
-run that stops part-way is invisible, and re-running it overwrites its partial
-folders: nothing is doubled or lost, and an executor lost mid-write simply has
-its tasks retried. Parquet has no multi-table transaction; the commit row plays
-that part, and one writer at a time is assumed.
+    <table>/run_id=<id>/attempt=<a>/part-*.parquet   rows one attempt of a run appended
+    _commits/run_id=<id>/attempt=<a>/...             the commit row, written last
+
+Every attempt of a run writes new folders of its own (never overwriting), then
+its commit row names that attempt. Readers see the base plus the committed
+attempt of each committed run only, so a run that stops part-way is invisible,
+and restarting it writes a fresh attempt: nothing is doubled, lost or deleted,
+and an executor lost mid-write simply has its tasks retried. Parquet has no
+multi-table transaction; the commit row plays that part, and one writer at a
+time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,13 +54,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def run_folders(spark: SparkSession, folder: str) -> set[str]:
-    """Run ids that have a folder under ``folder``, from one listing call."""
-    fs, hpath = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return set()
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return {n[len("run_id="):] for n in names if n.startswith("run_id=")}
+def attempt_folders(spark: SparkSession, folder: str) -> set[tuple[str, str]]:
+    """(run id, attempt) pairs that have a folder under ``folder``, from one listing call."""
+    fs, _ = _fs(spark, folder)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/run_id=*/attempt=*")
+    found = fs.globStatus(pattern)
+    out = set()
+    for status in found or []:
+        attempt_path = status.getPath()
+        run = attempt_path.getParent().getName()[len("run_id="):]
+        out.add((run, attempt_path.getName()[len("attempt="):]))
+    return out
 
 
 class RunStore:
@@ -67,19 +74,43 @@ class RunStore:
         self.spark = spark
         self.base_dir = base_dir
         self.root = root.rstrip("/")
+        self._attempts: dict[str, str] = {}
 
-    # -- reading ----------------------------------------------------------------------
+    def begin(self, run_id: str) -> str:
+        """Start a fresh attempt of ``run_id``; its writes go to new folders."""
+        attempt = "a" + uuid.uuid4().hex[:12]
+        self._attempts[run_id] = attempt
+        return attempt
 
-    def committed_runs(self) -> list[str]:
-        """Ids of committed runs, oldest first (one row per run, so this list stays small)."""
+    def _commit_rows(self) -> list:
         path = f"{self.root}/{COMMITS}"
         if not path_exists(self.spark, path):
             return []
-        rows = self.spark.read.parquet(path).select("run_id", "run_ts").orderBy("run_ts", "run_id").collect()
-        return [r.run_id for r in rows]
+        return (
+            self.spark.read.option("basePath", path)
+            .parquet(path)
+            .select("run_id", "attempt", "run_ts")
+            .orderBy("run_ts", "run_id", "attempt")
+            .collect()
+        )
+
+    def _attempt_of(self, run_id: str, committed: dict[str, str]) -> str | None:
+        return committed.get(run_id) or self._attempts.get(run_id)
+
+    # -- reading ----------------------------------------------------------------------
+
+    def committed(self) -> dict[str, str]:
+        """Committed runs and their committed attempt, oldest first (one row per run)."""
+        out: dict[str, str] = {}
+        for r in self._commit_rows():
+            out.setdefault(r.run_id, r.attempt)
+        return out
+
+    def committed_runs(self) -> list[str]:
+        return list(self.committed())
 
     def is_committed(self, run_id: str) -> bool:
-        return path_exists(self.spark, f"{self.root}/{COMMITS}/run_id={run_id}")
+        return any(r == run_id for r, _ in attempt_folders(self.spark, f"{self.root}/{COMMITS}"))
 
     def base(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         path = table_path(self.base_dir, name)
@@ -91,12 +122,18 @@ class RunStore:
         return self.spark.createDataFrame([], schema)
 
     def appended(self, name: str, runs: list[str]) -> DataFrame | None:
+        """Rows the given runs wrote to ``name`` (committed attempt, or this process's attempt)."""
         folder = f"{self.root}/{name}"
-        present = run_folders(self.spark, folder)
-        paths = [f"{folder}/run_id={r}" for r in runs if r in present]
+        present = attempt_folders(self.spark, folder)
+        committed = self.committed()
+        paths = []
+        for r in runs:
+            attempt = self._attempt_of(r, committed)
+            if attempt is not None and (r, attempt) in present:
+                paths.append(f"{folder}/run_id={r}/attempt={attempt}")
         if not paths:
             return None
-        return self.spark.read.option("basePath", folder).parquet(*paths)
+        return self.spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
 
     def snapshot(self, include: list[str] | tuple[str, ...] = ()) -> list[str]:
         """The committed runs now, plus ``include`` (e.g. the run being written)."""
@@ -137,11 +174,12 @@ class RunStore:
     def _base_mark(self, name: str, col: str) -> int:
         path = f"{self.root}/_base_marks/{name}"
         if path_exists(self.spark, path):
-            return int(self.spark.read.parquet(path).first()["max_id"])
+            marks = self.spark.read.option("recursiveFileLookup", "true").parquet(path)
+            return int(marks.agg(F.max("max_id")).first()[0])
         value = self.base(name).agg(F.max(col)).first()[0]
         value = int(value or 0)
         mark = self.spark.range(1).select(F.lit(value).cast("bigint").alias("max_id"))
-        mark.coalesce(1).write.mode("overwrite").parquet(path)
+        mark.coalesce(1).write.mode("errorifexists").parquet(f"{path}/m{uuid.uuid4().hex[:12]}")
         return value
 
     def record_marks(self, run_id: str, marks: dict[str, int]) -> None:
@@ -152,13 +190,15 @@ class RunStore:
     # -- writing ----------------------------------------------------------------------
 
     def write(self, run_id: str, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
-        """Write (or rewrite) this run's rows of ``name``; ``sort_by`` clusters files for min/max skipping."""
+        """Write this attempt's rows of ``name`` to a new folder; ``sort_by`` clusters files for min/max skipping."""
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/run_id={run_id}")
+        attempt = self._attempts.get(run_id) or self.begin(run_id)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/run_id={run_id}/attempt={attempt}")
 
     def commit(self, run_id: str, run_ts) -> None:
-        marker = self.spark.range(1).select(
-            F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp_ntz").alias("run_ts")
+        attempt = self._attempts.get(run_id) or self.begin(run_id)
+        marker = self.spark.range(1).select(F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"))
+        marker.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/{COMMITS}/run_id={run_id}/attempt={attempt}"
         )
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{COMMITS}/run_id={run_id}")

@@ -46,6 +46,7 @@ def process_batch(store: RunStore, batch: DataFrame, batch_id: int, run_ts: date
     run_id = run_id_for_batch(batch_id)
     if store.is_committed(run_id):
         return
+    store.begin(run_id)
     ts = run_ts or datetime.now().replace(microsecond=0)
     pending = _latest(store, "pending_rows")
     rows = batch.select(*STAGED_COLUMNS)

@@ -8,6 +8,8 @@ with the complete result, keyed by batch id, which keeps the sink idempotent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,9 @@ def start_totals_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id:012d}")
+        # A replayed batch writes a new attempt folder beside the old one; never overwrite.
+        attempt = "a" + uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{sink_dir}/batch_id={batch_id:012d}/attempt={attempt}")
 
     return (
         running_totals(lines)
@@ -49,7 +53,9 @@ def start_totals_stream(
 
 
 def latest_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The totals written by the latest completed batch."""
+    """The totals of the latest batch (one complete attempt of it; attempts of a batch are equal)."""
     written = spark.read.parquet(sink_dir)
     last = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == last).drop("batch_id")
+    latest = written.where(F.col("batch_id") == last)
+    attempt = latest.agg(F.min("attempt")).first()[0]
+    return latest.where(F.col("attempt") == attempt).drop("batch_id", "attempt")
