@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import schemas as S
-from ledgermatch.operators import analytics, audit, ingest, integrity, maintenance, matching, reports, validation
+from ledgermatch.operators import analytics, audit, ingest, integrity, matching, reports, validation
 from ledgermatch.plans import batch as plans_batch
 from ledgermatch.plans import export as plans_export
 from ledgermatch.plans import maintenance as plans_maintenance
