@@ -209,3 +209,51 @@ SELECT item_code, count(*) AS rows, count(*) FILTER (WHERE NOT matched) AS misma
        (count(*) FILTER (WHERE NOT matched))::DOUBLE / count(*) AS rate
 FROM r GROUP BY item_code
 """
+
+
+def overbilled_value_by_month(po_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """Per month and PO, the change in value invoiced beyond what was ordered for each item.
+
+    Invoice lines of a (PO, item) accumulate in time order (ties by invoice
+    number and line id); a line adds max(0, after - ordered) - max(0, before -
+    ordered), so credits reduce the exposure and items not on the PO count in
+    full. Running sums are computed per day block, so a heavily billed item is
+    not ordered in one task.
+    """
+    from ledgermatch.functions.ranking import running_sum_within
+
+    ordered = po_lines.groupBy("po_number", "item_code").agg(F.sum("total_price").alias("_ordered"))
+    running = running_sum_within(
+        invoice_lines.select("po_number", "item_code", "invoice_number", "line_id", "created_at", "total_price"),
+        ["po_number", "item_code"],
+        [F.to_date("created_at")],
+        ["created_at", "invoice_number", "line_id"],
+        F.col("total_price"),
+        "_after",
+    )
+    with_ordered = running.join(ordered, ["po_number", "item_code"], "left").withColumn(
+        "_ordered", F.coalesce("_ordered", F.lit(0).cast("decimal(20,2)"))
+    )
+    after = F.greatest(F.col("_after") - F.col("_ordered"), F.lit(0))
+    before = F.greatest(F.col("_after") - F.col("total_price") - F.col("_ordered"), F.lit(0))
+    return (
+        with_ordered.withColumn("_delta", after - before)
+        .groupBy(_month().alias("month"), "po_number")
+        .agg(F.sum("_delta").cast("decimal(22,2)").alias("overbilled_value"))
+    )
+
+
+OVERBILLED_VALUE_BY_MONTH_SQL = """
+WITH o AS (SELECT po_number, item_code, sum(total_price) AS ordered FROM po_line_items GROUP BY 1, 2),
+r AS (
+  SELECT i.po_number, i.created_at, i.total_price, coalesce(o.ordered, 0) AS ordered,
+         sum(i.total_price) OVER (PARTITION BY i.po_number, i.item_code
+                                  ORDER BY i.created_at, i.invoice_number, i.line_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after
+  FROM invoice_line_items i LEFT JOIN o ON o.po_number = i.po_number AND o.item_code = i.item_code
+)
+SELECT date_trunc('month', created_at)::DATE AS month, po_number,
+       CAST(sum(greatest(after - ordered, 0) - greatest(after - total_price - ordered, 0)) AS DECIMAL(22,2))
+         AS overbilled_value
+FROM r GROUP BY 1, 2
+"""

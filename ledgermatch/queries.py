@@ -460,3 +460,9 @@ def report_data_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A SHA-256 fingerprint of each PO's report data."""
     t = Tables(spark, tables_dir)
     return plans_export.report_data_hash(t.purchase_orders, t.po_line_items, t.invoices, t.invoice_line_items)
+
+
+def overbilled_value_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and PO, invoiced value beyond what was ordered (credits reduce it)."""
+    t = Tables(spark, tables_dir)
+    return analytics.overbilled_value_by_month(t.po_line_items, t.invoice_line_items)

@@ -77,3 +77,10 @@ def test_position_within_blocks_equals_plain_ranking(spark):
     got = position_within(df, ["grp"], [F.floor(F.col("line") / 64)], ["line"])
     for r in got.collect():
         assert r.position == r.line + 1
+
+
+def test_overbilled_value_matches_duckdb(spark, sf_small):
+    from ledgermatch.operators.analytics import OVERBILLED_VALUE_BY_MONTH_SQL
+    from tests.oracle import assert_matches_sql
+
+    assert assert_matches_sql(queries.overbilled_value_by_month(spark, sf_small), sf_small, OVERBILLED_VALUE_BY_MONTH_SQL) > 0
