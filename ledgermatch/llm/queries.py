@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.llm import exact_dedup, line_quality, mixing, sharding, simhash
+from ledgermatch.llm import exact_dedup, line_quality, main_text, mixing, packing, sharding, simhash
 from ledgermatch.llm.text import word_count
-from ledgermatch.session import materialize
+from ledgermatch.session import materialize, ship_package
 from ledgermatch.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -15,6 +18,8 @@ MAX_REPEATED = 0.5
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 SHARDS = 24
+SEQUENCE_TOKENS = 2048
+END_ID = 1
 
 
 def quality_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +66,25 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_ranks(path: str | None = None) -> str:
+    """Content of a rank file, read on the driver; the default lies in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_text()
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = packing.cut_documents(docs, token_ranks(ranks_path), SEQUENCE_TOKENS, END_ID)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
+
+
+def article_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    ship_package(spark)
+    return pages.select("page_id", "url", main_text.main_text_of(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    )
