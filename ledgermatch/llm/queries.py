@@ -5,10 +5,21 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.llm import exact_dedup, line_quality, main_text, mixing, packing, sharding, simhash
+from ledgermatch.llm import (
+    exact_dedup,
+    licences,
+    line_quality,
+    main_text,
+    mixing,
+    ngram_lm,
+    packing,
+    sharding,
+    simhash,
+    toxicity,
+)
 from ledgermatch.llm.text import word_count
 from ledgermatch.session import materialize, ship_package
 from ledgermatch.sources.tables import read_table
@@ -20,6 +31,7 @@ MIX_SHARE = 1.5
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+TOXIC_FROM = 0.3
 
 
 def quality_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +100,34 @@ def article_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", "url", main_text.main_text_of(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How expected every document's words are, given the rest of the corpus."""
+    return ngram_lm.corpus_scores(read_table(spark, tables_dir, "documents"), order=2)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return licences.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the quarter of documents whose labels no model may learn from."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a corpus, trained on its labelled documents."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.train_on_labels(read_table(spark, tables_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document."""
+    ship_package(spark)
+    model = toxicity_model(spark, tables_dir)
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
