@@ -24,6 +24,15 @@ GROUP_WORDS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers of eight bytes, all first bytes before all second ones: shuffles then compress the empty high bytes."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def ngram_hashes(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the n-grams that end at each word, by length, and the document of each word.
 
@@ -76,22 +85,22 @@ def corpus_scores(docs: DataFrame, order: int = 2) -> DataFrame:
             {
                 "group": key[0],
                 "part": range(parts),
-                "hashes": [h.tobytes() for h in np.split(seen, cuts)],
-                "counts": [c.astype(np.uint32).tobytes() for c in np.split(counts, cuts)],
+                "hashes": [packed(np.diff(h, prepend=np.uint64(0))) for h in np.split(seen, cuts)],
+                "counts": [packed(c) for c in np.split(counts, cuts)],
             }
         )
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
+        hashes = np.concatenate([np.cumsum(unpacked(steps), dtype=np.uint64) for steps in rows["hashes"]])
         _, same = np.unique(hashes, return_inverse=True)
-        totals = np.bincount(same, np.frombuffer(b"".join(rows["counts"]), np.uint32))[same] if len(hashes) else hashes
+        totals = np.bincount(same, np.concatenate(list(map(unpacked, rows["counts"]))))[same]
         ends = np.cumsum([len(h) // 8 for h in rows["hashes"]])[:-1]
-        answers = [t.astype(np.int64).tobytes() for t in np.split(totals, ends)]
+        answers = [packed(t) for t in np.split(totals, ends)]
         return pd.DataFrame({"group": rows["group"], "part": rows["part"], "totals": answers})
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         hashes, owner = ngram_hashes(texts["text"].tolist(), order)
-        totals = np.frombuffer(b"".join(answers.sort_values("part")["totals"]), np.int64)
+        totals = np.concatenate(list(map(unpacked, answers.sort_values("part")["totals"]))).astype(np.int64)
         n_words = np.bincount(owner, minlength=len(texts))
         logs = log_scores(hashes, owner, np.unique(hashes), totals, words) if len(owner) else np.zeros(0)
         return pd.DataFrame(
