@@ -15,11 +15,13 @@ from ledgermatch import schemas as S
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Exact-decimal widths for the line arithmetic rule. The product of these two types
-# needs 38 digits of precision, so Spark keeps every digit (no scale reduction).
+# Widths that hold almost every amount exactly. The product of the first two needs 38
+# digits of precision, so Spark keeps every digit (no scale reduction).
 QTY_EXACT = "decimal(19,6)"
 PRICE_EXACT = "decimal(18,6)"
 TOTAL_EXACT = "decimal(26,6)"
+# A double as text: sign, digits around the point, and a power of ten.
+DOUBLE_PATTERN = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:E(-?[0-9]+))?$"
 
 
 def cell(i: int, cells: str = "cells") -> Column:
@@ -39,7 +41,7 @@ def as_number(c: Column) -> Column:
 
 
 def is_whole(d: Column) -> Column:
-    return d == F.floor(d)
+    return d == F.rint(d)
 
 
 def has_two_decimals(d: Column) -> Column:
@@ -48,13 +50,36 @@ def has_two_decimals(d: Column) -> Column:
 
 
 def exact(d: Column, dtype: str) -> Column:
-    """A parsed double as an exact decimal (null when it does not fit)."""
-    return d.try_cast(dtype)
+    """A parsed double as a decimal; null when it does not fit without rounding."""
+    decimal = d.try_cast(dtype)
+    return F.when(decimal.cast("double") == d, decimal)
+
+
+def _digits(d: Column) -> tuple[Column, Column]:
+    """A double as a whole number of at most 17 digits and the power of ten that it is multiplied by."""
+    text = d.cast("string")
+    sign, whole, part, power = (F.regexp_extract(text, DOUBLE_PATTERN, i) for i in range(1, 5))
+    part = F.regexp_replace(part, "0+$", "")
+    zeros = F.length(F.regexp_extract(F.concat(whole, part), "0*$", 0))
+    number = F.concat(sign, F.regexp_replace(F.concat(whole, part), "(?<=[0-9])0+$", "")).cast("decimal(17,0)")
+    kept = F.least(zeros, F.length(F.concat(whole, part)) - 1)
+    return number, F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(part) + kept
+
+
+def _canonical(number: Column, power: Column) -> Column:
+    """Equal values give equal text: the digits without zeros at their end, and the power that makes up for them."""
+    text = number.cast("string")
+    short = F.regexp_replace(text, "0+$", "")
+    return F.when(number == 0, F.lit("0")).otherwise(
+        F.concat(short, F.lit("e"), (power + F.length(text) - F.length(short)).cast("string"))
+    )
 
 
 def exact_line_ok(q: Column, p: Column, t: Column) -> Column:
-    """Quantity times unit price equals total, in exact decimal arithmetic."""
-    return exact(q, QTY_EXACT) * exact(p, PRICE_EXACT) == exact(t, TOTAL_EXACT)
+    """Quantity times unit price equals total, in exact decimal arithmetic at any magnitude and scale."""
+    plain = exact(q, QTY_EXACT) * exact(p, PRICE_EXACT) == exact(t, TOTAL_EXACT)
+    (q_digits, q_power), (p_digits, p_power), (t_digits, t_power) = map(_digits, (q, p, t))
+    return F.coalesce(plain, _canonical(q_digits * p_digits, q_power + p_power) == _canonical(t_digits, t_power))
 
 
 def float_line_ok(q: Column, p: Column, t: Column) -> Column:

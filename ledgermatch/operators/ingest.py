@@ -120,8 +120,10 @@ def decide_batch(
         .distinct()
         .withColumn("_known", F.lit(True))
     )
+    # A misnamed invoice is never stored, yet it is an orphan all the same if its PO is unknown.
+    sound = (F.col("_stage").isNull() | (F.col("_stage") == S.OUTCOME_BAD_NAME)) & F.col("passes") & ~F.col("constraint")
     g = g.withColumn(
-        "_ref", F.when(storable & (F.col("kind") == S.KIND_INVOICE), F.col("po_ref"))
+        "_ref", F.when(sound & (F.col("kind") == S.KIND_INVOICE), F.col("po_ref"))
     ).join(known, "_ref", "left")
     g = g.withColumn("orphan", F.coalesce(F.col("_ref").isNotNull() & F.col("_known").isNull(), F.lit(False)))
     g = g.withColumn("acceptable", storable & ~F.col("orphan"))
@@ -286,7 +288,11 @@ def resent_files(sheet_rows: DataFrame) -> DataFrame:
     can never pair two different sheets.
     """
     data = sheet_rows.where(F.col("row_idx").isNotNull())
-    row_hash = F.xxhash64("row_idx", "cells")
+
+    def with_blanks(cells: Column | str) -> Column:  # hashes of arrays skip nulls, and with them their places
+        return F.transform(cells, lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("")))
+
+    row_hash = F.xxhash64("row_idx", with_blanks("cells"))
     header = sheet_rows.groupBy("source_file").agg(
         F.max("header").alias("header"),
         F.min("modification_time").alias("modification_time"),
@@ -296,10 +302,10 @@ def resent_files(sheet_rows: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(row_hash.cast("decimal(38,0)")).alias("h1"),
-            F.sum(F.xxhash64(F.lit(7), "row_idx", "cells").cast("decimal(38,0)")).alias("h2"),
+            F.sum(F.xxhash64(F.lit(7), "row_idx", with_blanks("cells")).cast("decimal(38,0)")).alias("h2"),
         )
         .join(header, "source_file")
-        .withColumn("fingerprint", F.xxhash64("header", "rows", "h1", "h2"))
+        .withColumn("fingerprint", F.xxhash64(with_blanks("header"), "rows", "h1", "h2"))
     )
     # The original of each fingerprint group: earliest time, then lowest path.
     first = prints.groupBy("fingerprint").agg(
@@ -359,7 +365,8 @@ inv_ok AS (
   WHERE doc_id NOT IN (SELECT invoice_number FROM invoices) GROUP BY doc_id
 ), o AS (
   SELECT st.*,
-         stage IS NULL AND NOT bad AND kind = 'invoice' AND po_ref NOT IN (SELECT po_number FROM known) AS orphan,
+         (stage IS NULL OR stage = 'Invalid File Name' AND len(failed) = 0) AND NOT bad AND kind = 'invoice'
+           AND po_ref NOT IN (SELECT po_number FROM known) AS orphan,
          CASE WHEN stage IS NOT NULL THEN stage
               WHEN kind = 'purchase_order' THEN
                 CASE WHEN source_file IN (SELECT w FROM po_win) THEN 'Ingested Purchase Order'

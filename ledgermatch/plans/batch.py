@@ -2,7 +2,7 @@
 
 Each job is one run of a ``RunStore``: it reads the committed state, writes its
 rows under its own ``run_id`` (ledger rows after the data they describe) and
-commits last. Runs are keyed by their run time, so repeating a run after a
+commits last. Runs are keyed by their run time and kind of job, so repeating a run after a
 failure rewrites the same folders and commits once.
 """
 
@@ -29,8 +29,9 @@ REPORT_PARTS = [
 ]
 
 
-def run_id_for(run_ts: datetime) -> str:
-    return run_ts.strftime("%Y%m%dT%H%M%S")
+def run_id_for(run_ts: datetime, job: str) -> str:
+    """Run time to the microsecond and kind of job, so that different jobs at one time are different runs."""
+    return f"{run_ts:%Y%m%dT%H%M%S%f}-{job}"
 
 
 class RunStopped(RuntimeError):
@@ -185,7 +186,7 @@ def write_reports(
 
 def ingest_drop(store: RunStore, sheet_rows: DataFrame, run_ts: datetime, stop_after: str | None = None) -> DataFrame:
     """Ingest one drop batch as a committed run and return its per-file outcomes."""
-    run_id = run_id_for(run_ts)
+    run_id = run_id_for(run_ts, "ingest")
     if not store.is_committed(run_id):
         store.begin(run_id)
         verdicts = ingest.judge_drop(
@@ -206,7 +207,7 @@ def incremental_run(
 
     Returns the summary of each affected PO. A committed run is not repeated.
     """
-    run_id = run_id_for(run_ts)
+    run_id = run_id_for(run_ts, "incremental")
     if not store.is_committed(run_id):
         store.begin(run_id)
         verdicts = ingest.judge_drop(
@@ -232,7 +233,7 @@ def report_all(store: RunStore, run_ts: datetime, skip_deleted: DataFrame | None
 
     ``skip_deleted`` (e.g. ``po_deletions``) lists POs marked deleted; they get no report.
     """
-    run_id = run_id_for(run_ts)
+    run_id = run_id_for(run_ts, "reports")
     if not store.is_committed(run_id):
         store.begin(run_id)
         scope = store.table("purchase_orders").select("po_number")
@@ -255,10 +256,11 @@ def replay_days(store: RunStore, sheet_rows: DataFrame) -> DataFrame:
     """Replay the drop one calendar day at a time, retrying every file not yet ingested.
 
     Each day's batch is that day's files plus the files no earlier day ingested.
-    The list of days is collected to the driver; it is bounded by the calendar,
-    not by the data. Each day is an incremental run (ingest, reports, audit rows)
+    Files in the ledger take no part. The list of days is collected to the driver; it is
+    bounded by the calendar, not by the data. Each day is an incremental run (ingest, reports, audit rows)
     committed before the next day starts.
     """
+    sheet_rows = ingest.not_in_ledger(sheet_rows, store.table("ingest_ledger"))
     day_of = F.to_date("modification_time")
     days = [r.day for r in sheet_rows.select(day_of.alias("day")).distinct().orderBy("day").collect()]
     pending = None
@@ -269,7 +271,7 @@ def replay_days(store: RunStore, sheet_rows: DataFrame) -> DataFrame:
             batch = batch.unionByName(sheet_rows.join(pending, "source_file", "left_semi"))
         incremental_run(store, batch, run_ts)
         pending = (
-            store.run_rows("ingest_outcomes", [run_id_for(run_ts)])
+            store.run_rows("ingest_outcomes", [run_id_for(run_ts, "incremental")])
             .where(~ingest.is_ingested(F.col("outcome")))
             .select("source_file")
         )

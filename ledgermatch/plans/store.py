@@ -54,14 +54,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def attempt_folders(spark: SparkSession, folder: str) -> set[tuple[str, str]]:
-    """(run id, attempt) pairs that have a folder under ``folder``, from one listing call."""
+def attempt_folders(spark: SparkSession, folder: str, complete: bool = False) -> set[tuple[str, str]]:
+    """(run id, attempt) pairs under ``folder``, from one listing call.
+
+    With ``complete``, only folders whose write has finished count. Spark makes a
+    folder before it writes rows and adds the success file last.
+    """
     fs, _ = _fs(spark, folder)
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/run_id=*/attempt=*")
-    found = fs.globStatus(pattern)
+    pattern = f"{folder}/run_id=*/attempt=*" + ("/_SUCCESS" if complete else "")
     out = set()
-    for status in found or []:
-        attempt_path = status.getPath()
+    for status in fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []:
+        attempt_path = status.getPath().getParent() if complete else status.getPath()
         run = attempt_path.getParent().getName()[len("run_id="):]
         out.add((run, attempt_path.getName()[len("attempt="):]))
     return out
@@ -82,35 +85,23 @@ class RunStore:
         self._attempts[run_id] = attempt
         return attempt
 
-    def _commit_rows(self) -> list:
-        path = f"{self.root}/{COMMITS}"
-        if not path_exists(self.spark, path):
-            return []
-        return (
-            self.spark.read.option("basePath", path)
-            .parquet(path)
-            .select("run_id", "attempt", "run_ts")
-            .orderBy("run_ts", "run_id", "attempt")
-            .collect()
-        )
-
     def _attempt_of(self, run_id: str, committed: dict[str, str]) -> str | None:
         return committed.get(run_id) or self._attempts.get(run_id)
 
     # -- reading ----------------------------------------------------------------------
 
     def committed(self) -> dict[str, str]:
-        """Committed runs and their committed attempt, oldest first (one row per run)."""
+        """Committed runs and their committed attempt, in order of run id, from one folder listing."""
         out: dict[str, str] = {}
-        for r in self._commit_rows():
-            out.setdefault(r.run_id, r.attempt)
+        for run, attempt in sorted(attempt_folders(self.spark, f"{self.root}/{COMMITS}", complete=True)):
+            out.setdefault(run, attempt)
         return out
 
     def committed_runs(self) -> list[str]:
         return list(self.committed())
 
     def is_committed(self, run_id: str) -> bool:
-        return any(r == run_id for r, _ in attempt_folders(self.spark, f"{self.root}/{COMMITS}"))
+        return run_id in self.committed()
 
     def base(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         path = table_path(self.base_dir, name)

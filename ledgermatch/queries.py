@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import schemas as S
-from ledgermatch.operators import analytics, audit, ingest, integrity, matching, reports, validation
+from ledgermatch.operators import analytics, audit, billing, ingest, integrity, matching, reports, validation
 from ledgermatch.plans import batch as plans_batch
 from ledgermatch.plans import export as plans_export
 from ledgermatch.plans import maintenance as plans_maintenance
@@ -371,6 +371,18 @@ def unit_price_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.unit_price_discrepancies(t.po_line_items, t.invoice_line_items)
 
 
+def invoice_payment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored invoices their POs cover, and what holds back the others."""
+    t = Tables(spark, tables_dir)
+    return billing.invoice_payment_check(t.invoices, t.invoice_line_items, t.po_line_items)
+
+
+def invoice_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far billed unit prices lie from PO prices per item, and whether the gap grows."""
+    t = Tables(spark, tables_dir)
+    return billing.invoice_price_drift(t.invoice_line_items, t.po_line_items)
+
+
 def duplicate_billing_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of invoices of one PO with identical lines."""
     return analytics.duplicate_billing_suspects(Tables(spark, tables_dir).invoice_line_items)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,16 +32,24 @@ def build_session(master: str | None = None, app_name: str = "ledgermatch", **co
     return builder.getOrCreate()
 
 
+def _local_checkpoints(spark: SparkSession) -> str:
+    """A folder in the warehouse, for a session whose executors share this machine's disk."""
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgermatch_checkpoints"
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for intermediate tables under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``; when that is unset (a laptop or a
-    test), one is created under the session's warehouse folder and registered.
+    The folder comes from ``spark.checkpoint.dir``; when that is unset in a local
+    session, one is created under the warehouse folder and registered. On a cluster
+    the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = warehouse.rstrip("/") + "/_ledgermatch_checkpoints"
+        base = _local_checkpoints(spark)
         spark.sparkContext.setCheckpointDir(base)
     base = base.rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -50,10 +59,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, keeping a folder the cluster already names."""
     if spark.sparkContext.getCheckpointDir():
         return
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgermatch_checkpoints"
-    spark.sparkContext.setCheckpointDir(base)
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_checkpoints(spark))
 
 
 def local_path(path: str) -> str:

@@ -60,7 +60,7 @@ def process_batch(store: RunStore, batch: DataFrame, batch_id: int, run_ts: date
         arrival_order=True,
     )
     write_ingest(store, run_id, ts, rows, verdicts)
-    orphans = verdicts.where(F.col("orphan")).select("source_file")
+    orphans = verdicts.where(F.array_contains("reasons", "orphan")).select("source_file")
     store.write(run_id, "pending_rows", rows.join(orphans, "source_file", "left_semi"))
     store.write(run_id, "outcome_counts", _next_counts(store, verdicts))
     write_reports(store, run_id, ts, ingest.affected_pos(verdicts), [run_id])

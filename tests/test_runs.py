@@ -82,9 +82,9 @@ def test_incremental_runs(spark, scratch_dir):
         Decimal("-227.50"),
         5,
     )
-    report = store.run_rows("reports", [batch.run_id_for(datetime(2026, 7, 3, 8))]).collect()
+    report = store.run_rows("reports", [batch.run_id_for(datetime(2026, 7, 3, 8), "incremental")]).collect()
     assert [r.po_number for r in report] == ["PO-1001"]
-    links = store.run_rows("report_invoices", [batch.run_id_for(datetime(2026, 7, 3, 8))])
+    links = store.run_rows("report_invoices", [batch.run_id_for(datetime(2026, 7, 3, 8), "incremental")])
     assert sorted(r.invoice_number for r in links.collect()) == ["INV-1", "INV-2"]
 
     run4 = batch.incremental_run(store, drop(spark, names3), datetime(2026, 7, 4, 8))
