@@ -153,7 +153,7 @@ def _squared_hinge(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int =
 
 
 def _embed(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Triples of the landmarks, their projection on the Nystroem features, and the words' features."""
+    """Triples of the landmarks, their projection on the Nystroem features, and the words' features with a last 1."""
     grids = list(triple_codes(landmarks))
     codes = np.unique(np.concatenate([c.ravel() for _, c, _ in grids]))
     base = np.zeros((len(landmarks), len(codes)))
@@ -162,7 +162,8 @@ def _embed(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndarr
     values, vectors = np.linalg.eigh(base @ base.T)
     kept = values > 1e-6 * values.max()
     project = base.T @ (vectors[:, kept] / np.sqrt(values[kept]))
-    features = np.zeros((len(words), kept.sum()), np.float32)
+    features = np.zeros((len(words), kept.sum() + 1), np.float32)
+    features[:, -1] = 1
     for rows, found, weights in triple_codes(words):
         for start in range(0, len(rows), 256):
             part = found[start : start + 256]
@@ -170,7 +171,7 @@ def _embed(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndarr
             row, column = np.nonzero(codes[at] == part)
             dense = np.zeros((len(part), len(codes)), np.float32)
             np.add.at(dense, (row, at[row, column]), weights[column])
-            features[rows[start : start + 256]] = dense @ project
+            features[rows[start : start + 256], :-1] = dense @ project
     return codes, project, features
 
 
@@ -192,7 +193,7 @@ def train(
     half = landmarks // 2
     chosen = dict.fromkeys(words[i] for i in [*np.argsort(-typical, kind="stable")[:half], *np.argsort(-clean, kind="stable")[:half]])
     codes, project, features = _embed(words, [w for w in chosen if len(w) > 2] or ["^" * 3])
-    features = np.c_[features, np.ones(len(words), np.float32)]
+    del words
     place = {t: i for i, t in enumerate(tokens)}
     suspects = [np.array([place[t] for t in sorted(d)]) for d, l in zip(documents, labels[fitted]) if l and d]
     margin, innocent = typical, np.flatnonzero(clean)
@@ -203,7 +204,7 @@ def train(
         x = features[np.concatenate([worst, hard])].astype(float)
         y = np.repeat([1.0, -1.0], [len(worst), len(hard)])
         w = _squared_hinge(x, y, np.where(y > 0, cost * len(hard) / max(1, len(worst)) / 4, cost))
-        margin = features @ w
+        margin = features @ w.astype(np.float32)  # in single precision, as the features fill most of the memory
         hard = innocent[np.argsort(-margin[innocent], kind="stable")[: NEGATIVES // 2]]
         hard = np.union1d(hard, innocent[:: max(1, 2 * len(innocent) // NEGATIVES)])
     model = ToxicityModel(codes, project @ w[:-1], float(w[-1]))
@@ -222,7 +223,7 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float, f
     return tuple(map(float, w))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicityModel:
+def train_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> ToxicityModel:
     """Fit the machine to at most ``per_class`` labelled documents of each class, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows without either are left out.
