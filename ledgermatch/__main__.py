@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "export":
         queries.export_report_workbooks(spark, args.tables, args.out, run_ts).select("po_number", "file_name").show()
     elif args.job == "decode-folder":
-        staged = workbooks.staged_rows(workbooks.decode_workbooks(read_drop_folder(spark, args.tables)))
+        staged = workbooks.decode_workbooks(read_drop_folder(spark, args.tables))
         staged.write.mode("errorifexists").parquet(args.out)
 
 

@@ -171,14 +171,28 @@ def judge_drop(
     arrival_order: bool = False,
     arithmetic: str = "exact",
 ) -> DataFrame:
-    """Verdicts for every drop file that no earlier run has ingested.
+    """Verdicts for every drop file that no earlier run has ingested; only those files are judged."""
+    files = judged_files(sheet_rows, ledger)
+    return verdicts_of(files, purchase_orders, invoices, arrival_order, arithmetic)
 
-    The one-row-per-file judgement is materialised: the storage decisions read it
-    several times (POs before invoices, winners per id), and the aggregation over
-    all sheet rows should run once. The verdicts, one row per file, are
-    materialised too, since every load, report and audit of the batch reads them.
+
+def judged_files(sheet_rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One materialised row per file that is not in the ledger.
+
+    The storage decisions read it several times (POs before invoices, winners per
+    id), while the aggregation over all sheet rows should run once.
     """
-    files = materialize(not_in_ledger(judge_files(sheet_rows), ledger), "judged-files")
+    return materialize(judge_files(not_in_ledger(sheet_rows, ledger)), "judged-files")
+
+
+def verdicts_of(
+    files: DataFrame,
+    purchase_orders: DataFrame,
+    invoices: DataFrame,
+    arrival_order: bool = False,
+    arithmetic: str = "exact",
+) -> DataFrame:
+    """Decisions on judged files, materialised, since every load, report and audit of a batch reads them."""
     verdicts = decide_batch(
         files,
         purchase_orders.select(F.col("po_number").alias("id")),

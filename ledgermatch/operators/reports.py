@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.ranking import position_within
+from ledgermatch.operators import matching
 
 # PO lines are numbered in blocks of this many line numbers, so a blanket order
 # with very many lines is ranked by many tasks rather than one.
@@ -33,9 +34,14 @@ def raw_invoice_lines(invoice_lines: DataFrame, invoices: DataFrame) -> DataFram
 
     Both sort keys compare by code point, so ``INV-10`` precedes ``INV-2``.
     """
-    headers = invoices.select("invoice_number", F.col("po_number").alias("header_po"))
-    lines = invoice_lines.join(headers, "invoice_number", "inner").select(
-        F.col("header_po").alias("po_number"),
+    headers = invoices.select("invoice_number", "po_number")
+    return ranked_invoice_lines(invoice_lines.drop("po_number").join(headers, "invoice_number", "inner"))
+
+
+def ranked_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
+    """``raw_invoice_lines`` for lines that already carry their invoice's PO."""
+    lines = invoice_lines.select(
+        "po_number",
         "item_code",
         "description",
         F.col("quantity").alias("invoiced_qty"),
@@ -46,6 +52,25 @@ def raw_invoice_lines(invoice_lines: DataFrame, invoices: DataFrame) -> DataFram
     return position_within(lines, ["po_number"], ["invoice_number"], ["item_code", "description"])
 
 
+def po_overview(
+    purchase_orders: DataFrame, po_lines: DataFrame, invoices: DataFrame, invoice_lines: DataFrame
+) -> DataFrame:
+    """Every PO's summary (zero without PO lines), its invoices and its rows in both exception lists."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("po_number").agg(F.count(F.lit(1)).alias(name))
+
+    overview = purchase_orders.select("po_number").distinct()
+    for part in (
+        matching.po_summary(purchase_orders, po_lines, invoice_lines),
+        counted(invoices, "invoices"),
+        counted(matching.items_not_in_po(po_lines, invoice_lines), "unordered_lines"),
+        counted(matching.po_lines_without_invoice(po_lines, invoice_lines), "uninvoiced_lines"),
+    ):
+        overview = overview.join(part, "po_number", "left")
+    return overview.fillna(0)
+
+
 RAW_PO_LINES_SQL = """
 SELECT po_number, po_line, item_code, description, quantity AS ordered_qty, unit_price, total_price,
        CAST(row_number() OVER (PARTITION BY po_number ORDER BY po_line) AS INTEGER) AS position

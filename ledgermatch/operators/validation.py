@@ -302,14 +302,17 @@ def constraint_violations(files: DataFrame) -> DataFrame:
     return gated.select("source_file", F.explode("constraints").alias("rule"))
 
 
-def typed_sheet_lines(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Data rows of PO and invoice documents as typed line columns (text kept verbatim)."""
-    kinds = documents(files).select("source_file", "kind")
+def typed_sheet_lines(sheet_rows: DataFrame) -> DataFrame:
+    """Data rows of PO and invoice documents as typed line columns (text kept verbatim).
+
+    Every row carries its sheet's header, so one scan without a shuffle is enough.
+    """
     line = C.as_number(C.cell(2))
     is_po = F.col("kind") == S.KIND_PO
     return (
         sheet_rows.where(F.col("row_idx").isNotNull())
-        .join(kinds, "source_file", "inner")
+        .withColumn("kind", C.header_kind(F.col("header")))
+        .where(F.col("kind").isNotNull())
         .select(
             "source_file",
             "row_idx",

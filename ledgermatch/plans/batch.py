@@ -61,21 +61,22 @@ def write_ingest(
     new_invoices = verdicts.where(F.col("outcome") == S.OUTCOME_INGESTED_INVOICE).select(
         F.col("document_id").alias("invoice_number"), F.col("po_ref").alias("po_number"), ts.alias("created_at")
     )
-    po_first = store.high_water("po_line_items", "line_id") + 1
-    inv_first = store.high_water("invoice_line_items", "line_id") + 1
-    po_rows = with_sequence(po_lines, ["po_number", "po_line"], "line_id", po_first).select(
-        "line_id", *matching_po_columns(), ts.alias("created_at"), ts.alias("updated_at")
-    )
-    inv_rows = with_sequence(inv_lines, ["invoice_number", "item_code"], "line_id", inv_first).select(
-        "line_id", *matching_invoice_columns(), ts.alias("created_at"), ts.alias("updated_at")
-    )
+
+    def write_lines(name: str, lines: DataFrame, order: list[str], columns: list[str]) -> None:
+        first = store.high_water(name, "line_id") + 1
+        rows = with_sequence(lines, order, "line_id", first)
+        stamped = rows.select("line_id", *columns, ts.alias("created_at"), ts.alias("updated_at"))
+        store.write(run_id, name, stamped, ["po_number"])
+
     # Documents, lines and outcomes are independent writes; the ledger follows them.
     run_concurrently(
         [
             lambda: store.write(run_id, "purchase_orders", new_pos, ["po_number"]),
-            lambda: store.write(run_id, "po_line_items", po_rows, ["po_number"]),
+            lambda: write_lines("po_line_items", po_lines, ["po_number", "po_line"], matching_po_columns()),
             lambda: store.write(run_id, "invoices", new_invoices, ["po_number"]),
-            lambda: store.write(run_id, "invoice_line_items", inv_rows, ["po_number"]),
+            lambda: write_lines(
+                "invoice_line_items", inv_lines, ["invoice_number", "item_code"], matching_invoice_columns()
+            ),
             lambda: store.write(
                 run_id,
                 "ingest_outcomes",
@@ -139,54 +140,75 @@ def write_reports(
 ) -> None:
     """Write the six report parts for the POs in ``scope``, their report rows and invoice links.
 
-    All parts read one snapshot: the committed runs plus ``include``.
+    All parts read one snapshot: the committed runs plus ``include``. ``scope`` may
+    ask for several reports of a PO by adding ``created_at`` and ``last_run``: such
+    a report covers only what runs up to ``last_run`` stored. Therefore every part
+    is computed per PO and report, a struct in place of the PO number.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
     if scope.isEmpty():
         # Nothing was touched: no report, no link, nothing to write.
         _step(run_id, "report_invoices", stop_after)
         return
+    if "last_run" not in scope.columns:
+        ts = F.lit(run_ts).cast("timestamp_ntz")
+        scope = scope.select("po_number", ts.alias("created_at"), F.lit(None).cast("string").alias("last_run"))
     snapshot = store.snapshot(include)
-    # Six parts read the scoped inputs, so they are persisted for the length of
-    # this step (a lost block is recomputed from its lineage).
-    scope = scope.select("po_number").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    pos = store.table("purchase_orders", runs=snapshot).join(scope, "po_number", "left_semi")
-    po_lines = store.table("po_line_items", runs=snapshot).join(scope, "po_number", "left_semi")
-    invoices = store.table("invoices", runs=snapshot).join(scope, "po_number", "left_semi")
-    inv_lines = store.table("invoice_line_items", runs=snapshot).join(scope, "po_number", "left_semi")
-    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (pos, po_lines, invoices, inv_lines)]
-    pos, po_lines, invoices, inv_lines = cached
-    parts = {
-        "report_summary": matching.po_summary(pos, po_lines, inv_lines),
-        "report_reconciliation": matching.reconciliation(po_lines, inv_lines),
-        "report_items_not_in_po": matching.items_not_in_po(po_lines, inv_lines),
-        "report_po_lines_without_invoice": matching.po_lines_without_invoice(po_lines, inv_lines),
-        "report_raw_po_lines": reports.raw_po_lines(po_lines),
-        "report_raw_invoice_lines": reports.raw_invoice_lines(inv_lines, invoices),
-    }
-    run_concurrently([lambda n=name, d=df: store.write(run_id, n, d, ["po_number"]) for name, df in parts.items()])
-    _step(run_id, "report_parts", stop_after)
     first = store.high_water("reports", "report_id", snapshot) + 1
-    # with_sequence numbers a materialised copy, so the ids are stable for the links below.
-    new_reports = with_sequence(scope, ["po_number"], "report_id", first).select(
-        "report_id", "po_number", ts.alias("created_at")
-    )
-    store.write(run_id, "reports", new_reports, ["po_number"])
-    _step(run_id, "reports", stop_after)
-    pairs = new_reports.join(invoices.select("po_number", "invoice_number").distinct(), "po_number").select(
-        "report_id", "invoice_number"
-    )
-    link_first = store.high_water("report_invoices", "link_id", snapshot) + 1
-    links = with_sequence(pairs, ["report_id", "invoice_number"], "link_id", link_first)
-    store.write(run_id, "report_invoices", links.select("link_id", "report_id", "invoice_number"))
-    for df in (scope, *cached):
-        df.unpersist()
+    # Six parts read the reports and the stored rows that they cover, so these are persisted
+    # for the length of this step (a lost block is recomputed from its lineage).
+    new_reports = with_sequence(scope.distinct(), ["created_at", "po_number"], "report_id", first).persist(KEPT)
+    cached = [new_reports]
+
+    def covered(name: str) -> DataFrame:
+        rows = store.table(name, runs=snapshot, with_run=True)
+        rows = rows.join(new_reports.drop("created_at"), "po_number").where(
+            F.col("last_run").isNull() | (F.col("run_id") <= F.col("last_run"))
+        )
+        keyed = rows.withColumn("po_number", F.struct("po_number", "report_id"))
+        cached.append(keyed.drop("report_id", "last_run", "run_id").persist(KEPT))
+        return cached[-1]
+
+    try:
+        po_lines, invoices, inv_lines = map(covered, ["po_line_items", "invoices", "invoice_line_items"])
+        keys = new_reports.select(F.struct("po_number", "report_id").alias("po_number"))
+        parts = {
+            "report_summary": matching.po_summary(keys, po_lines, inv_lines),
+            "report_reconciliation": matching.reconciliation(po_lines, inv_lines),
+            "report_items_not_in_po": matching.items_not_in_po(po_lines, inv_lines),
+            "report_po_lines_without_invoice": matching.po_lines_without_invoice(po_lines, inv_lines),
+            "report_raw_po_lines": reports.raw_po_lines(po_lines),
+            "report_raw_invoice_lines": reports.ranked_invoice_lines(inv_lines),
+        }
+
+        def write_part(name: str, part: DataFrame) -> None:
+            rest = [c for c in part.columns if c != "po_number"]
+            store.write(run_id, name, part.select("po_number.*", *rest), ["po_number"])
+
+        run_concurrently([lambda n=name, d=df: write_part(n, d) for name, df in parts.items()])
+        _step(run_id, "report_parts", stop_after)
+        store.write(run_id, "reports", new_reports.select("report_id", "po_number", "created_at"), ["po_number"])
+        _step(run_id, "reports", stop_after)
+        pairs = invoices.select("po_number.report_id", "invoice_number").distinct()
+        link_first = store.high_water("report_invoices", "link_id", snapshot) + 1
+        links = with_sequence(pairs, ["report_id", "invoice_number"], "link_id", link_first)
+        store.write(run_id, "report_invoices", links.select("link_id", "report_id", "invoice_number"))
+    finally:
+        for df in cached:
+            df.unpersist()
     _step(run_id, "report_invoices", stop_after)
 
 
-def ingest_drop(store: RunStore, sheet_rows: DataFrame, run_ts: datetime, stop_after: str | None = None) -> DataFrame:
-    """Ingest one drop batch as a committed run and return its per-file outcomes."""
-    run_id = run_id_for(run_ts, "ingest")
+KEPT = StorageLevel.MEMORY_AND_DISK
+
+
+def ingest_drop(
+    store: RunStore, sheet_rows: DataFrame, run_ts: datetime, stop_after: str | None = None, job: str = "ingest"
+) -> DataFrame:
+    """Ingest one drop batch as a committed run and return its per-file outcomes.
+
+    Drops from several folders at one run time need different names of ``job``.
+    """
+    run_id = run_id_for(run_ts, job)
     if not store.is_committed(run_id):
         store.begin(run_id)
         verdicts = ingest.judge_drop(
@@ -255,27 +277,43 @@ def report_all(store: RunStore, run_ts: datetime, skip_deleted: DataFrame | None
 def replay_days(store: RunStore, sheet_rows: DataFrame) -> DataFrame:
     """Replay the drop one calendar day at a time, retrying every file not yet ingested.
 
-    Each day's batch is that day's files plus the files no earlier day ingested.
-    Files in the ledger take no part. The list of days is collected to the driver; it is
-    bounded by the calendar, not by the data. Each day is an incremental run (ingest, reports, audit rows)
-    committed before the next day starts.
+    Each day's batch is every file dated up to that day that the ledger lacks, so
+    a rejected file is tried again. All sheets are judged once, before the first
+    day; a day then decides on one row per file. Its rows are committed before the
+    next day starts. The reports of all days follow in one pass: one per day and PO
+    touched, each over what was stored by then. The list of days is collected to
+    the driver; it is bounded by the calendar, not by the data.
     """
-    sheet_rows = ingest.not_in_ledger(sheet_rows, store.table("ingest_ledger"))
     day_of = F.to_date("modification_time")
-    days = [r.day for r in sheet_rows.select(day_of.alias("day")).distinct().orderBy("day").collect()]
-    pending = None
+    files = ingest.judged_files(sheet_rows, store.table("ingest_ledger"))
+    days = [r.day for r in files.select(day_of.alias("day")).distinct().orderBy("day").collect()]
+    runs = {}
     for day in days:
         run_ts = datetime(day.year, day.month, day.day) + timedelta(days=1) - timedelta(seconds=1)
-        batch = sheet_rows.where(day_of == F.lit(day))
-        if pending is not None:
-            batch = batch.unionByName(sheet_rows.join(pending, "source_file", "left_semi"))
-        incremental_run(store, batch, run_ts)
-        pending = (
-            store.run_rows("ingest_outcomes", [run_id_for(run_ts, "incremental")])
-            .where(~ingest.is_ingested(F.col("outcome")))
-            .select("source_file")
-        )
+        run_id = run_id_for(run_ts, "replay")
+        runs[run_id] = run_ts
+        if store.is_committed(run_id):
+            continue
+        store.begin(run_id)
+        waiting = ingest.not_in_ledger(files.where(day_of <= F.lit(day)), store.table("ingest_ledger"))
+        verdicts = ingest.verdicts_of(waiting, store.table("purchase_orders"), store.table("invoices"))
+        write_ingest(store, run_id, run_ts, sheet_rows, verdicts)
+        commit_run(store, run_id, run_ts)
     outcomes = store.run_rows("ingest_outcomes")
+    if outcomes is None:
+        return store.spark.createDataFrame([], "source_file string, outcome string, run_date date")
+    if runs:
+        last_ts = max(runs.values())
+        report_run = run_id_for(last_ts, "replay-reports")
+        if not store.is_committed(report_run):
+            store.begin(report_run)
+            touched = outcomes.where(F.col("run_id").isin(*runs) & ingest.is_ingested(F.col("outcome"))).select(
+                F.col("po_ref").alias("po_number"),
+                F.to_timestamp_ntz(F.substring("run_id", 1, 15), F.lit("yyyyMMdd'T'HHmmss")).alias("created_at"),
+                F.col("run_id").alias("last_run"),
+            )
+            write_reports(store, report_run, last_ts, touched, [])
+            commit_run(store, report_run, last_ts)
     last = outcomes.groupBy("source_file").agg(F.max("run_id").alias("run_id"))
     return outcomes.join(last, ["source_file", "run_id"]).select(
         "source_file",

@@ -132,15 +132,24 @@ class RunStore:
         return committed + [r for r in include if r not in committed]
 
     def table(
-        self, name: str, include: list[str] | tuple[str, ...] = (), runs: list[str] | None = None
+        self,
+        name: str,
+        include: list[str] | tuple[str, ...] = (),
+        runs: list[str] | None = None,
+        with_run: bool = False,
     ) -> DataFrame:
-        """The base table plus the rows of ``runs`` (default: committed runs and ``include``)."""
+        """The base table plus the rows of ``runs`` (default: committed runs and ``include``).
+
+        ``with_run`` adds ``run_id``, empty for rows of the base table.
+        """
         base = self.base(name)
+        if with_run:
+            base = base.withColumn("run_id", F.lit(""))
         runs = self.snapshot(include) if runs is None else runs
         extra = self.appended(name, runs)
         if extra is None:
             return base
-        return base.unionByName(extra.drop("run_id").select(*base.columns))
+        return base.unionByName(extra.select(*base.columns))
 
     def run_rows(self, name: str, runs: list[str] | None = None) -> DataFrame | None:
         """Rows that runs appended to ``name``, with their ``run_id``."""

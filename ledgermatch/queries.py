@@ -17,9 +17,10 @@ from ledgermatch import schemas as S
 from ledgermatch.operators import analytics, audit, billing, ingest, integrity, matching, reports, validation
 from ledgermatch.plans import batch as plans_batch
 from ledgermatch.plans import export as plans_export
+from ledgermatch.plans import folder as plans_folder
 from ledgermatch.plans import maintenance as plans_maintenance
 from ledgermatch.plans.store import RunStore
-from ledgermatch.session import materialize, shared_work_dir
+from ledgermatch.session import shared_work_dir
 from ledgermatch.sources import workbooks as wb
 from ledgermatch.sources.tables import Tables
 
@@ -100,8 +101,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_sheet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data rows of PO- and invoice-shaped files as typed line columns."""
-    rows = Tables(spark, tables_dir).sheet_rows
-    return validation.typed_sheet_lines(rows, validation.judge_files(rows))
+    return validation.typed_sheet_lines(Tables(spark, tables_dir).sheet_rows)
 
 
 def empty_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,6 +295,14 @@ def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.stale_reports(t.purchase_orders, t.invoices, t.reports)
 
 
+def past_report_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every report showed when it was written, from the invoices that it covered."""
+    t = Tables(spark, tables_dir)
+    return audit.past_report_summaries(
+        t.reports, t.report_invoices, t.invoices, t.po_line_items, t.invoice_line_items
+    )
+
+
 def time_to_first_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from each PO's storage to its first invoice."""
     t = Tables(spark, tables_dir)
@@ -447,16 +455,31 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def decode_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first sheet of every raw workbook as staged rows, or a read error."""
-    decoded = wb.staged_rows(wb.decode_workbooks(Tables(spark, tables_dir).workbook_files))
+    decoded = wb.decode_workbooks(Tables(spark, tables_dir).workbook_files)
     return decoded.select("source_file", "file_name", "header", "row_idx", "cells", "read_error")
 
 
 def ingest_workbook_drop(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
     """Decode the workbook folder on the executors, then ingest it as one run."""
     store = _store(spark, tables_dir, out_dir)
-    decoded = wb.staged_rows(wb.decode_workbooks(Tables(spark, tables_dir).workbook_files))
-    staged = materialize(decoded, "decoded-workbooks")
-    return plans_batch.ingest_drop(store, staged, _run_ts(run_ts))
+    return plans_folder.ingest_folder(store, Tables(spark, tables_dir).workbook_files, _run_ts(run_ts))
+
+
+def workbook_folder_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Ingest the workbook folder, then write a report workbook for every PO that it touches."""
+    store = _store(spark, tables_dir, out_dir)
+    return plans_folder.report_folder(store, Tables(spark, tables_dir).workbook_files, _run_ts(run_ts))
+
+
+def report_after_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Ingest the staged drop and the workbook folder, then report on all that is stored."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, out_dir)
+    ts = _run_ts(run_ts)
+    plans_batch.ingest_drop(store, t.sheet_rows, ts)
+    plans_folder.ingest_folder(store, t.workbook_files, ts)
+    stored = [store.table(name) for name in ("purchase_orders", "po_line_items", "invoices", "invoice_line_items")]
+    return reports.po_overview(*stored)
 
 
 def export_report_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:

@@ -1,20 +1,20 @@
 """Decode a folder of raw workbooks into staged sheet rows, on the executors.
 
 Each input row is one file (path, name, time, length, bytes). ``mapInArrow``
-decodes files one at a time inside each Arrow batch and emits staged rows in
-bounded output batches, so a large sheet streams through. A file that cannot be
-read yields one row with ``read_error`` set and never stops the others.
+decodes files one at a time, each once. A file that cannot be read to its end
+yields one row with ``read_error`` set and never stops the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgermatch import schemas as S
+from ledgermatch.operators.ingest import not_in_ledger
 from ledgermatch.session import ship_package
 from ledgermatch.sources.xlsx import WorkbookError, decode_first_sheet
 
@@ -23,7 +23,6 @@ MAX_DECOMPRESSED_BYTES = 256 * 1024 * 1024
 # Staged rows per output Arrow batch.
 OUTPUT_BATCH_ROWS = 4096
 
-STAGED_COLUMNS = [f.name for f in S.SHEET_ROWS.fields]
 _ARROW_SCHEMA = pa.schema(
     [
         ("source_file", pa.string()),
@@ -38,54 +37,40 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    buf: dict[str, list] = {name: [] for name in _ARROW_SCHEMA.names}
-
-    def add(path, name, mtime, length, header, row_idx, cells, error):
-        for key, value in zip(_ARROW_SCHEMA.names, (path, name, mtime, length, header, row_idx, cells, error)):
-            buf[key].append(value)
-
-    def flush():
-        batch = pa.RecordBatch.from_pydict(buf, schema=_ARROW_SCHEMA)
-        for values in buf.values():
-            values.clear()
-        return batch
-
-    for batch in batches:
-        cols = batch.to_pydict()
-        for path, name, mtime, length, content in zip(
-            cols["path"], cols["file_name"], cols["modification_time"], cols["length"], cols["content"]
-        ):
-            try:
-                for header, row_idx, cells in decode_first_sheet(content or b"", max_bytes):
-                    add(path, name, mtime, length, header, row_idx, cells, None)
-                    if len(buf["source_file"]) >= OUTPUT_BATCH_ROWS:
-                        yield flush()
-            except WorkbookError as exc:
-                add(path, name, mtime, length, None, None, None, str(exc) or "unreadable")
-            except Exception as exc:  # any other decoding failure is this file's problem only
-                add(path, name, mtime, length, None, None, None, f"unreadable: {type(exc).__name__}")
-        if len(buf["source_file"]) >= OUTPUT_BATCH_ROWS:
-            yield flush()
-    if buf["source_file"]:
-        yield flush()
+def _decode_file(about: list, content: bytes | None, max_bytes: int) -> list[pa.RecordBatch]:
+    """All staged rows of one file, or its single error row.
 
+    The rows are held until the file is read to its end, as packed Arrow batches;
+    the limit on decompressed bytes bounds them.
+    """
 
-def decode_workbooks(workbook_files: DataFrame, max_bytes: int = MAX_DECOMPRESSED_BYTES) -> DataFrame:
-    """Staged sheet rows (the ``sheet_rows`` shape) for every workbook file.
+    def staged(rows: Sequence[tuple], error: str | None = None) -> pa.RecordBatch:
+        columns = [[value] * len(rows) for value in about] + [list(c) for c in zip(*rows)] + [[error] * len(rows)]
+        return pa.RecordBatch.from_pydict(dict(zip(_ARROW_SCHEMA.names, columns)), schema=_ARROW_SCHEMA)
 
-    If a file yields rows and then fails part-way, its rows are kept along with
-    an error row; ``staged_rows`` below reduces such a file to the error alone.
-    """
+    try:
+        return [staged(rows) for rows in batched(decode_first_sheet(content or b"", max_bytes), OUTPUT_BATCH_ROWS)]
+    except WorkbookError as exc:
+        error = str(exc) or "unreadable"
+    except Exception as exc:  # any other decoding failure is this file's problem only
+        error = f"unreadable: {type(exc).__name__}"
+    return [staged([(None, None, None)], error)]
+
+
+def decode_workbooks(workbook_files: DataFrame, max_bytes: int = MAX_DECOMPRESSED_BYTES) -> DataFrame:
+    """Staged sheet rows (the ``sheet_rows`` shape) for every workbook file: its rows, or one error row."""
     ship_package(workbook_files.sparkSession)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *about, content in zip(*(column.to_pylist() for column in batch.columns)):
+                yield from _decode_file(about, content, max_bytes)
+
     files = workbook_files.select("path", "file_name", "modification_time", "length", "content")
-    decoded = files.mapInArrow(lambda it: _decode_batches(it, max_bytes), S.SHEET_ROWS)
-    return decoded
+    return files.mapInArrow(decode, S.SHEET_ROWS)
 
 
-def staged_rows(decoded: DataFrame) -> DataFrame:
-    """Keep only the error row of files that failed, so every file is either rows or one error."""
-    failed = decoded.where(F.col("read_error").isNotNull()).select("source_file").distinct()
-    ok = decoded.join(failed, "source_file", "left_anti")
-    errors = decoded.where(F.col("read_error").isNotNull()).dropDuplicates(["source_file"])
-    return ok.unionByName(errors).select(*STAGED_COLUMNS)
+def new_workbooks(workbook_files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Files that no earlier run has ingested, so that only their bytes are decoded."""
+    named = workbook_files.withColumnsRenamed({"path": "source_file", "length": "file_length"})
+    return not_in_ledger(named, ledger).withColumnsRenamed({"source_file": "path", "file_length": "length"})

@@ -93,11 +93,11 @@ def test_decode_job_rejects_bad_files_without_stopping(spark):
     df = spark.createDataFrame(
         files, "path string, file_name string, modification_time timestamp_ntz, length bigint, content binary"
     )
-    rows = {r.source_file: r for r in wb.staged_rows(wb.decode_workbooks(df)).collect()}
+    rows = {r.source_file: r for r in wb.decode_workbooks(df).collect()}
     assert rows["/in/good.xlsx"].cells == ["1"] and rows["/in/good.xlsx"].read_error is None
     assert rows["/in/text.xlsx"].read_error and rows["/in/text.xlsx"].header is None
     assert rows["/in/cut.xlsx"].read_error
-    capped = {r.source_file: r for r in wb.staged_rows(wb.decode_workbooks(df, max_bytes=64)).collect()}
+    capped = {r.source_file: r for r in wb.decode_workbooks(df, max_bytes=64).collect()}
     assert "limit" in capped["/in/good.xlsx"].read_error
 
 
@@ -156,7 +156,7 @@ def test_drop_folder_source_feeds_the_decoder(spark, scratch_dir):
         f.write(_package(sheet))
     with open(os.path.join(folder, "notes.txt"), "wb") as f:
         f.write(b"not a workbook")
-    rows = {r.file_name: r for r in wb.staged_rows(wb.decode_workbooks(read_drop_folder(spark, folder))).collect()}
+    rows = {r.file_name: r for r in wb.decode_workbooks(read_drop_folder(spark, folder)).collect()}
     assert rows["PurchaseOrder_1.xlsx"].cells == ["7"]
     assert rows["notes.txt"].read_error
 
@@ -174,7 +174,7 @@ def test_workbook_ingest_matches_the_batch_decision_on_decoded_rows(spark, sf_sm
     os.makedirs(folder)
     for name in ["purchase_orders", "invoices", "ingest_ledger"]:
         shutil.copy(os.path.join(sf_small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
-    decoded = wb.staged_rows(wb.decode_workbooks(spark.read.parquet(f"{sf_small}/workbook_files.parquet")))
+    decoded = wb.decode_workbooks(spark.read.parquet(f"{sf_small}/workbook_files.parquet"))
     decoded.toPandas().to_parquet(os.path.join(folder, "sheet_rows.parquet"))
     outcomes = queries.ingest_workbook_drop(spark, sf_small, out_dir=os.path.join(scratch_dir, "store"))
     assert_matches_sql(outcomes, folder, INGEST_DROP_BATCH_SQL)
