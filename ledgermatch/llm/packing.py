@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ledgermatch.llm.tokens import id_maker
 from ledgermatch.session import materialize, ship_package
 
-GROUP_PIECES = 50_000
+GROUP_PIECES = 10_000
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
