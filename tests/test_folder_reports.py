@@ -23,7 +23,7 @@ def test_folder_to_reports_writes_touched_pos_once(spark, sf_small, scratch_dir)
     for r in rows:
         assert r.linked_invoices == stored.get(r.po_number, 0)
         summary = all_sheet_rows(r.content)["Summary"][1:]
-        assert [Decimal(row[1]) for row in summary] in ([r.ordered_total], [])
+        assert [Decimal(row[0]) for row in summary] in ([r.ordered_total], [])
     again = queries.workbook_folder_to_reports(spark, sf_small, f"{scratch_dir}/store", RUN + timedelta(hours=1))
     assert again.count() == 0
 

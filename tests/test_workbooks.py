@@ -8,7 +8,7 @@ from datetime import datetime
 
 from ledgermatch.plans import export
 from ledgermatch.sources import workbooks as wb
-from ledgermatch.sources.xlsx import all_sheet_rows, decode_first_sheet, sheet_names
+from ledgermatch.sources.xlsx import StreamingWorkbook, all_sheet_rows, decode_first_sheet, sheet_names
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -134,6 +134,32 @@ def test_export_round_trip(spark, sf_small):
             assert got == want, name
 
 
+def test_rows_beyond_a_sheets_limit_continue_after_the_six_sheets(spark, sf_small):
+    from ledgermatch.sources.tables import Tables
+
+    t = Tables(spark, sf_small)
+    pos = t.purchase_orders.where("po_number = 'PO-99000001'")
+    tables = [pos, t.po_line_items, t.invoices, t.invoice_line_items, datetime(2026, 7, 9)]
+    whole = all_sheet_rows(export.export_workbooks(*tables).first().content)
+    parted = all_sheet_rows(export.export_workbooks(*tables, sheet_rows=11).first().content)
+    names = [name for name, _ in export.SHEETS]
+    assert list(parted)[:6] == names and len(parted) > 6
+    for name in names:
+        pages = [rows for n, rows in parted.items() if n == name or n.startswith(f"{name[:24]}") and n.endswith(")")]
+        assert all(len(page) <= 11 and page[0] == whole[name][0] for page in pages)
+        assert [row for page in pages for row in page[1:]] == whole[name][1:]
+
+
+def test_every_character_survives_a_round_trip():
+    odd = ["a\rb\r\nc", "\x00\x0b\x1f\ufffe", "_x0041_x0042_", "_x0041\x01", "<&>\t'\"", " edge "]
+    book = StreamingWorkbook([("Only", ["text"])])
+    for text in odd:
+        book.add_row(0, [(text, False)])
+    content = book.close()
+    assert all_sheet_rows(content)["Only"][1:] == [[text] for text in odd]
+    assert [cells for _, _, cells in decode_first_sheet(content, 1 << 20)] == [[text] for text in odd]
+
+
 def test_report_data_hash_matches_duckdb(spark, sf_odd):
     from ledgermatch import queries
     from tests.oracle import assert_matches_sql
