@@ -77,14 +77,14 @@ def decide_batch(
     per-id tables: stored ids, PO winners (the POs this batch ingests, which
     make their invoices known) and invoice winners. Winners are the lowest
     source_file per id, computed by aggregation so that a much-copied id is
-    combined map-side. With ``arrival_order`` the earliest modification time wins
-    instead (ties: lowest source_file), as for files that arrive over time.
+    combined map-side. With ``arrival_order`` the first copy that can be stored wins
+    instead, by modification time and then path, as for files that arrive over
+    time: an invoice that waits for its PO can be stored once that PO arrives.
     """
-    first = (
-        F.min(F.struct("modification_time", "source_file"))["source_file"]
-        if arrival_order
-        else F.min("source_file")
-    )
+    arrival = F.struct("modification_time", "source_file")
+    storable_at = F.struct(F.greatest(arrival, "_known_at").alias("at"), "modification_time", "source_file")
+    first_po = F.min(arrival)["source_file"] if arrival_order else F.min("source_file")
+    first_invoice = F.min(storable_at)["source_file"] if arrival_order else F.min("source_file")
     # Only ids this batch mentions matter; cut the stored id sets down to them
     # first (a semi join against the batch, broadcast when it is small).
     mentioned = (
@@ -112,11 +112,11 @@ def decide_batch(
     po_winners = (
         g.where(storable & (F.col("kind") == S.KIND_PO) & F.col("_stored").isNull())
         .groupBy("kind", "document_id")
-        .agg(first.alias("_winner"))
+        .agg(first_po.alias("_winner"), F.min(arrival).alias("_known_at"))
     )
     known = (
         stored_po_ids.select(F.col("id").alias("_ref"))
-        .unionByName(po_winners.select(F.col("document_id").alias("_ref")))
+        .unionByName(po_winners.select(F.col("document_id").alias("_ref"), "_known_at"), allowMissingColumns=True)
         .distinct()
         .withColumn("_known", F.lit(True))
     )
@@ -130,9 +130,9 @@ def decide_batch(
     invoice_winners = (
         g.where(F.col("acceptable") & (F.col("kind") == S.KIND_INVOICE) & F.col("_stored").isNull())
         .groupBy("kind", "document_id")
-        .agg(first.alias("_winner"))
+        .agg(first_invoice.alias("_winner"))
     )
-    g = g.join(po_winners.unionByName(invoice_winners), ["kind", "document_id"], "left")
+    g = g.join(po_winners.drop("_known_at").unionByName(invoice_winners), ["kind", "document_id"], "left")
     duplicate_reason = F.when(F.col("acceptable") & F.col("_stored").isNotNull(), F.lit("already stored")).when(
         F.col("acceptable") & (F.col("source_file") != F.col("_winner")), F.lit("repeated in batch")
     )
@@ -159,7 +159,7 @@ def decide_batch(
     return (
         g.withColumn("outcome", outcome)
         .withColumn("reasons", reasons)
-        .drop("_stage", "_stored", "_ref", "_known", "_winner")
+        .drop("_stage", "_stored", "_ref", "_known", "_known_at", "_winner")
     )
 
 

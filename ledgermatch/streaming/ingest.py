@@ -34,8 +34,13 @@ def run_id_for_batch(batch_id: int) -> str:
     return f"stream-{batch_id:012d}"
 
 
+def stream_runs(store: RunStore) -> list[str]:
+    """Committed micro-batches, oldest first."""
+    return [r for r in store.committed_runs() if r.startswith("stream-")]
+
+
 def _latest(store: RunStore, name: str) -> DataFrame | None:
-    runs = [r for r in store.committed_runs() if r.startswith("stream-")]
+    runs = stream_runs(store)
     if not runs:
         return None
     return store.run_rows(name, [runs[-1]])
@@ -70,7 +75,7 @@ def process_batch(store: RunStore, batch: DataFrame, batch_id: int, run_ts: date
 def _next_counts(store: RunStore, verdicts: DataFrame) -> DataFrame:
     """Previous counts, minus the earlier outcomes of files judged again, plus this batch's outcomes."""
     new = verdicts.select("source_file", "kind", "outcome", F.lit(1).alias("delta"))
-    earlier = store.run_rows("ingest_outcomes", [r for r in store.committed_runs() if r.startswith("stream-")])
+    earlier = store.run_rows("ingest_outcomes", stream_runs(store))
     parts = [new.select("kind", "outcome", "delta")]
     if earlier is not None:
         last = earlier.groupBy("source_file").agg(F.max("run_id").alias("run_id"))
@@ -111,8 +116,7 @@ def start_ingest_stream(
 
 def stream_outcomes(store: RunStore) -> DataFrame:
     """Each streamed file with its kind and last outcome."""
-    runs = [r for r in store.committed_runs() if r.startswith("stream-")]
-    outcomes = store.run_rows("ingest_outcomes", runs)
+    outcomes = store.run_rows("ingest_outcomes", stream_runs(store))
     if outcomes is None:
         return store.spark.createDataFrame([], "source_file string, kind string, outcome string")
     last = outcomes.groupBy("source_file").agg(F.max("run_id").alias("run_id"))
@@ -128,8 +132,7 @@ def outcome_counts(store: RunStore) -> DataFrame:
 
 def orphan_resolutions(store: RunStore) -> DataFrame:
     """Invoices that waited for a PO whose file arrived later, with both arrival times."""
-    runs = [r for r in store.committed_runs() if r.startswith("stream-")]
-    outcomes = store.run_rows("ingest_outcomes", runs)
+    outcomes = store.run_rows("ingest_outcomes", stream_runs(store))
     if outcomes is None:
         return store.spark.createDataFrame(
             [], "source_file string, invoice_number string, po_number string, "

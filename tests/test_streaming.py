@@ -88,3 +88,52 @@ def test_stream_totals_survive_restart(spark, sf_small, scratch_dir):
         .collect()
     }
     assert got == want
+
+
+def test_first_copy_that_can_be_stored_wins_however_arrivals_are_cut(spark, scratch_dir):
+    # INV-1 arrives for PO-1001, which comes last; its copy names PO-1002, which is there by then.
+    header, lines = FILES["Invoice_INV-1.xlsx"]
+    copy = [
+        ("/drop/Invoice_copy.xlsx", "Invoice_copy.xlsx", datetime(2026, 7, 1, 20), 1000, header, i, [c[0], "PO-1002", *c[2:]], None)
+        for i, c in enumerate(lines, start=1)
+    ]
+    late = datetime(2026, 7, 5)
+    arrivals = [
+        _rows(spark, ["Invoice_INV-1.xlsx"]),
+        _rows(spark, [], [("PurchaseOrder_PO-1002.xlsx", "PurchaseOrder_early.xlsx", datetime(2026, 7, 1, 12))]),
+        spark.createDataFrame(copy, SCHEMA),
+        _rows(spark, [], [("PurchaseOrder_PO-1001.xlsx", "PurchaseOrder_late.xlsx", late)]),
+    ]
+    for cuts in ([0, 4], [0, 1, 3, 4], [0, 3, 4]):
+        store = RunStore(spark, os.path.join(scratch_dir, "base"), os.path.join(scratch_dir, f"store-{len(cuts)}-{cuts[1]}"))
+        for batch_id, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            batch = arrivals[start]
+            for more in arrivals[start + 1 : end]:
+                batch = batch.unionByName(more)
+            stream_ingest.process_batch(store, batch, batch_id)
+        outcomes = {r.source_file: r.outcome for r in stream_ingest.stream_outcomes(store).collect()}
+        assert outcomes["/drop/Invoice_copy.xlsx"] == "Ingested Invoice"
+        assert outcomes["/drop/Invoice_INV-1.xlsx"] == "Failed to Ingest Invoice"
+
+
+def test_watched_workbooks_are_stored_and_reported(spark, scratch_dir):
+    from ledgermatch.sources.xlsx import StreamingWorkbook, all_sheet_rows
+    from ledgermatch.streaming import workbooks
+
+    folder, checkpoint = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "checkpoint")
+    os.makedirs(folder)
+    store = RunStore(spark, os.path.join(scratch_dir, "base"), os.path.join(scratch_dir, "store"))
+    for names in (["Invoice_INV-1.xlsx"], ["PurchaseOrder_PO-1001.xlsx"]):  # the PO arrives after a restart
+        for name in names:
+            header, lines = FILES[name]
+            book = StreamingWorkbook([("Sheet", header)])
+            for line in lines:
+                book.add_row(0, [(cell, False) for cell in line])
+            with open(os.path.join(folder, name), "wb") as f:
+                f.write(book.close())
+        files = workbooks.watch_drop_folder(spark, folder)
+        workbooks.start_workbook_stream(store, files, checkpoint, available_now=True).awaitTermination()
+    (po,) = workbooks.touched_pos(store).collect()
+    assert (po.po_number, po.documents, float(po.ordered_total), float(po.invoiced_total)) == ("PO-1001", 2, 363.0, 82.5)
+    (written,) = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{store.root}/workbooks").collect()
+    assert all_sheet_rows(bytes(written.content))["Summary"][1][:2] == ["363.00", "82.50"]
