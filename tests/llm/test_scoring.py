@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import random
+import textwrap
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -62,6 +64,30 @@ def test_licences_by_whole_text_and_line(spark, no_docs):
     assert scan_licences(no_docs).count() == 0
 
 
+def test_complete_licence_texts_and_notices_over_several_lines(spark):
+    def shipped(name):
+        return files("ledgermatch.llm").joinpath("licence_texts", f"{name}.txt").read_text()
+
+    # The holders' names are made up for the test.
+    mit = shipped("MIT").replace("<year> <copyright holders>", "(c) 2020 A. Person")
+    bsd = shipped("BSD-3-Clause").replace("University", "Example Club").replace("REGENTS", "COPYRIGHT HOLDERS")
+    rewrapped = "\n".join(f"# {line}" for line in textwrap.wrap(mit.split("\n\n", 2)[2], 60))
+    header = ' * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file'
+    texts = {
+        mit: (["MIT"], 1, True),
+        f"Some code.\n{rewrapped}\nMore code.": (["MIT"], 1, False),
+        header: (["Apache-2.0"], 1, False),
+        bsd: (["BSD-3-Clause"], 1, True),
+        shipped("Apache-2.0"): (["Apache-2.0"], 1, True),
+        f"Intro\n{shipped('GPL-3.0-only')}": (["GPL-3.0-only"], 1, False),
+        shipped("MPL-2.0").split("\n\n", 1)[1]: (["MPL-2.0"], 1, True),
+        mit[: len(mit) // 2].split("\n\n", 1)[1]: ([], 0, False),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r.doc_id: (r.licences, r.notices, r.whole_text) for r in scan_licences(docs).collect()}
+    assert rows == dict(enumerate(texts.values()))
+
+
 def made_up_comments(n: int, seed: int) -> tuple[list[str], list[int]]:
     """Made-up sentences; toxic ones hold two inflected or spaced-out forms of invented insults."""
     rng = random.Random(seed)
