@@ -5,8 +5,9 @@ number of characters per tag, adjusted for links: text that is mostly links gets
 a low density, and the more so the fewer links the page has as a whole. The
 subtree whose children have the highest sum of densities is the article. The
 lowest density on the way from there up to the body is the threshold for what lies
-beside it; headings there are always part of the article. Elements that never hold the article (menus, forms, footers, scripts)
-are taken out first, by tag, role, or the words of their class and id.
+beside it; headings there are always part of the article. Elements that never hold the article (menus, footers, scripts)
+are taken out first, by tag, role, or the words of their class and id. Forms go too, unless they hold most of the
+page's text: some sites wrap the whole page in one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 RAW_TEXT = "script style noscript template textarea title iframe svg math object select".split()
 FURNITURE_TAGS = set("nav header footer aside form dialog menu button audio video canvas head datalist".split())
+NEVER_ARTICLE = FURNITURE_TAGS - {"form"}
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
@@ -29,6 +31,7 @@ FURNITURE_WORDS = set(
     "pagination header masthead footer toolbar share sharing social related recommended comment comments disqus".split()
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+HEAD_CONTENT = set("html head base basefont bgsound link meta noframes".split())
 NEVER_FURNITURE = set("html body main article".split()) | HEADINGS
 BLOCKS = set(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
@@ -40,6 +43,7 @@ CLOSING_STOPS = {"li": {"ul", "ol"}, "tr": {"table"}, "td": {"tr", "table"}, "th
 
 TOKEN = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(?:svg|math)(?=[\s/>])(?:[^>\"'/]++|\"[^\"]*+\"|'[^']*+'|/(?!>)|[\"'])*+/>"
     rf"|<(?P<raw>{'|'.join(RAW_TEXT)})(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)",
@@ -79,7 +83,15 @@ def read_page(page: str) -> Block:
     in_link = False
     at = 0
 
+    def leave_head() -> None:
+        """The head ends at the first thing that cannot stand in it, with or without a closing tag."""
+        nonlocal block, in_link, skipping
+        if block.tag == "head":
+            block, in_link, skipping = block.parent, False, []
+
     def add_text(text: str) -> None:
+        if text.strip():
+            leave_head()
         if text and not skipping:
             block.children.append(html.unescape(text))
             n = len("".join(text.split()))
@@ -90,6 +102,8 @@ def read_page(page: str) -> Block:
         add_text(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
+        if tag and not token["end"] and tag not in HEAD_CONTENT:
+            leave_head()
         if not tag:
             if token["raw"] or token[0].startswith("<!--"):
                 continue
@@ -148,18 +162,25 @@ def _add_up(blocks: list[Block]) -> None:
 
 
 def _prune(root: Block) -> None:
-    """Take furniture out, but nothing that a class name alone condemns and that holds most of the page's text."""
+    """Take furniture out, but nothing that a class name alone condemns and that holds most of the page's text.
+
+    Forms stay if they hold most of the text outside menus and the like.
+    """
     blocks = _in_order(root)
     chars = {id(b): b.chars for b in blocks}
+    outside_menus = dict(chars)
     for b in reversed(blocks):
         if b.parent:
             chars[id(b.parent)] += chars[id(b)]
+            if b.tag not in NEVER_ARTICLE:
+                outside_menus[id(b.parent)] += outside_menus[id(b)]
+
+    def goes(b: Block) -> bool:
+        held = outside_menus if b.tag == "form" else chars
+        return b.hinted and (b.tag in NEVER_ARTICLE or 2 * held[id(b)] < held[id(root)])
+
     for b in blocks:
-        b.children = [
-            c
-            for c in b.children
-            if not (isinstance(c, Block) and c.hinted and (c.tag in FURNITURE_TAGS or 2 * chars[id(c)] < chars[id(root)]))
-        ]
+        b.children = [c for c in b.children if not (isinstance(c, Block) and goes(c))]
 
 
 def _score(blocks: list[Block]) -> None:

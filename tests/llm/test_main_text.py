@@ -23,6 +23,20 @@ def test_article_without_its_surroundings():
     ]
 
 
+def test_articles_survive_open_heads_page_wide_forms_and_closed_drawings():
+    article = f"<div><p>{PROSE}</p><p>{PROSE}</p></div>"
+    menu = f"<nav>{'<a href=x>Home and further links</a> ' * 40}</nav>"
+    controls = "<input type=hidden><select><option>One</select><button>Go</button>"
+    pages = [
+        f"<html><head><title>Bridge</title><meta charset=utf-8><body>{article}</body></html>",
+        f"<head><title>Bridge</title><link rel=x>{article}",
+        f"<body><form id=page action='./'>{controls}{menu}{article}</form></body>",
+        f"<body>{menu}<form>{article}</form></body>",
+        f"<body><svg viewBox='0 > 1'/><math/>{article}<svg><title>Logo</title></svg></body>",
+    ]
+    assert [main_text(page) for page in pages] == [f"{PROSE}\n\n{PROSE}"] * len(pages)
+
+
 def test_odd_pages(spark):
     pages = {
         None: "", "": "", "plain text": "plain text", "<p>a<p>b <b>c": "a\n\nb c", "<div": "", "1 < 2 &lt; 3": "1 < 2 < 3",
