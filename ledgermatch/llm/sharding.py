@@ -1,9 +1,9 @@
 """Splitting a corpus into shards of equal bytes, tokens and rows by vector bin packing.
 
-Documents with equal texts form a group and stay together, unless the group is so
-large that it would unbalance a shard: then it is dealt in parts. Small groups are
-gathered into bundles by a hash of their text, so the packing itself handles a
-number of items set by the number of shards, not by the corpus. Items go largest
+Documents with equal texts form a group and stay together, unless the group exceeds
+a quarter of a shard and would unbalance it: then it is dealt in parts. Small groups
+are gathered into bundles by a hash of their text and larger ones packed as they are, so
+the packing itself handles a number of items set by the number of shards, not by the corpus. Items go largest
 first to the shard whose free capacity has the highest dot product with the item's
 vector of bytes, tokens and rows.
 """
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from ledgermatch.session import materialize, ship_package
 
 ITEMS_PER_SHARD = 256
+#: Only a group of equal texts above this fraction of a shard is split, into parts of a twentieth of a shard at most.
+MAX_GROUP = 0.25
+PARTS_PER_SHARD = 20
 MEASURES = ("size", "tokens", "rows")
 
 
@@ -58,12 +61,13 @@ def balanced_shards(docs: DataFrame, shards: int, size: Column, tokens: Column)
     total = measured.agg(*sums).first()
     bundles = shards * ITEMS_PER_SHARD
     share = F.greatest(*[F.col(m) / float(total[m] or 1) for m in MEASURES])
+    parts = F.ceil(share * shards * PARTS_PER_SHARD)
     # At most three times as many groups as bundles can each exceed a bundle's share of some measure.
     heavy = (
         measured.groupBy("text_hash")
         .agg(*sums)
-        .select("text_hash", F.ceil(share * bundles).cast("int").alias("parts"))
-        .where("parts > 1")
+        .where(share * bundles > 1)
+        .select("text_hash", F.when(share * shards <= MAX_GROUP, 1).otherwise(parts.cast("int")).alias("parts"))
     )
     by_text = F.pmod("text_hash", F.lit(bundles))
     by_row = F.pmod(F.xxhash64("doc_id"), F.col("parts"))

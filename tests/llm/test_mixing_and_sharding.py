@@ -84,6 +84,14 @@ def test_shards_are_balanced_and_complete(sample_docs, sample, no_docs):
     assert balanced_shards(no_docs, 3, size, F.lit(1)).count() == 0
 
 
+def test_copies_stay_together_in_a_small_corpus(spark):
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), (F.col("id") % 300).cast("string").alias("text"))
+    placed = balanced_shards(docs, 3, F.length("text"), F.lit(1)).collect()
+    shards = {r.doc_id: r.shard for r in placed}
+    assert all(shards[i] == shards[i + 300] for i in range(300))
+    assert sorted(list(shards.values()).count(s) for s in range(3)) == [200, 200, 200]
+
+
 def test_a_group_of_most_rows_is_dealt_over_all_shards(spark):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "copy").otherwise(F.col("id").cast("string")).alias("text")
