@@ -50,12 +50,12 @@ def ngram_hashes(texts: list[str | None], order: int) -> tuple[np.ndarray, np.nd
     return hashes, owner
 
 
-def log_scores(hashes: np.ndarray, owner: np.ndarray, seen: np.ndarray, totals: np.ndarray, words: int) -> np.ndarray:
-    """Natural-log score of every word, given the corpus totals of the sorted n-grams ``seen``."""
+def log_scores(hashes: np.ndarray, owner: np.ndarray, totals: np.ndarray, words: int) -> np.ndarray:
+    """Natural-log score of every word, given the corpus totals of the distinct n-grams in the order of their hashes."""
     order, n = hashes.shape
-    place = np.searchsorted(seen, hashes)
+    place = np.unique(hashes, return_inverse=True)[1].reshape(hashes.shape)
     _, same, own = np.unique(place * (int(owner.max(initial=0)) + 1) + owner, return_inverse=True, return_counts=True)
-    left = np.where(hashes > 0, totals[np.minimum(place, len(totals) - 1)] - own[same.reshape(place.shape)], 0)
+    left = np.where(hashes > 0, totals[place] - own[same.reshape(place.shape)], 0)
     others = np.maximum(words - np.bincount(owner)[owner], 1)
     score = np.maximum(left[0], BACKOFF) / others
     for k in range(1, order):
@@ -102,7 +102,7 @@ def corpus_scores(docs: DataFrame, order: int = 2) -> DataFrame:
         hashes, owner = ngram_hashes(texts["text"].tolist(), order)
         totals = np.concatenate(list(map(unpacked, answers.sort_values("part")["totals"]))).astype(np.int64)
         n_words = np.bincount(owner, minlength=len(texts))
-        logs = log_scores(hashes, owner, np.unique(hashes), totals, words) if len(owner) else np.zeros(0)
+        logs = log_scores(hashes, owner, totals, words) if len(owner) else np.zeros(0)
         return pd.DataFrame(
             {"doc_id": texts["doc_id"], "n_words": n_words, "log_score": np.bincount(owner, logs, minlength=len(texts))}
         )

@@ -103,8 +103,8 @@ def article_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How expected every document's words are, given the rest of the corpus."""
-    return ngram_lm.corpus_scores(read_table(spark, tables_dir, "documents"), order=2)
+    """How expected every document's words are after the two before them, given the rest of the corpus."""
+    return ngram_lm.corpus_scores(read_table(spark, tables_dir, "documents"), order=3)
 
 
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

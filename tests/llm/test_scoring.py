@@ -51,6 +51,15 @@ def test_scores_match_plain_counts(sample_docs, sample, order, monkeypatch):
         assert (r.mean_log_score is None) == (r.n_words == 0)
 
 
+def test_the_scoring_job_sees_two_words_of_context(spark, tmp_path):
+    texts = dict(enumerate(["a b c d", "a b c e", "x b d c", "a b c d a b", "b d a c"]))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = plain_scores(texts, 3)
+    rows = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.log_score for r in rows} == pytest.approx(expected)
+
+
 def test_licences_by_whole_text_and_line(spark, no_docs):
     texts = [
         "Some code.\nlicensed under the APACHE Licence version 2.0", "Copyright (c) 2020 A. Person\nThe MIT License (MIT)",
