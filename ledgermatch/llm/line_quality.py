@@ -1,7 +1,8 @@
 """Line-first cleaning with column expressions only.
 
 Every line of a document is judged on its own: by its punctuation, as navigation,
-and as boilerplate. Lines that fail are removed, and a document that loses too
+and as boilerplate. Menus with one entry per line are told by their neighbours: a run
+of short lines without punctuation. Lines that fail are removed, and a document that loses too
 many of its words is rejected as a whole. Null, empty and blank texts have no
 words and are rejected.
 """
@@ -23,6 +24,16 @@ MAX_DECORATED = 0.2
 #: Menus and breadcrumbs put separators between their entries.
 SEPARATOR = r"(?:^|[\x20\x09])[|/>»›•·](?=[\x20\x09]|$)"
 MIN_SEPARATORS = 3
+#: A menu entry on its own line begins with a capital and has two words, or up to four if the last has a capital too.
+ENTRY_WORD = r"[\p{L}\p{N}&'’/+()-]*+"
+ENTRY = (
+    r"[\x20\x09]*+(?!\p{IsHan}{5})[\p{Lu}\p{Lt}\p{Lo}]" + ENTRY_WORD
+    + rf"(?:(?:[\x20\x09]++{ENTRY_WORD}){{0,2}}[\x20\x09]++[\p{{Lu}}\p{{Lt}}\p{{Lo}}]{ENTRY_WORD}|[\x20\x09]++{ENTRY_WORD})?"
+    + r"[\x20\x09\r]*+(?=\n|\z)"
+)
+#: At least three entries in a row, blank lines aside; one or two such lines are headings.
+ENTRIES = rf"{ENTRY}(?:(?:[\x20\x09\r]*+\n)++{ENTRY}){{2,}}+"
+MENU = rf"\A{ENTRIES}(?:\n|\z)|\n{ENTRIES}"
 #: Besides symbols, every failing line holds one of these marks or, in lower case, one of these words.
 SUSPECT_MARKS = ("!!", "!?", "?!", "??", "/", "»", "›", "•", "·")
 SUSPECT_WORDS = ("reserved", "terms ", "policy", "cookie", "javascript", "skip to", "subscribe", "click here", "lorem")
@@ -104,21 +115,28 @@ def clean_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
     ``docs`` play no part, whatever their names.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+
+    def filled_lines(text: Column) -> Column:
+        return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+
     suspect = (F.col("n_symbols") > 0) | _holds_any(F.col("text"), SUSPECT_MARKS)
     suspect = suspect | F.exists(F.array(F.lower("text")), lambda low: _holds_any(low, SUSPECT_WORDS))
     split = (
         docs.select("doc_id", text.alias("text"), spaced(F.col("text")).alias("plain"))
         .withColumn("words", words(F.col("plain")))
-        .withColumn("lines", lines)
+        .withColumn("lines", filled_lines(F.col("text")))
+        .withColumn("menus", F.regexp_extract_all("text", F.lit(MENU), F.lit(0)))
+        .withColumn("rest", F.when(F.size("menus") == 0, F.col("text")).otherwise(F.regexp_replace("text", MENU, "")))
         .withColumn("n_words", F.size("words").cast("bigint"))
         .withColumn("n_symbols", F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint"))
     )
     none = F.array().cast("array<string>")
-    judged = _with_repeats(split).withColumn("failed", F.when(suspect, F.filter("lines", line_fails)).otherwise(none))
+    entries = F.when(F.size("menus") > 0, filled_lines(F.array_join("menus", "\n"))).otherwise(none)
+    failing = F.when(suspect, F.filter(filled_lines(F.col("rest")), line_fails)).otherwise(none)
+    judged = _with_repeats(split).withColumn("failed", F.concat(entries, failing))
     lost = F.aggregate("failed", F.lit(0).cast("bigint"), lambda total, line: total + word_count(line))
     clean = F.when(F.size("failed") == 0, F.col("text")).otherwise(
-        F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line_fails(line)), "\n")
+        F.array_join(F.filter(F.split("rest", "\n"), lambda line: ~line_fails(line)), "\n")
     )
     return judged.select(
         "doc_id",

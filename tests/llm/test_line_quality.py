@@ -42,5 +42,17 @@ def test_failing_lines_go_and_documents_losing_most_are_rejected(spark):
     assert not rows[3].kept and rows[3].clean_text == ""
 
 
+def test_menus_with_one_entry_per_line_go_but_headings_and_verse_stay(spark):
+    prose = "The morning train was late again, so we walked along the river instead."
+    menu = "Home\nProducts\nContact us\n\nTerms and Conditions"
+    verse = "Roses are red\nViolets are blue\nSugar is sweet\nAnd so are you"
+    texts = [f"{menu}\n{prose}", f"{prose}\n{menu}", f"The River\n{prose}\nThe Train\n\n{prose}", verse, "Home\nShop\nNews\n" * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = [(r.clean_text, r.n_failed_lines, r.lost_words, r.kept) for r in clean_lines(docs).orderBy("doc_id").collect()]
+    assert rows == [
+        (prose, 4, 7, True), (prose, 4, 7, True), (texts[2], 0, 0, True), (verse, 0, 0, True), ("", 15000, 15000, False),
+    ]
+
+
 def test_no_rows(no_docs):
     assert clean_lines(no_docs).count() == 0
