@@ -19,6 +19,7 @@ from ledgermatch.llm import (
     sharding,
     simhash,
     toxicity,
+    whitening,
 )
 from ledgermatch.llm.text import word_count
 from ledgermatch.session import materialize, ship_package
@@ -131,3 +132,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading components of every embedding, whitened over the distinct ones."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = whitening.whiten(vectors, "vec_id", F.col("embedding"), components=4, scale=256)
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("bigint"))
