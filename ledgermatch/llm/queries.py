@@ -18,6 +18,7 @@ from ledgermatch.llm import (
     packing,
     sharding,
     simhash,
+    suffix_dedup,
     toxicity,
     whitening,
 )
@@ -134,6 +135,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document remains when passages of 200 bytes that repeat anywhere go."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"), length=200)
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four leading components of every embedding, whitened over the distinct ones."""
     vectors = read_table(spark, tables_dir, "embeddings")
