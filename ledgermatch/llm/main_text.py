@@ -5,7 +5,8 @@ number of characters per tag, adjusted for links: text that is mostly links gets
 a low density, and the more so the fewer links the page has as a whole. The
 subtree whose children have the highest sum of densities is the article. The
 lowest density on the way from there up to the body is the threshold for what lies
-beside it; headings there are always part of the article. Elements that never hold the article (menus, footers, scripts)
+beside it; headings there are always part of the article. Within a marked-up article, short blocks
+belong to it too, unless they are mostly links. Elements that never hold the article (menus, footers, scripts)
 are taken out first, by tag, role, or the words of their class and id. Forms go too, unless they hold most of the
 page's text: some sites wrap the whole page in one.
 """
@@ -180,7 +181,19 @@ def _prune(root: Block) -> None:
         return b.hinted and (b.tag in NEVER_ARTICLE or 2 * held[id(b)] < held[id(root)])
 
     for b in blocks:
-        b.children = [c for c in b.children if not (isinstance(c, Block) and goes(c))]
+        kept: list = []
+        for c in b.children:
+            if not (isinstance(c, Block) and goes(c)):
+                kept.append(c)
+            elif c.tag == "header" and _in_article(c):
+                kept += [h for h in _in_order(c) if h.tag in HEADINGS]
+        b.children = kept
+
+
+def _in_article(block: Block | None) -> bool:
+    while block and block.tag != "article":
+        block = block.parent
+    return block is not None
 
 
 def _score(blocks: list[Block]) -> None:
@@ -212,6 +225,11 @@ def main_text(page: str | None) -> str:
         path.append(path[-1].parent)
     threshold = min(b.density for b in path)
     on_path = {id(b) for b in path[1:]}
+    marked_up = path[-1].tag in ("article", "main")
+
+    def belongs(b: Block) -> bool:
+        return b.density >= threshold or b.tag in HEADINGS or marked_up and 2 * b.link_chars <= b.chars
+
     pieces: list[list[str]] = [[]]
     stack: list = [(path[-1], False)]
     while stack:
@@ -220,7 +238,7 @@ def main_text(page: str | None) -> str:
             pieces[-1].append(part)
         elif part is None:
             pieces.append([])
-        elif sure or part is best or id(part) in on_path or part.tag in HEADINGS or part.density >= threshold:
+        elif sure or part is best or id(part) in on_path or belongs(part):
             pieces.append([])
             stack.append((None, False))
             stack += [(c, id(part) not in on_path) for c in reversed(part.children)]

@@ -37,6 +37,12 @@ def test_articles_survive_open_heads_page_wide_forms_and_closed_drawings():
     assert [main_text(page) for page in pages] == [f"{PROSE}\n\n{PROSE}"] * len(pages)
 
 
+def test_short_blocks_and_own_titles_belong_to_a_marked_up_article():
+    article = f"<header><h1>Title</h1><p>Share</p></header><p>Short lead.</p><div>{PROSE}</div><p>Short end.</p>"
+    page = f"<body><header><h1>Site</h1></header><article>{article}</article><footer>Imprint</footer></body>"
+    assert main_text(page) == f"Title\n\nShort lead.\n\n{PROSE}\n\nShort end."
+
+
 def test_odd_pages(spark):
     pages = {
         None: "", "": "", "plain text": "plain text", "<p>a<p>b <b>c": "a\n\nb c", "<div": "", "1 < 2 &lt; 3": "1 < 2 < 3",
