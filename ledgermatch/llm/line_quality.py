@@ -2,7 +2,7 @@
 
 Every line of a document is judged on its own: by its punctuation, as navigation,
 and as boilerplate. Menus with one entry per line are told by their neighbours: a run
-of short lines without punctuation. Lines that fail are removed, and a document that loses too
+of short lines without punctuation, with a usual menu word near its start. Lines that fail are removed, and a document that loses too
 many of its words is rejected as a whole. Null, empty and blank texts have no
 words and are rejected.
 """
@@ -31,8 +31,16 @@ ENTRY = (
     + rf"(?:(?:[\x20\x09]++{ENTRY_WORD}){{0,2}}[\x20\x09]++[\p{{Lu}}\p{{Lt}}\p{{Lo}}]{ENTRY_WORD}|[\x20\x09]++{ENTRY_WORD})?"
     + r"[\x20\x09\r]*+(?=\n|\z)"
 )
-#: At least three entries in a row, blank lines aside; one or two such lines are headings.
-ENTRIES = rf"{ENTRY}(?:(?:[\x20\x09\r]*+\n)++{ENTRY}){{2,}}+"
+MENU_WORDS = (
+    "home news products services shop contact about imprint login register account search help faq sitemap "
+    "startseite produkte kontakt impressum anmelden suche accueil produits connexion recherche inicio productos contacto buscar"
+).split()
+#: At least three entries in a row, blank lines aside; one or two such lines are headings. Names and other lists
+#: have no menu word among their first entries.
+ENTRIES = (
+    rf"(?=(?:{ENTRY}(?:[\x20\x09\r]*+\n)++){{0,19}}?[\x20\x09]*+(?i:{'|'.join(MENU_WORDS)})\b)"
+    rf"{ENTRY}(?:(?:[\x20\x09\r]*+\n)++{ENTRY}){{2,}}+"
+)
 MENU = rf"\A{ENTRIES}(?:\n|\z)|\n{ENTRIES}"
 #: Besides symbols, every failing line holds one of these marks or, in lower case, one of these words.
 SUSPECT_MARKS = ("!!", "!?", "?!", "??", "/", "»", "›", "•", "·")
@@ -57,6 +65,8 @@ BOILERPLATE = (
     "click here",
     "lorem ipsum",
 )
+#: A phrase condemns a sentence or two of furniture, not a paragraph that mentions it.
+MAX_FURNITURE_WORDS = 25
 MAX_LOST = 0.5
 WINDOW = 3
 
@@ -66,7 +76,7 @@ def line_fails(line: Column) -> Column:
     decorated = F.regexp_count(line, F.lit(DECORATED_WORD)) > MAX_DECORATED * word_count(line)
     navigation = F.regexp_count(line, F.lit(SEPARATOR)) >= MIN_SEPARATORS
     furniture = F.exists(F.array(F.lower(line)), lambda low: _holds_any(low, BOILERPLATE))  # lower-cases once
-    return decorated | navigation | furniture
+    return decorated | navigation | (furniture & (word_count(line) <= MAX_FURNITURE_WORDS))
 
 
 def _holds_any(text: Column, parts: Sequence[str]) -> Column:

@@ -54,5 +54,12 @@ def test_menus_with_one_entry_per_line_go_but_headings_and_verse_stay(spark):
     ]
 
 
+def test_paragraphs_that_mention_a_phrase_and_lists_of_names_stay(spark):
+    long = "The court read the privacy policy of the company aloud, " + "and nobody in the room objected to it, " * 20
+    names = "Anna Berg\nCarlos Diaz\nEmil Fuchs\nGrace Hill"
+    docs = spark.createDataFrame([(0, long), (1, f"{names}\n{long}")], "doc_id bigint, text string")
+    assert [(r.n_failed_lines, r.kept) for r in clean_lines(docs).collect()] == [(0, True)] * 2
+
+
 def test_no_rows(no_docs):
     assert clean_lines(no_docs).count() == 0
