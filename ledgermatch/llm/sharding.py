@@ -1,7 +1,7 @@
 """Splitting a corpus into shards of equal bytes, tokens and rows by vector bin packing.
 
-Documents with equal texts form a group and stay together, unless the group exceeds
-a quarter of a shard and would unbalance it: then it is dealt in parts. Small groups
+Documents with equal texts form a group and stay together whenever the group fits a
+shard; a larger one is dealt in parts. Small groups
 are gathered into bundles by a hash of their text and larger ones packed as they are, so
 the packing itself handles a number of items set by the number of shards, not by the corpus. Items go largest
 first to the shard whose free capacity has the highest dot product with the item's
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from ledgermatch.session import materialize, ship_package
 
 ITEMS_PER_SHARD = 256
-#: Only a group of equal texts above this fraction of a shard is split, into parts of a twentieth of a shard at most.
-MAX_GROUP = 0.25
+#: A group's documents are numbered in parts of at most a twentieth of a shard; only groups above a shard are also placed so.
 PARTS_PER_SHARD = 20
 MEASURES = ("size", "tokens", "rows")
 
@@ -67,7 +66,7 @@ def balanced_shards(docs: DataFrame, shards: int, size: Column, tokens: Column)
         measured.groupBy("text_hash")
         .agg(*sums)
         .where(share * bundles > 1)
-        .select("text_hash", F.when(share * shards <= MAX_GROUP, 1).otherwise(parts.cast("int")).alias("parts"))
+        .select("text_hash", parts.cast("int").alias("parts"), (share * shards <= 1).alias("fits"))
     )
     by_text = F.pmod("text_hash", F.lit(bundles))
     by_row = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
@@ -79,16 +78,21 @@ def balanced_shards(docs: DataFrame, shards: int, size: Column, tokens: Column)
         F.when(F.col("parts").isNull(), F.struct(F.lit(0).cast("bigint").alias("heavy"), by_text.alias("part")))
         .otherwise(F.struct(F.col("text_hash").alias("heavy"), by_row.cast("bigint").alias("part")))
         .alias("item"),
+        F.coalesce("fits", F.lit(False)).alias("fits"),
     )
 
     def place(items: pd.DataFrame) -> pd.DataFrame:
         items = items.sort_values("item", ignore_index=True)
-        items["shard"] = place_items(items, shards)
+        groups = items.groupby("group", as_index=False)[list(MEASURES)].sum().rename(columns={"group": "item"})
+        items["shard"] = items["group"].map(dict(zip(groups["item"], place_items(groups, shards))))
         items["before"] = items.groupby("shard")["rows"].cumsum() - items["rows"]
         return items[["item", "shard", "before"]]
 
-    named = dealt.withColumn("item", F.concat_ws(":", "item.heavy", "item.part"))
-    items = named.groupBy("item").agg(*sums).withColumn("all", F.lit(0))
+    item = F.concat_ws(":", "item.heavy", "item.part")
+    named = dealt.withColumn("group", F.when(F.col("fits"), F.col("item.heavy").cast("string")).otherwise(item)).withColumn(
+        "item", item
+    )
+    items = named.groupBy("item", "group").agg(*sums).withColumn("all", F.lit(0))
     placed = items.groupBy("all").applyInPandas(place, "item string, shard int, before bigint")
     inside = Window.partitionBy("item").orderBy("doc_id", "text_crc32")
     return named.join(placed, "item").select(
