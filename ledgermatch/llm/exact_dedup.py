@@ -19,11 +19,12 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.session import ship_package
+from ledgermatch.session import materialize, ship_package
 
 HEAD_CHARS = 32
 
@@ -48,7 +49,9 @@ def _runs_of_equal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     at_start = True
     for batch in batches:
         documents = batch.column("document") if "document" in batch.schema.names else None
-        for i, (doc_id, value) in enumerate(zip(batch.column("id").to_pylist(), batch.column("text").to_pylist())):
+        texts = batch.column("text") if "text" in batch.schema.names else pc.struct_field(documents, "text")
+        for i, (doc_id, value) in enumerate(zip(batch.column("id").to_pylist(), texts)):
+            value = value.as_py() or ""
             if value == text:
                 ids.append(doc_id)
                 continue
@@ -64,21 +67,31 @@ def _runs_of_equal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _groups(docs: DataFrame, normalise: Callable[[Column], Column] | None, keep: str, whole_rows: bool) -> DataFrame:
-    """Runs of equal texts with ``keep_id``, ``group_size`` and ``leads`` (this run holds the row that stays)."""
+    """Runs of equal texts with ``keep_id``, ``group_size`` and ``leads`` (this run holds the row that stays).
+
+    The runs are written once with the number of their range, so every reader sees the same ranges.
+    """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     text = normalise(text) if normalise else text
-    row = [F.struct("*").alias("document")] if whole_rows else []
-    keyed = docs.select(F.col("doc_id").cast("bigint").alias("id"), text.alias("text"), *row)
+    carried = [F.struct("*").alias("document")] if whole_rows else []
+    if normalise or not whole_rows:
+        carried.append(text.alias("text"))
+    keyed = docs.select(
+        F.col("doc_id").cast("bigint").alias("id"),
+        F.substring(text, 1, HEAD_CHARS).alias("head"),
+        F.xxhash64(text).alias("hash"),
+        *carried,
+    )
     by_id = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
-    content = [F.substring("text", 1, HEAD_CHARS), F.xxhash64("text")]
-    ordered = keyed.repartitionByRange(*content, by_id).sortWithinPartitions(*content, "text", by_id)
+    whole = F.col("text") if "text" in keyed.columns else F.coalesce("document.text", F.lit(""))
+    ordered = keyed.repartitionByRange("head", "hash", by_id).sortWithinPartitions("head", "hash", whole, by_id)
     schema = "ids array<bigint>, text_sha256 string, part int, at_edge boolean"
     if whole_rows:
         schema += f", document {keyed.schema['document'].dataType.simpleString()}"
-    runs = ordered.mapInArrow(_runs_of_equal_texts, schema)
+    runs = materialize(ordered.drop("head", "hash").mapInArrow(_runs_of_equal_texts, schema), "equal-texts")
     spanning = (
         runs.where("at_edge")
         .groupBy("text_sha256")

@@ -50,6 +50,14 @@ def test_normalised_texts_and_whole_rows(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == ["(1, 'aB', 'y')", "(None, 'alone', 'w')"]
 
 
+def test_kept_rows_survive_a_union_with_other_rows(spark):
+    docs = spark.range(3000).select((F.col("id") % 1500).alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 500).alias("text"))
+    other = spark.range(700).select(F.col("id").alias("doc_id"), F.lit("other").alias("text"))
+    both = other.unionByName(drop_exact_copies(docs.repartition(16)))
+    assert both.where("text != 'other'").select("text").distinct().count() == 500
+    assert both.count() == 1200
+
+
 def test_no_rows(no_docs):
     assert exact_copies(no_docs).count() == 0
     assert drop_exact_copies(no_docs).columns == no_docs.columns
