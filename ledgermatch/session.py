@@ -84,14 +84,26 @@ def materialize(df, purpose: str):
 
 _SHIPPED: set[str] = set()
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession, size: int = 8 * 2**20) -> None:
+    """Limit the bytes that a Python worker gets at once, unless the session has a limit of its own.
+
+    Spark otherwise cuts batches by row count, and 10,000 long texts need much memory.
+    """
+    if not spark._jsparkSession.conf().contains(BATCH_BYTES):
+        spark.conf.set(BATCH_BYTES, str(size))
+
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``ledgermatch`` importable by Python workers, as ``--py-files`` would.
+    """Make ``ledgermatch`` importable by Python workers, as ``--py-files`` would, and bound their batches.
 
     Jobs that run Python on executors (workbook decoding and export, report
     hashing) call this first. When the package is installed on the cluster
     nodes it is harmless: the zip only adds a copy to the import path.
     """
+    bound_arrow_batches(spark)
     import tempfile
     import zipfile
 
