@@ -4,7 +4,7 @@ A byte goes when some string of ``length`` bytes that covers it also starts else
 another document or the same one. That asks for suffixes which share their first
 ``length`` bytes. To sort far fewer of them than there are bytes, suffixes are taken in runs:
 
-1. The leading token of a suffix is the 32-byte string with the smallest hash within its
+1. The leading token of a suffix is the 96-byte string with the smallest hash within its
    first ``length`` bytes (the leftmost of equals). Equal suffixes have equal leading tokens,
    and neighbouring suffixes mostly share theirs: such a run has one row.
 2. Sampled splitters range-partition the rows by leading token and digest of the run's text.
@@ -12,8 +12,10 @@ another document or the same one. That asks for suffixes which share their first
 3. Tokens with different runs remain: where copies begin, end or differ. One copy of each such
    run is fetched from its document, and ranges of them are sorted suffix by suffix, eight bytes
    at a time, as multikey quicksort does: only ties go on to the next eight.
-4. A token at the edge of a sorted block may go on in another block. Such suffixes are
-   compared across blocks by 128-bit digests, one row for each distinct suffix and block.
+4. A token at the edge of a sorted block may go on in another block. Runs are sorted by what
+   follows from the token on, so a suffix can have an equal in another block only if it agrees with
+   the block's first or last run that far. Such suffixes are compared across blocks by 128-bit
+   digests, one row for each distinct suffix and block.
 
 Frequent passages are spread over many ranges, as document and position come last in the sort order. Results count every row:
 null texts count as empty, a repeated row repeats all of its text, and null or repeated ids are
@@ -26,13 +28,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.session import materialize, ship_package
 
-TOKEN_BYTES = 32
+TOKEN_BYTES = 96
 # Suffixes hashed at once, and bytes of run texts sorted at once.
 CHUNK = 2**18
 BLOCK_BYTES = 2**22
@@ -85,7 +88,7 @@ def _runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            bounds = np.r_[0, np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False))].astype(np.int64)
+            bounds = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))].astype(np.int64)
             joined = b"".join(texts.to_pylist())
             data, view = np.frombuffer(joined, np.uint8), memoryview(joined)
             for start in range(0, len(data) - length + 1, CHUNK):
@@ -114,6 +117,7 @@ def _runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                         "id": batch.column("id").take(pa.array(doc)),
                         "mark": batch.column("mark").take(pa.array(doc)),
                         "place": (begin - bounds[doc]) * SPAN + count,
+                        "ahead": (token[new] - suffix[new]).astype(np.int32),
                     }
                 )
 
@@ -136,14 +140,14 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     sample = new_run & several[group]
     keep = pa.array(repeats | sample)
     flags = {"repeats": pa.array(repeats), "sample": pa.array(sample)}
-    out = table.select(["token", "id", "mark", "place"])
+    out = table.select(["token", "id", "mark", "place", "ahead"])
     for name, column in flags.items():
         out = out.append_column(name, column)
     yield from out.filter(keep).combine_chunks().to_batches(max_chunksize=50_000)
 
 
 def _run_texts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The text of every sampled run of a document."""
+    """The text of every sampled run of a document: before its token, and from there on."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +157,10 @@ def _run_texts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 yield pa.RecordBatch.from_pydict(
                     {
                         "token": pa.array([s["token"] for s in samples], pa.int64()),
-                        "content": [text[b : b + s["place"] % SPAN + length - 1] for b, s in zip(begin, samples)],
+                        "ahead": [text[b : b + s["ahead"]] for b, s in zip(begin, samples)],
+                        "content": [
+                            text[b + s["ahead"] : b + s["place"] % SPAN + length - 1] for b, s in zip(begin, samples)
+                        ],
                         "id": pa.array([batch.column("id")[i].as_py()] * len(samples), pa.int64()),
                         "mark": pa.array([batch.column("mark")[i].as_py()] * len(samples), pa.int32()),
                         "place": pa.array([s["place"] for s in samples], pa.int64()),
@@ -178,13 +185,22 @@ def _ties(words: np.ndarray, suffixes: np.ndarray, offsets: list[int]) -> tuple[
     return left, group
 
 
+def _shared(a: bytes, b: bytes) -> int:
+    """The number of first bytes that two texts have in common."""
+    n = min(len(a), len(b))
+    differ = np.frombuffer(a, np.uint8, n) != np.frombuffer(b, np.uint8, n)
+    return int(differ.argmax()) if differ.any() else n
+
+
 def _compare_suffixes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Repeated suffixes of sorted run texts; and digests of those that may repeat in another block."""
     offsets = [*range(0, length - 8, 8), length - 8]
 
     def block(table: pa.Table) -> pa.RecordBatch:
-        sizes = pa.compute.binary_length(table.column("content")).to_numpy().astype(np.int64)
-        data = np.frombuffer(b"".join(table.column("content").to_pylist()), np.uint8)
+        ahead, content = table.column("ahead").to_pylist(), table.column("content").to_pylist()
+        before = np.array([len(a) for a in ahead], np.int64)
+        sizes = before + [len(c) for c in content]
+        data = np.frombuffer(b"".join(part for run in zip(ahead, content) for part in run), np.uint8)
         words, place = _words(data), table.column("place").to_numpy()
         count = sizes - length + 1
         row = np.repeat(np.arange(len(sizes)), count)
@@ -197,8 +213,11 @@ def _compare_suffixes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
         new = np.flatnonzero(np.r_[True, (np.diff(found) != 1) | (np.diff(row[found]) != 0)][: len(found)])
         first, many = found[new], np.diff(np.r_[new, len(found)])
         # Tokens at either edge may go on in another block; one suffix stands for all its equals.
-        token = table.column("token").to_numpy()
-        at_edge = ((token == token[0]) | (token == token[-1]))[row]
+        token, agrees = table.column("token").to_numpy(), np.zeros(len(sizes), np.int64)
+        for edge_run in (0, -1):
+            for k in np.flatnonzero(token == token[edge_run]):
+                agrees[k] = max(agrees[k], _shared(content[k], content[edge_run]))
+        at_edge = agrees[row] >= length - (before[row] - nth)
         other = np.ones(len(row), bool)
         other[tied] = False
         other[tied[np.r_[True, np.diff(group) != 0][: len(tied)]]] = True
@@ -220,7 +239,7 @@ def _compare_suffixes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
                 held.append(batch.slice(k, 1000))
-                size += pa.compute.sum(pa.compute.binary_length(held[-1].column("content"))).as_py()
+                size += pc.sum(pc.binary_length(held[-1].column("content"))).as_py()
                 if size >= BLOCK_BYTES:
                     yield block(pa.Table.from_batches(held))
                     held, size = [], 0
@@ -268,10 +287,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """Every document's ``doc_id, n_bytes, n_removed, n_spans`` and ``kept``, its bytes that do not repeat.
 
     ``n_spans`` counts the maximal removed passages. ``length`` is the shortest repeated passage, in
-    bytes, from 64 to 4000.
+    bytes, from 128 to 4000.
     """
-    if not 2 * TOKEN_BYTES <= length <= 4000:
-        raise ValueError(f"length must lie between {2 * TOKEN_BYTES} and 4000, not {length}")
+    if not 128 <= length <= 4000:
+        raise ValueError(f"length must lie between 128 and 4000, not {length}")
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.select(
@@ -281,23 +300,24 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         text.cast("binary").alias("text"),
     )
     order = ["token", "run", "id", "mark", "place"]
+    found = "token bigint, id bigint, mark int, place bigint, ahead int"
     runs = keyed.select("id", "mark", "text").mapInArrow(
-        _runs(length), "token bigint, run bigint, id bigint, mark int, place bigint"
+        _runs(length), "token bigint, run bigint, id bigint, mark int, place bigint, ahead int"
     )
     compared = materialize(
         runs.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_compare_runs, "token bigint, id bigint, mark int, place bigint, repeats boolean, sample boolean"),
+        .mapInArrow(_compare_runs, f"{found}, repeats boolean, sample boolean"),
         "suffix-runs",
     )
-    samples = compared.where("sample").groupBy(*ROW_KEY).agg(F.collect_set(F.struct("place", "token")).alias("samples"))
+    samples = compared.where("sample").groupBy(*ROW_KEY).agg(F.collect_set(F.struct("place", "token", "ahead")).alias("samples"))
     texts = keyed.join(samples, ROW_KEY).select("id", "mark", "text", "samples").mapInArrow(
-        _run_texts(length), "token bigint, content binary, id bigint, mark int, place bigint"
+        _run_texts(length), "token bigint, ahead binary, content binary, id bigint, mark int, place bigint"
     )
     by_content = ["token", "content", "id", "mark", "place"]
     suffixes = materialize(
         texts.repartitionByRange(*by_content)
-        .sortWithinPartitions("token")
+        .sortWithinPartitions("token", "content")
         .mapInArrow(_compare_suffixes(length), "id bigint, mark int, place bigint, digest_a bigint, digest_b bigint"),
         "repeated-suffixes",
     )

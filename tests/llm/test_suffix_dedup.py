@@ -46,7 +46,7 @@ def made_up_texts(seed: int, length: int) -> list[str | None]:
     return texts + [texts[0]] * 20 + [None, None, "", " ", prose(30_000)]
 
 
-@pytest.mark.parametrize("length, chunk, block", [(200, 2**18, 2**22), (64, 1000, 3000), (101, 777, 20_000)])
+@pytest.mark.parametrize("length, chunk, block", [(200, 2**18, 2**22), (128, 1000, 3000), (141, 777, 20_000)])
 def test_removed_bytes_equal_brute_force(spark, monkeypatch, length, chunk, block):
     monkeypatch.setattr(suffix_dedup, "CHUNK", chunk)
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", block)
