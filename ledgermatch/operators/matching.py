@@ -43,6 +43,24 @@ def invoiced_totals(invoice_lines: DataFrame) -> DataFrame:
     )
 
 
+def added_up(totals: DataFrame) -> DataFrame:
+    """Stored totals of several runs as one row per PO, item code and description."""
+    return totals.groupBy("po_number", "item_code", "description").agg(
+        F.sum("invoiced_qty").alias("invoiced_qty"),
+        F.sum("invoiced_total").cast("decimal(20,2)").alias("invoiced_total"),
+        F.sum("invoiced_lines").alias("invoiced_lines"),
+    )
+
+
+def totals_to_store(invoice_lines: DataFrame) -> DataFrame:
+    """Invoiced totals with their number of lines, so that later lines' totals can be added."""
+    return invoice_lines.groupBy("po_number", "item_code", "description").agg(
+        F.sum("quantity").alias("invoiced_qty"),
+        F.sum("total_price").alias("invoiced_total"),
+        F.count(F.lit(1)).alias("invoiced_lines"),
+    )
+
+
 def invoiced_totals_corrected(invoice_lines: DataFrame) -> DataFrame:
     """Invoiced quantity, amount and invoice count per PO and item code."""
     return invoice_lines.groupBy("po_number", "item_code").agg(
@@ -63,7 +81,12 @@ def _status_classic(qty_variance: Column) -> Column:
 
 def reconciliation(po_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """PO lines left-joined to per-description invoiced totals (classic semantics)."""
-    invoiced = invoiced_totals(invoice_lines).drop("description")
+    return reconcile_totals(po_lines, invoiced_totals(invoice_lines))
+
+
+def reconcile_totals(po_lines: DataFrame, totals: DataFrame) -> DataFrame:
+    """The classic reconciliation from invoiced totals that are at hand."""
+    invoiced = totals.select("po_number", "item_code", "invoiced_qty", "invoiced_total")
     lines = po_lines.select(
         "po_number",
         "item_code",
@@ -137,7 +160,11 @@ def po_summary(purchase_orders: DataFrame, po_lines: DataFrame, invoice_lines: D
 
     A quantity mismatch is a row whose invoiced quantity is missing or differs.
     """
-    recon = reconciliation(po_lines, invoice_lines)
+    return summary_of(purchase_orders, reconciliation(po_lines, invoice_lines))
+
+
+def summary_of(purchase_orders: DataFrame, recon: DataFrame) -> DataFrame:
+    """``po_summary`` from a classic reconciliation."""
     mismatch = ~F.col("ordered_qty").eqNullSafe(F.col("invoiced_qty"))
     summary = _summary(recon, mismatch)
     return summary.join(purchase_orders.select("po_number"), "po_number", "left_semi").select(*SUMMARY_COLUMNS)

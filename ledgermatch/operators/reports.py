@@ -53,19 +53,24 @@ def ranked_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
 
 
 def po_overview(
-    purchase_orders: DataFrame, po_lines: DataFrame, invoices: DataFrame, invoice_lines: DataFrame
+    purchase_orders: DataFrame, po_lines: DataFrame, invoices: DataFrame, totals: DataFrame
 ) -> DataFrame:
-    """Every PO's summary (zero without PO lines), its invoices and its rows in both exception lists."""
+    """Every PO's summary (zero without PO lines), its invoices and its rows in both exception lists.
+
+    ``totals`` are the invoiced totals with their numbers of lines, so no invoice line is read.
+    """
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("po_number").agg(F.count(F.lit(1)).alias(name))
 
+    ordered = po_lines.select("po_number", "item_code").distinct()
+    unordered = totals.join(ordered, ["po_number", "item_code"], "left_anti").groupBy("po_number")
     overview = purchase_orders.select("po_number").distinct()
     for part in (
-        matching.po_summary(purchase_orders, po_lines, invoice_lines),
+        matching.summary_of(purchase_orders, matching.reconcile_totals(po_lines, totals)),
         counted(invoices, "invoices"),
-        counted(matching.items_not_in_po(po_lines, invoice_lines), "unordered_lines"),
-        counted(matching.po_lines_without_invoice(po_lines, invoice_lines), "uninvoiced_lines"),
+        unordered.agg(F.sum("invoiced_lines").alias("unordered_lines")),
+        counted(matching.po_lines_without_invoice(po_lines, totals), "uninvoiced_lines"),
     ):
         overview = overview.join(part, "po_number", "left")
     return overview.fillna(0)

@@ -305,13 +305,20 @@ def constraint_violations(files: DataFrame) -> DataFrame:
 def typed_sheet_lines(sheet_rows: DataFrame) -> DataFrame:
     """Data rows of PO and invoice documents as typed line columns (text kept verbatim).
 
-    Every row carries its sheet's header, so one scan without a shuffle is enough.
+    Nearly every row carries its sheet's header and is judged by it. Only rows without one are
+    joined to the kind that their file's other rows give.
     """
     line = C.as_number(C.cell(2))
     is_po = F.col("kind") == S.KIND_PO
+    data = sheet_rows.where(F.col("row_idx").isNotNull()).withColumn("kind", C.header_kind(F.col("header")))
+    bare = data.where(F.col("header").isNull()).drop("kind")
+    kinds = (
+        sheet_rows.join(bare.select("source_file").distinct(), "source_file", "left_semi")
+        .groupBy("source_file")
+        .agg(C.header_kind(F.max("header")).alias("kind"))
+    )
     return (
-        sheet_rows.where(F.col("row_idx").isNotNull())
-        .withColumn("kind", C.header_kind(F.col("header")))
+        data.unionByName(bare.join(kinds, "source_file"))
         .where(F.col("kind").isNotNull())
         .select(
             "source_file",

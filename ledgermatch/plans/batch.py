@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgermatch import schemas as S
 from ledgermatch.functions.keys import with_sequence
 from ledgermatch.operators import ingest, matching, reports
-from ledgermatch.plans.store import RunStore, run_concurrently
+from ledgermatch.plans.store import RunStore, buckets_of, run_concurrently
 
 REPORT_PARTS = [
     "report_summary",
@@ -87,6 +87,9 @@ def write_ingest(
         ]
     )
     _step(run_id, "po_line_items", stop_after)
+    new_lines = store.run_rows("invoice_line_items", [run_id])
+    if new_lines is not None:
+        store.write(run_id, "invoiced_totals", matching.totals_to_store(new_lines))
     ledger = verdicts.where(ingest.is_ingested(F.col("outcome"))).select(
         F.col("source_file").alias("path"),
         "modification_time",
@@ -158,9 +161,10 @@ def write_reports(
     # for the length of this step (a lost block is recomputed from its lineage).
     new_reports = with_sequence(scope.distinct(), ["created_at", "po_number"], "report_id", first).persist(KEPT)
     cached = [new_reports]
+    buckets = buckets_of(new_reports)
 
     def covered(name: str) -> DataFrame:
-        rows = store.table(name, runs=snapshot, with_run=True)
+        rows = store.table(name, runs=snapshot, with_run=True, buckets=buckets)
         rows = rows.join(new_reports.drop("created_at"), "po_number").where(
             F.col("last_run").isNull() | (F.col("run_id") <= F.col("last_run"))
         )
@@ -171,11 +175,13 @@ def write_reports(
     try:
         po_lines, invoices, inv_lines = map(covered, ["po_line_items", "invoices", "invoice_line_items"])
         keys = new_reports.select(F.struct("po_number", "report_id").alias("po_number"))
+        totals = matching.added_up(covered("invoiced_totals"))
+        recon = matching.reconcile_totals(po_lines, totals)
         parts = {
-            "report_summary": matching.po_summary(keys, po_lines, inv_lines),
-            "report_reconciliation": matching.reconciliation(po_lines, inv_lines),
+            "report_summary": matching.summary_of(keys, recon),
+            "report_reconciliation": recon,
             "report_items_not_in_po": matching.items_not_in_po(po_lines, inv_lines),
-            "report_po_lines_without_invoice": matching.po_lines_without_invoice(po_lines, inv_lines),
+            "report_po_lines_without_invoice": matching.po_lines_without_invoice(po_lines, totals),
             "report_raw_po_lines": reports.raw_po_lines(po_lines),
             "report_raw_invoice_lines": reports.ranked_invoice_lines(inv_lines),
         }
@@ -223,13 +229,14 @@ def ingest_drop(
 
 
 def incremental_run(
-    store: RunStore, sheet_rows: DataFrame, run_ts: datetime, stop_after: str | None = None
+    store: RunStore, sheet_rows: DataFrame, run_ts: datetime, stop_after: str | None = None, job: str = "incremental"
 ) -> DataFrame:
     """Ingest new files, rebuild the report of every touched PO, add audit rows, commit.
 
-    Returns the summary of each affected PO. A committed run is not repeated.
+    Returns the summary of each affected PO. A committed run is not repeated, so drops from
+    several folders at one run time need different names of ``job``.
     """
-    run_id = run_id_for(run_ts, "incremental")
+    run_id = run_id_for(run_ts, job)
     if not store.is_committed(run_id):
         store.begin(run_id)
         verdicts = ingest.judge_drop(

@@ -34,8 +34,8 @@ def report_folder(store: RunStore, workbook_files: DataFrame, run_ts: datetime)
     run over the same files touches nothing and returns no rows; repeating a run
     at its own ``run_ts``, as after a failure, writes its workbooks again.
     """
-    run_id = run_id_for(run_ts, "incremental")
-    incremental_run(store, _staged(store, workbook_files), run_ts)
+    run_id = run_id_for(run_ts, REPORTING)
+    incremental_run(store, _staged(store, workbook_files), run_ts, job=REPORTING)
     reports = store.run_rows("reports", [run_id])
     if reports is None:
         return store.spark.createDataFrame([], REPORTED)
@@ -52,6 +52,7 @@ def report_folder(store: RunStore, workbook_files: DataFrame, run_ts: datetime)
     )
 
 
+REPORTING = "incremental-workbooks"
 REPORTED = (
     "po_number string, file_name string, content binary, ordered_total decimal(20,2), invoiced_total decimal(20,2), "
     "total_variance decimal(21,2), mismatch_count bigint, linked_invoices bigint"

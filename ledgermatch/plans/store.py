@@ -5,6 +5,13 @@ Layout under ``root``::
     <table>/run_id=<id>/attempt=<a>/part-*.parquet   rows one attempt of a run appended
     _commits/run_id=<id>/attempt=<a>/...             the commit row, written last
 
+Tables with a PO number have one more level, ``po_bucket=<n>``: a hash of the PO
+number. A run that concerns few POs reads their buckets only. Two things that would
+otherwise need old rows are kept as rows of runs, too: ``invoiced_totals`` holds what
+each run's invoice lines add to the totals per PO and item, and ``deleted_pos``,
+``deleted_links`` and ``changed_lines`` hold what maintenance runs took out or changed;
+``table`` applies them on reading.
+
 Every attempt of a run writes new folders of its own (never overwriting), then
 its commit row names that attempt. Readers see the base plus the committed
 attempt of each committed run only, so a run that stops part-way is invisible,
@@ -17,15 +24,40 @@ time is assumed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermatch import schemas as S
+from ledgermatch.operators.matching import totals_to_store
 from ledgermatch.sources.tables import table_path
 
 COMMITS = "_commits"
+PO_BUCKETS = 64
+BUCKETED = {
+    "purchase_orders", "po_line_items", "invoices", "invoice_line_items", "reports",
+    "invoiced_totals", "deleted_pos", "changed_lines",
+}
+
+
+def po_bucket(po_number: Column) -> Column:
+    """The part of the store that holds a PO's rows. Stored folders rely on it: it must never change."""
+    return F.pmod(F.xxhash64(po_number), F.lit(PO_BUCKETS)).cast("int")
+
+
+def buckets_of(pos: DataFrame) -> list[int] | None:
+    """Buckets that the given POs lie in, at most ``PO_BUCKETS`` numbers; none if they are all."""
+    found = sorted(r[0] for r in pos.select(po_bucket(F.col("po_number"))).distinct().collect())
+    return found if len(found) < PO_BUCKETS else None
+
+
+def _in_buckets(rows: DataFrame, buckets: list[int] | None) -> DataFrame:
+    """Rows of the given buckets, if the table is laid out by them."""
+    if "po_bucket" not in rows.columns:
+        return rows
+    return (rows if buckets is None else rows.where(F.col("po_bucket").isin(buckets))).drop("po_bucket")
 
 
 def run_concurrently(tasks) -> list:
@@ -54,22 +86,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def attempt_folders(spark: SparkSession, folder: str, complete: bool = False) -> set[tuple[str, str]]:
-    """(run id, attempt) pairs under ``folder``, from one listing call.
+COMPLETE = "_SUCCESS"
+WITH_ROWS = "{po_bucket=*,part-*}"
+
 
-    With ``complete``, only folders whose write has finished count. Spark makes a
-    folder before it writes rows and adds the success file last.
+def attempt_folders(spark: SparkSession, folder: str, holding: str) -> set[tuple[str, str]]:
+    """(run id, attempt) pairs under ``folder`` that hold some file or folder, from one listing call.
+
+    ``COMPLETE`` finds writes that have finished: Spark makes a folder before it writes rows and
+    adds the success file last. ``WITH_ROWS`` finds those with data; a table without rows has no bucket.
     """
     fs, _ = _fs(spark, folder)
-    pattern = f"{folder}/run_id=*/attempt=*" + ("/_SUCCESS" if complete else "")
     out = set()
-    for status in fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []:
-        attempt_path = status.getPath().getParent() if complete else status.getPath()
+    for status in fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/run_id=*/attempt=*/{holding}")) or []:
+        attempt_path = status.getPath().getParent()
         run = attempt_path.getParent().getName()[len("run_id="):]
         out.add((run, attempt_path.getName()[len("attempt="):]))
     return out
 
 
+def write_by_po(df: DataFrame, path: str, sort_by: list[str]) -> None:
+    """Write rows with a PO number into one folder per bucket.
+
+    Rebalancing gathers a bucket's rows in few files, and splits a bucket that one large PO fills.
+    """
+    laid_out = df.withColumn("po_bucket", po_bucket(F.col("po_number"))).hint("rebalance", "po_bucket")
+    laid_out.sortWithinPartitions("po_bucket", *sort_by).write.mode("errorifexists").partitionBy("po_bucket").parquet(path)
+
+
 class RunStore:
     """Read the current state of the stored tables and append runs to it."""
 
@@ -93,7 +137,7 @@ class RunStore:
     def committed(self) -> dict[str, str]:
         """Committed runs and their committed attempt, in order of run id, from one folder listing."""
         out: dict[str, str] = {}
-        for run, attempt in sorted(attempt_folders(self.spark, f"{self.root}/{COMMITS}", complete=True)):
+        for run, attempt in sorted(attempt_folders(self.spark, f"{self.root}/{COMMITS}", COMPLETE)):
             out.setdefault(run, attempt)
         return out
 
@@ -103,19 +147,19 @@ class RunStore:
     def is_committed(self, run_id: str) -> bool:
         return run_id in self.committed()
 
-    def base(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def base(self, name: str, schema: T.StructType | None = None, buckets: list[int] | None = None) -> DataFrame:
         path = table_path(self.base_dir, name)
         schema = schema or S.TABLE_SCHEMAS.get(name)
         if path_exists(self.spark, path):
-            return self.spark.read.parquet(path)
+            return _in_buckets(self.spark.read.parquet(path), buckets)
         if schema is None:
             raise FileNotFoundError(path)
         return self.spark.createDataFrame([], schema)
 
-    def appended(self, name: str, runs: list[str]) -> DataFrame | None:
+    def appended(self, name: str, runs: list[str], buckets: list[int] | None = None) -> DataFrame | None:
         """Rows the given runs wrote to ``name`` (committed attempt, or this process's attempt)."""
         folder = f"{self.root}/{name}"
-        present = attempt_folders(self.spark, folder)
+        present = attempt_folders(self.spark, folder, WITH_ROWS)
         committed = self.committed()
         paths = []
         for r in runs:
@@ -124,7 +168,7 @@ class RunStore:
                 paths.append(f"{folder}/run_id={r}/attempt={attempt}")
         if not paths:
             return None
-        return self.spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
+        return _in_buckets(self.spark.read.option("basePath", folder).parquet(*paths).drop("attempt"), buckets)
 
     def snapshot(self, include: list[str] | tuple[str, ...] = ()) -> list[str]:
         """The committed runs now, plus ``include`` (e.g. the run being written)."""
@@ -137,19 +181,58 @@ class RunStore:
         include: list[str] | tuple[str, ...] = (),
         runs: list[str] | None = None,
         with_run: bool = False,
+        buckets: list[int] | None = None,
     ) -> DataFrame:
-        """The base table plus the rows of ``runs`` (default: committed runs and ``include``).
+        """The base table plus the rows of ``runs`` (default: committed runs and ``include``), after maintenance.
 
-        ``with_run`` adds ``run_id``, empty for rows of the base table.
+        ``with_run`` adds ``run_id``, empty for rows of the base table. ``buckets`` limits
+        the read to some of the store's parts; rows of other parts may still occur.
         """
-        base = self.base(name)
-        if with_run:
-            base = base.withColumn("run_id", F.lit(""))
+        base = self._base_totals(buckets) if name == "invoiced_totals" else self.base(name, buckets=buckets)
+        rows = base.withColumn("run_id", F.lit(""))
         runs = self.snapshot(include) if runs is None else runs
-        extra = self.appended(name, runs)
-        if extra is None:
-            return base
-        return base.unionByName(extra.select(*base.columns))
+        extra = self.appended(name, runs, buckets)
+        if extra is not None:
+            rows = rows.unionByName(extra.select(*rows.columns))
+        rows = self._changed(name, self._undeleted(name, rows, runs, buckets), runs, buckets)
+        return rows if with_run else rows.drop("run_id")
+
+    def _undeleted(self, name: str, rows: DataFrame, runs: list[str], buckets: list[int] | None) -> DataFrame:
+        """Rows that no later maintenance run deleted. A document stored again after its deletion stays."""
+        by_link = name == "report_invoices"
+        if not by_link and name not in BUCKETED:
+            return rows
+        gone = self.appended("deleted_links" if by_link else "deleted_pos", runs, buckets)
+        if gone is None:
+            return rows
+        key = "link_id" if by_link else "po_number"
+        before = self.appended("runs_before", runs).groupBy("run_id").agg(F.collect_set("earlier").alias("earlier"))
+        later = [
+            (F.col("gone.run_id") == r.run_id) & F.col("rows.run_id").isin("", *r.earlier) for r in before.collect()
+        ]
+        same = (F.col(f"rows.{key}") == F.col(f"gone.{key}")) & reduce(Column.__or__, later)
+        return rows.alias("rows").join(gone.select(key, "run_id").alias("gone"), same, "left_anti")
+
+    def _changed(self, name: str, rows: DataFrame, runs: list[str], buckets: list[int] | None) -> DataFrame:
+        """PO lines with the values that maintenance runs gave them last."""
+        changes = self.appended("changed_lines", runs, buckets) if name == "po_line_items" else None
+        if changes is None:
+            return rows
+        values = ["quantity", "unit_price", "total_price", "updated_at"]
+        last = changes.groupBy("line_id").agg(F.max_by(F.struct(*values), F.struct("updated_at", "run_id")).alias("new"))
+        new = {c: F.when(F.col("new").isNull(), F.col(c)).otherwise(F.col(f"new.{c}")) for c in values}
+        return rows.join(last, "line_id", "left").withColumns(new).select(*rows.columns)
+
+    def _base_totals(self, buckets: list[int] | None) -> DataFrame:
+        """Invoiced totals of the base table, added up once and kept under ``_base_totals``."""
+        folder = f"{self.root}/_base_totals"
+        totals = totals_to_store(self.base("invoice_line_items"))
+        if not attempt_folders(self.spark, folder, COMPLETE):
+            write_by_po(totals, f"{folder}/run_id=base/attempt=a{uuid.uuid4().hex[:12]}", [])
+        done = attempt_folders(self.spark, folder, COMPLETE) & attempt_folders(self.spark, folder, WITH_ROWS)
+        if not done:
+            return totals  # of a table without rows
+        return _in_buckets(self.spark.read.parquet(f"{folder}/run_id=base/attempt={min(done)[1]}"), buckets)
 
     def run_rows(self, name: str, runs: list[str] | None = None) -> DataFrame | None:
         """Rows that runs appended to ``name``, with their ``run_id``."""
@@ -191,10 +274,14 @@ class RunStore:
 
     def write(self, run_id: str, name: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
         """Write this attempt's rows of ``name`` to a new folder; ``sort_by`` clusters files for min/max skipping."""
+        attempt = self._attempts.get(run_id) or self.begin(run_id)
+        path = f"{self.root}/{name}/run_id={run_id}/attempt={attempt}"
+        if name in BUCKETED:
+            write_by_po(df, path, sort_by or [])
+            return
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        attempt = self._attempts.get(run_id) or self.begin(run_id)
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/run_id={run_id}/attempt={attempt}")
+        df.write.mode("errorifexists").parquet(path)
 
     def commit(self, run_id: str, run_ts) -> None:
         attempt = self._attempts.get(run_id) or self.begin(run_id)

@@ -478,8 +478,22 @@ def report_after_runs(spark: SparkSession, tables_dir: str, out_dir: str | None
     ts = _run_ts(run_ts)
     plans_batch.ingest_drop(store, t.sheet_rows, ts)
     plans_folder.ingest_folder(store, t.workbook_files, ts)
-    stored = [store.table(name) for name in ("purchase_orders", "po_line_items", "invoices", "invoice_line_items")]
-    return reports.po_overview(*stored)
+    return plans_maintenance.stored_overview(store)
+
+
+def maintenance_after_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Ingest both drops, then delete POs and change PO lines on request across all that is stored.
+
+    Line ids in the requests name lines of the original tables; runs give new lines ids of their own.
+    """
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, out_dir)
+    ts = _run_ts(run_ts)
+    plans_batch.ingest_drop(store, t.sheet_rows, ts)
+    plans_folder.ingest_folder(store, t.workbook_files, ts)
+    changes = t.line_changes.join(t.po_line_items.select("line_id"), "line_id", "left_semi")
+    shown = plans_maintenance.maintain(store, t.po_deletions, changes, ts)
+    return shown.select("po_number", "deleted", *plans_maintenance.MAINTAINED[1:])
 
 
 def export_report_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
