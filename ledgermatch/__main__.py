@@ -1,7 +1,11 @@
 """Command line: ``spark-submit -m ledgermatch <job> --tables DIR [--out DIR] [--run-ts ISO]``.
 
-Jobs: reconcile, summary, ingest, incremental, report-all, replay, export, decode-folder.
+Jobs: folder, reconcile, summary, ingest, incremental, report-all, replay, export, decode-folder.
 Read-only jobs write their result as Parquet to ``--out``.
+
+``folder --drop INBOX --tables DIR --out STORE`` does everything: it stores the sound documents of a
+folder of workbooks, writes a report workbook for each PO that they touch, and shows what became of
+every file. ``overview --tables DIR --store STORE --out DIR`` reports on all that such runs have stored.
 """
 
 from __future__ import annotations
@@ -10,6 +14,9 @@ import argparse
 from datetime import datetime
 
 from ledgermatch import queries
+from ledgermatch.plans.folder import run_drop_folder
+from ledgermatch.plans.maintenance import stored_overview
+from ledgermatch.plans.store import RunStore
 from ledgermatch.session import build_session
 from ledgermatch.sources import workbooks
 from ledgermatch.sources.drop_folder import read_drop_folder
@@ -28,15 +35,22 @@ READ_ONLY = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgermatch")
-    parser.add_argument("job", choices=[*READ_ONLY, "ingest", "incremental", "report-all", "replay", "export", "decode-folder"])
+    parser.add_argument("job", choices=[*READ_ONLY, "folder", "overview", "ingest", "incremental", "report-all", "replay", "export", "decode-folder"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet (or a drop folder for decode-folder)")
     parser.add_argument("--out", help="output folder")
+    parser.add_argument("--drop", help="folder of workbooks, for the folder job")
+    parser.add_argument("--store", help="folder that earlier runs wrote to, for the overview job")
     parser.add_argument("--run-ts", help="run time, ISO format; default now")
     args = parser.parse_args(argv)
     spark = build_session()
     run_ts = datetime.fromisoformat(args.run_ts) if args.run_ts else None
     if args.job in READ_ONLY:
         READ_ONLY[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    elif args.job == "folder":
+        store = RunStore(spark, args.tables, args.out)
+        run_drop_folder(store, args.drop, run_ts or datetime.now()).show(truncate=False)
+    elif args.job == "overview":
+        stored_overview(RunStore(spark, args.tables, args.store)).write.mode("errorifexists").parquet(args.out)
     elif args.job == "ingest":
         queries.ingest_drop_batch(spark, args.tables, args.out, run_ts).show(truncate=False)
     elif args.job == "incremental":

@@ -108,6 +108,17 @@ def reconcile_totals(po_lines: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def status_corrected(ordered: Column, invoiced: Column) -> Column:
+    """The two-way status of an item, whose quantity is null on a side that lacks it."""
+    return (
+        F.when(invoiced.isNull(), F.lit(S.STATUS_NOT_INVOICED))
+        .when(ordered.isNull(), F.lit(S.STATUS_NOT_IN_PO))
+        .when(invoiced < ordered, F.lit(S.STATUS_UNDER))
+        .when(invoiced > ordered, F.lit(S.STATUS_OVER))
+        .otherwise(F.lit(S.STATUS_MATCHED))
+    )
+
+
 def reconciliation_corrected(po_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """PO lines and invoiced items matched both ways per PO and item code."""
     invoiced = invoiced_totals_corrected(invoice_lines).drop("invoice_count")
@@ -119,13 +130,7 @@ def reconciliation_corrected(po_lines: DataFrame, invoice_lines: DataFrame) -> D
     )
     joined = lines.join(invoiced, ["po_number", "item_code"], "full")
     qty_variance = F.col("invoiced_qty") - F.col("ordered_qty")
-    status = (
-        F.when(F.col("invoiced_qty").isNull(), F.lit(S.STATUS_NOT_INVOICED))
-        .when(F.col("ordered_qty").isNull(), F.lit(S.STATUS_NOT_IN_PO))
-        .when(qty_variance < 0, F.lit(S.STATUS_UNDER))
-        .when(qty_variance > 0, F.lit(S.STATUS_OVER))
-        .otherwise(F.lit(S.STATUS_MATCHED))
-    )
+    status = status_corrected(F.col("ordered_qty"), F.col("invoiced_qty"))
     return joined.select(
         "po_number",
         "item_code",

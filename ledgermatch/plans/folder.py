@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.operators.ingest import OUTCOME_COLUMNS
 from ledgermatch.operators.matching import SUMMARY_COLUMNS
 from ledgermatch.plans.batch import incremental_run, ingest_drop, run_id_for
 from ledgermatch.plans.export import export_workbooks
 from ledgermatch.plans.store import RunStore
 from ledgermatch.session import materialize
+from ledgermatch.sources.every_file import read_every_file
 from ledgermatch.sources.workbooks import decode_workbooks, new_workbooks
 
 
@@ -52,6 +54,16 @@ def report_folder(store: RunStore, workbook_files: DataFrame, run_ts: datetime)
     )
 
 
+def run_drop_folder(store: RunStore, folder: str, run_ts: datetime) -> DataFrame:
+    """The whole job on a folder of files: store what is sound, report on every PO touched, account for every file.
+
+    Returns one row per new file (``source_file, kind, outcome``), whatever its name. The report
+    workbooks lie under ``workbooks`` in the store's folder.
+    """
+    report_folder(store, read_every_file(store.spark, folder), run_ts)
+    return store.run_rows("ingest_outcomes", [run_id_for(run_ts, REPORTING)]).select(*OUTCOME_COLUMNS)
+
+
 REPORTING = "incremental-workbooks"
 REPORTED = (
     "po_number string, file_name string, content binary, ordered_total decimal(20,2), invoiced_total decimal(20,2), "

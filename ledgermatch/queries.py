@@ -8,13 +8,13 @@ that describes what they did.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import schemas as S
-from ledgermatch.operators import analytics, audit, billing, ingest, integrity, matching, reports, validation
+from ledgermatch.operators import analytics, audit, billing, forecast, ingest, integrity, matching, reports, validation
 from ledgermatch.plans import batch as plans_batch
 from ledgermatch.plans import export as plans_export
 from ledgermatch.plans import folder as plans_folder
@@ -496,6 +496,20 @@ def maintenance_after_runs(spark: SparkSession, tables_dir: str, out_dir: str |
     return shown.select("po_number", "deleted", *plans_maintenance.MAINTAINED[1:])
 
 
+def changes_since_last_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Ingest the drop, then show per PO and item what its last report does not cover."""
+    store = _store(spark, tables_dir, out_dir)
+    plans_batch.ingest_drop(store, Tables(spark, tables_dir).sheet_rows, _run_ts(run_ts))
+    stored = [store.table(name) for name in ("reports", "report_invoices", "po_line_items", "invoice_line_items")]
+    return audit.changes_since_last_report(*stored)
+
+
+def invoicing_forecast(spark: SparkSession, tables_dir: str, as_of: date = date(2026, 1, 1)) -> DataFrame:
+    """Expected invoicing on existing POs per coming month."""
+    t = Tables(spark, tables_dir)
+    return forecast.invoicing_forecast(t.purchase_orders, t.invoice_line_items, as_of)
+
+
 def export_report_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
     """One six-sheet report workbook per stored PO, written from the executors."""
     t = Tables(spark, tables_dir)
