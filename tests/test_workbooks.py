@@ -6,9 +6,11 @@ import io
 import zipfile
 from datetime import datetime
 
+import pytest
+
 from ledgermatch.plans import export
 from ledgermatch.sources import workbooks as wb
-from ledgermatch.sources.xlsx import StreamingWorkbook, all_sheet_rows, decode_first_sheet, sheet_names
+from ledgermatch.sources.xlsx import StreamingWorkbook, WorkbookError, all_sheet_rows, decode_first_sheet, sheet_names
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -79,6 +81,14 @@ def test_decode_header_only_and_broken_files():
     assert list(decode_first_sheet(_package(empty), 1 << 20)) == [(None, None, None)]
 
 
+@pytest.mark.parametrize("row, cell", [(2_000_000_000, "A1"), (2, "AAAAA1"), (0, "A1")])
+def test_rows_and_columns_beyond_a_sheet_make_a_file_unreadable(row, cell):
+    rows = f'<row r="1"><c r="A1"><v>1</v></c></row><row r="{row}"><c r="{cell}"><v>1</v></c></row>'
+    package = _package(f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+    with pytest.raises(WorkbookError, match="not on a sheet"):
+        list(decode_first_sheet(package, 1 << 20))
+
+
 def test_decode_job_rejects_bad_files_without_stopping(spark):
     good = _package(
         f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>H</t></is></c></row>'
