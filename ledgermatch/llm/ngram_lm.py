@@ -7,12 +7,17 @@ sent; the group then looks up its documents' n-grams and sums the log scores. An
 n-gram found in every document arrives once per group, so no key is ever hot.
 
 A document is never evidence for itself: its own occurrences are taken off first.
+
+Groups and parts hold a fixed number of words and n-grams, so a task needs the same memory
+at any corpus size; only their number grows. Hashes get longer with the corpus, too: about
+one n-gram in a million shares its hash with another one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +26,23 @@ from ledgermatch.session import ship_package
 
 BACKOFF = 0.4
 GROUP_WORDS = 1_000_000
+PART_NGRAMS = 3_000_000
+SPARE_BITS = 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Integers of eight bytes, all first bytes before all second ones: shuffles then compress the empty high bytes."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers of eight bytes, all first bytes before all second ones, so that the empty high bytes compress to nothing."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def ngram_hashes(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the n-grams that end at each word, by length, and the document of each word.
+def ngram_hashes(texts: list[str | None], order: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of ``bits`` bits of the n-grams that end at each word, by length, and the document of each word.
 
     Row ``k`` holds n-grams of ``k + 1`` words; zero where the document begins too late.
     """
@@ -47,7 +55,7 @@ def ngram_hashes(texts: list[str | None], order: int) -> tuple[np.ndarray, np.nd
     for k in range(1, order):
         longer = (hashes[k - 1, :-1] ^ (hashes[k - 1, :-1] >> np.uint64(29))) * MIX + hashes[0, 1:]
         hashes[k, 1:] = np.where((owner[1:] == owner[:-1]) & (hashes[k - 1, :-1] > 0), np.maximum(longer, 1), 0)
-    return hashes, owner
+    return np.where(hashes > 0, np.maximum(hashes >> np.uint64(64 - bits), 1), 0).astype(np.uint64), owner
 
 
 def log_scores(hashes: np.ndarray, owner: np.ndarray, totals: np.ndarray, words: int) -> np.ndarray:
@@ -67,42 +75,47 @@ def log_scores(hashes: np.ndarray, owner: np.ndarray, totals: np.ndarray, words:
 def corpus_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` of every document under the rest of the corpus.
 
-    The mean is null for texts without words. Columns other than the id and the text
+    The mean is null for texts without words. A repeated row counts as one more document. Columns other than the id and the text
     play no part, whatever their names.
     """
     spark = docs.sparkSession
     ship_package(spark)
     words = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = words // GROUP_WORDS + 1
-    borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    parts = order * words // PART_NGRAMS + 1
+    bits = min(64, max(40, (order * words).bit_length() + SPARE_BITS))
 
     def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        seen, counts = np.unique(ngram_hashes(group["text"].tolist(), order)[0], return_counts=True)
-        counts[seen == 0] = 0
-        cuts = np.searchsorted(seen, borders)
+        seen, counts = np.unique(ngram_hashes(group["text"].tolist(), order, bits)[0], return_counts=True)
+        seen, counts = seen[seen > 0], counts[seen > 0]
+        # Parts own equal ranges of hashes, told by their high 32 bits.
+        part = ((seen >> np.uint64(bits - 32)) * np.uint64(parts)) >> np.uint64(32)
+        owners, starts = np.unique(part, return_index=True)
         return pd.DataFrame(
             {
                 "group": key[0],
-                "part": range(parts),
-                "hashes": [packed(np.diff(h, prepend=np.uint64(0))) for h in np.split(seen, cuts)],
-                "counts": [packed(c) for c in np.split(counts, cuts)],
+                "part": owners.astype(np.int64),
+                "hashes": [packed(np.diff(h, prepend=np.uint64(0))) for h in np.split(seen, starts)[1:]],
+                "counts": [packed(c) for c in np.split(counts, starts)[1:]],
             }
         )
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.concatenate([np.cumsum(unpacked(steps), dtype=np.uint64) for steps in rows["hashes"]])
-        _, same = np.unique(hashes, return_inverse=True)
+        sent = [np.cumsum(unpacked(steps), dtype=np.uint64) for steps in rows["hashes"]]
+        ends = np.cumsum([len(h) for h in sent])[:-1]
+        _, same = np.unique(np.concatenate(sent), return_inverse=True)
         totals = np.bincount(same, np.concatenate(list(map(unpacked, rows["counts"]))))[same]
-        ends = np.cumsum([len(h) // 8 for h in rows["hashes"]])[:-1]
         answers = [packed(t) for t in np.split(totals, ends)]
         return pd.DataFrame({"group": rows["group"], "part": rows["part"], "totals": answers})
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        hashes, owner = ngram_hashes(texts["text"].tolist(), order)
-        totals = np.concatenate(list(map(unpacked, answers.sort_values("part")["totals"]))).astype(np.int64)
+        hashes, owner = ngram_hashes(texts["text"].tolist(), order, bits)
         n_words = np.bincount(owner, minlength=len(texts))
-        logs = log_scores(hashes, owner, totals, words) if len(owner) else np.zeros(0)
+        logs = np.zeros(0)
+        if len(owner):
+            found = [unpacked(t) for t in answers.sort_values("part")["totals"]]
+            absent = [np.zeros(int((hashes == 0).any()), np.uint64)]  # zero stands for no n-gram and sorts first
+            logs = log_scores(hashes, owner, np.concatenate(absent + found).astype(np.int64), words)
         return pd.DataFrame(
             {"doc_id": texts["doc_id"], "n_words": n_words, "log_score": np.bincount(owner, logs, minlength=len(texts))}
         )
@@ -110,8 +123,8 @@ def corpus_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     grouped = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"), F.col("doc_id"), F.col("text")
     ).repartition("group")
-    sent = grouped.groupBy("group").applyInPandas(count, "group bigint, part int, hashes binary, counts binary")
-    answers = sent.groupBy("part").applyInPandas(add_up, "group bigint, part int, totals binary")
+    sent = grouped.groupBy("group").applyInPandas(count, "group bigint, part bigint, hashes binary, counts binary")
+    answers = sent.groupBy("part").applyInPandas(add_up, "group bigint, part bigint, totals binary")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, log_score double"
     scored = grouped.groupBy("group").cogroup(answers.groupBy("group")).applyInPandas(score, schema)
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))

@@ -43,6 +43,7 @@ def plain_scores(texts: dict, order: int) -> dict:
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_match_plain_counts(sample_docs, sample, order, monkeypatch):
     monkeypatch.setattr("ledgermatch.llm.ngram_lm.GROUP_WORDS", 5000)
+    monkeypatch.setattr("ledgermatch.llm.ngram_lm.PART_NGRAMS", 7000)
     expected = plain_scores({i: t for i, t, *_ in sample}, order)
     rows = corpus_scores(sample_docs, order).collect()
     assert len(rows) == len(sample)
@@ -51,6 +52,19 @@ def test_scores_match_plain_counts(sample_docs, sample, order, monkeypatch):
         assert (r.mean_log_score is None) == (r.n_words == 0)
 
 
+def test_scores_of_texts_without_words_and_repeated_rows(spark, no_docs):
+    assert corpus_scores(no_docs, 3).count() == 0
+    schema = "doc_id bigint, text string, hashes string"
+    blank = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, " \n", "x")], schema)
+    assert {(r.doc_id, r.n_words, r.log_score, r.mean_log_score) for r in corpus_scores(blank, 3).collect()} == {
+        (i, 0, 0.0, None) for i in (1, 2, 3)
+    }
+    twice = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (2, "c", "x")], schema)
+    rows = corpus_scores(twice, 2).collect()
+    assert [(r.doc_id, r.n_words) for r in sorted(rows)] == [(1, 2), (1, 2), (2, 1)]
+    assert len({r.log_score for r in rows if r.doc_id == 1}) == 1
+
+
 def test_the_scoring_job_sees_two_words_of_context(spark, tmp_path):
     texts = dict(enumerate(["a b c d", "a b c e", "x b d c", "a b c d a b", "b d a c"]))
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
