@@ -75,8 +75,8 @@ def log_scores(hashes: np.ndarray, owner: np.ndarray, totals: np.ndarray, words:
 def corpus_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` of every document under the rest of the corpus.
 
-    The mean is null for texts without words. A repeated row counts as one more document. Columns other than the id and the text
-    play no part, whatever their names.
+    The mean is null for texts without words. A repeated row counts as one more document.
+    Columns other than the id and the text play no part, whatever their names.
     """
     spark = docs.sparkSession
     ship_package(spark)
