@@ -19,6 +19,7 @@ from ledgermatch.plans import batch as plans_batch
 from ledgermatch.plans import export as plans_export
 from ledgermatch.plans import folder as plans_folder
 from ledgermatch.plans import maintenance as plans_maintenance
+from ledgermatch.plans import recovery as plans_recovery
 from ledgermatch.plans.store import RunStore
 from ledgermatch.session import shared_work_dir
 from ledgermatch.sources import workbooks as wb
@@ -415,6 +416,12 @@ def ingest_drop_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     return plans_batch.ingest_drop(store, Tables(spark, tables_dir).sheet_rows, _run_ts(run_ts))
 
 
+def recover_refused_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Ingest the drop, then save refused files whose only fault is their name or column layout."""
+    store = _store(spark, tables_dir, out_dir)
+    return plans_recovery.recover_refused_files(store, Tables(spark, tables_dir).sheet_rows, _run_ts(run_ts))
+
+
 def incremental_reconcile_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
     """One scheduled run: ingest, rebuild touched POs' reports with audit rows; their summaries."""
     store = _store(spark, tables_dir, out_dir)
