@@ -20,8 +20,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 QTY_EXACT = "decimal(19,6)"
 PRICE_EXACT = "decimal(18,6)"
 TOTAL_EXACT = "decimal(26,6)"
-# A double as text: sign, digits around the point, and a power of ten.
-DOUBLE_PATTERN = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:E(-?[0-9]+))?$"
+# Parts of a number as text: sign, digits before and after the point, power of ten.
+NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+# Texts up to this length lose no digit when they are read as a double.
+DOUBLE_DIGITS = 15
 
 
 def cell(i: int, cells: str = "cells") -> Column:
@@ -55,15 +57,13 @@ def exact(d: Column, dtype: str) -> Column:
     return F.when(decimal.cast("double") == d, decimal)
 
 
-def _digits(d: Column) -> tuple[Column, Column]:
-    """A double as a whole number of at most 17 digits and the power of ten that it is multiplied by."""
-    text = d.cast("string")
-    sign, whole, part, power = (F.regexp_extract(text, DOUBLE_PATTERN, i) for i in range(1, 5))
-    part = F.regexp_replace(part, "0+$", "")
-    zeros = F.length(F.regexp_extract(F.concat(whole, part), "0*$", 0))
-    number = F.concat(sign, F.regexp_replace(F.concat(whole, part), "(?<=[0-9])0+$", "")).cast("decimal(17,0)")
-    kept = F.least(zeros, F.length(F.concat(whole, part)) - 1)
-    return number, F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(part) + kept
+def _digits(text: Column) -> tuple[Column, Column]:
+    """A number's text as a whole number without zeros at its end, and the power of ten that it is multiplied by."""
+    sign, whole, part, power = (F.regexp_extract(text, NUMBER_PARTS, i) for i in range(1, 5))
+    digits = F.concat(whole, part)
+    short = F.regexp_replace(digits, "0+$", "")
+    number = F.when(short == "", F.lit("0")).otherwise(F.concat(sign, short)).try_cast("decimal(38,0)")
+    return number, F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(part) + F.length(digits) - F.length(short)
 
 
 def _canonical(number: Column, power: Column) -> Column:
@@ -75,11 +75,20 @@ def _canonical(number: Column, power: Column) -> Column:
     )
 
 
-def exact_line_ok(q: Column, p: Column, t: Column) -> Column:
-    """Quantity times unit price equals total, in exact decimal arithmetic at any magnitude and scale."""
+def exact_line_ok(q: Column, p: Column, t: Column, texts: list[Column] | None = None) -> Column:
+    """Quantity times unit price equals total, in exact decimal arithmetic at any magnitude and scale.
+
+    ``texts`` are the three cells as written, since a double holds no more than 17 digits; without
+    them the doubles' own digits count. A product of more than 38 digits gives null.
+    """
+    texts = texts or [d.cast("string") for d in (q, p, t)]
+    short = F.greatest(*map(F.length, texts)) <= DOUBLE_DIGITS
     plain = exact(q, QTY_EXACT) * exact(p, PRICE_EXACT) == exact(t, TOTAL_EXACT)
-    (q_digits, q_power), (p_digits, p_power), (t_digits, t_power) = map(_digits, (q, p, t))
-    return F.coalesce(plain, _canonical(q_digits * p_digits, q_power + p_power) == _canonical(t_digits, t_power))
+    (q_digits, q_power), (p_digits, p_power), (t_digits, t_power) = map(_digits, texts)
+    product = _canonical(F.try_multiply(q_digits, p_digits), q_power + p_power)
+    numbers = q.isNotNull() & p.isNotNull() & t.isNotNull()
+    # A double of zero may stand for a number too small for it.
+    return F.when(numbers, F.coalesce(F.when(short & (t != 0), plain), product == _canonical(t_digits, t_power)))
 
 
 def float_line_ok(q: Column, p: Column, t: Column) -> Column:

@@ -77,6 +77,7 @@ def row_checks(sheet_rows: DataFrame) -> DataFrame:
         C.as_number(C.cell(5)).alias("q"),
         C.as_number(C.cell(6)).alias("p"),
         C.as_number(C.cell(7)).alias("t"),
+        *[C.trimmed(C.cell(i)).alias(f"text{i}") for i in (5, 6, 7)],
     )
     q, p, t = F.col("q"), F.col("p"), F.col("t")
     limit = F.lit(float(S.MONEY_LIMIT))
@@ -99,7 +100,7 @@ def row_checks(sheet_rows: DataFrame) -> DataFrame:
         _all(F.col("line") == F.col("row_idx")).alias("seq_ok"),
         _all(q.isNotNull() & C.is_whole(q)).alias("qty_ok"),
         _all(C.has_two_decimals(p) & C.has_two_decimals(t)).alias("amt_ok"),
-        _all(C.exact_line_ok(q, p, t)).alias("arith_ok"),
+        _all(C.exact_line_ok(q, p, t, [F.col(f"text{i}") for i in (5, 6, 7)])).alias("arith_ok"),
         _all(C.float_line_ok(q, p, t)).alias("float_ok"),
         _any(F.col("item_code").isNull()).alias("blank_item"),
         _any(F.col("c4").isNull()).alias("blank_desc"),

@@ -205,18 +205,25 @@ def affected_pos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.affected_pos(_verdicts(spark, tables_dir))
 
 
-def load_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed PO lines of every PO document this batch ingests."""
-    t = Tables(spark, tables_dir)
-    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
-    return ingest.load_purchase_orders(t.sheet_rows, verdicts)
+def _stored_by(store: RunStore, run_id: str, name: str, columns: list[str]) -> DataFrame:
+    """Rows that a run appended to a table."""
+    rows = store.run_rows(name, [run_id])
+    return (store.table(name).where(F.lit(False)) if rows is None else rows).select(*columns)
 
 
-def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed invoice lines of every invoice document this batch ingests."""
-    t = Tables(spark, tables_dir)
-    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
-    return ingest.load_invoices(t.sheet_rows, verdicts)
+def load_purchase_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Store the drop's sound documents; the typed PO lines appended."""
+    store, ts = _store(spark, tables_dir, out_dir), _run_ts(run_ts)
+    plans_batch.ingest_drop(store, Tables(spark, tables_dir).sheet_rows, ts)
+    return _stored_by(store, plans_batch.run_id_for(ts, "ingest"), "po_line_items", plans_batch.matching_po_columns())
+
+
+def load_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Store the drop's sound documents; the typed invoice lines appended."""
+    store, ts = _store(spark, tables_dir, out_dir), _run_ts(run_ts)
+    plans_batch.ingest_drop(store, Tables(spark, tables_dir).sheet_rows, ts)
+    run_id = plans_batch.run_id_for(ts, "ingest")
+    return _stored_by(store, run_id, "invoice_line_items", plans_batch.matching_invoice_columns())
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,21 +274,21 @@ def report_file_names(spark: SparkSession, tables_dir: str, run_ts=None) -> Data
     return audit.report_file_names(Tables(spark, tables_dir).purchase_orders, _run_ts(run_ts))
 
 
-def report_audit_rows(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
-    """One new report row, with a fresh id, per PO this batch touches."""
-    t = Tables(spark, tables_dir)
-    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
-    return audit.report_audit_rows(ingest.affected_pos(verdicts), t.reports, _run_ts(run_ts))
+def report_audit_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Run the drop with its reports; the row, with a fresh id, appended for each PO touched."""
+    store, ts = _store(spark, tables_dir, out_dir), _run_ts(run_ts)
+    plans_batch.incremental_run(store, Tables(spark, tables_dir).sheet_rows, ts)
+    run_id = plans_batch.run_id_for(ts, "incremental")
+    return _stored_by(store, run_id, "reports", ["report_id", "po_number", "created_at"])
 
 
-def report_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Links from each new report's PO to every invoice of that PO, old or new."""
-    t = Tables(spark, tables_dir)
-    verdicts = ingest.judge_drop(t.sheet_rows, t.ingest_ledger, t.purchase_orders, t.invoices)
-    new_invoices = verdicts.where(F.col("outcome") == S.OUTCOME_INGESTED_INVOICE).select(
-        F.col("document_id").alias("invoice_number"), F.col("po_ref").alias("po_number")
-    )
-    return audit.report_lineage(ingest.affected_pos(verdicts), t.invoices, new_invoices)
+def report_lineage(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Run the drop with its reports; the links appended from each new report's PO to all its invoices so far."""
+    store, ts = _store(spark, tables_dir, out_dir), _run_ts(run_ts)
+    new_reports = report_audit_rows(spark, tables_dir, store.root, ts).select("report_id", "po_number")
+    run_id = plans_batch.run_id_for(ts, "incremental")
+    links = _stored_by(store, run_id, "report_invoices", ["report_id", "invoice_number"])
+    return links.join(new_reports, "report_id").select("po_number", "invoice_number")
 
 
 def latest_report_per_po(spark: SparkSession, tables_dir: str) -> DataFrame:

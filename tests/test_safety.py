@@ -28,6 +28,20 @@ def test_arithmetic_is_exact_at_any_scale(spark):
     assert whole.where(cells.is_whole(F.col("d")) != F.col("expected")).count() == 0
 
 
+def test_arithmetic_counts_every_written_digit(spark):
+    cases = [
+        ("1", "1.00000000000000001", "1", False), ("3", "3333333333333333333", "9999999999999999999", True),
+        ("3", "3333333333333333333", "9999999999999999998", False), ("+2", " 1.50 ", "3", True), ("-2", "1.5", "-3.00", True),
+        ("1", "12345678901234567890.12", "12345678901234567890.12", True), ("0", "5.00", "0.00", True),
+        ("1", "1e-400", "0", False), ("1E3", ".5", "500.", True), ("0010", "1.10", "11", True),
+        ("ten", "1", "0", False), ("", "1", "0", False), (None, "1", "0", False), ("2", "2.00", "5.00", False),
+    ]
+    rows = spark.createDataFrame(cases, "q string, p string, t string, expected boolean")
+    numbers, texts = [cells.as_number(F.col(c)) for c in "qpt"], [cells.trimmed(F.col(c)) for c in "qpt"]
+    judged = rows.select("*", F.coalesce(cells.exact_line_ok(*numbers, texts), F.lit(False)).alias("ok")).collect()
+    assert [r for r in judged if r.ok != r.expected] == []
+
+
 def test_a_marker_without_its_success_file_is_no_commit(spark, scratch_dir):
     store = RunStore(spark, scratch_dir, f"{scratch_dir}/store")
     os.makedirs(f"{scratch_dir}/store/_commits/run_id=r1/attempt=a1")
