@@ -9,30 +9,56 @@ from pyspark.sql import functions as F
 
 from ledgermatch import schemas as S
 from ledgermatch.functions.ranking import running_sum_within
-
-AUDIT_COLUMNS = ["table_name", "rule", "row_key"]
-
-
-def _flag(df: DataFrame, table: str, rule: str, key: str, where: Column) -> DataFrame:
-    return df.where(where).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(key).cast("string").alias("row_key")
-    )
-
-
-def _repeated(df: DataFrame, table: str, rule: str, key: str, cols: list[str]) -> DataFrame:
-    """Rows whose ``cols`` occur more than once; counted by aggregation, then semi-joined."""
-    twice = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    return (
-        df.join(twice, [df[c].eqNullSafe(twice[c]) for c in cols], "left_semi")
-        .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(key).cast("string").alias("row_key"))
+from ledgermatch.session import materialize
+
+# Columns, besides a table's own key, that no two rows may share.
+UNIQUE_LINES = {
+    "po_line_items": [["po_number", "po_line"], ["po_number", "item_code"]],
+    "invoice_line_items": [["invoice_number", "item_code"]],
+    "report_invoices": [["report_id", "invoice_number"]],
+}
+# Tables that a row refers to by their keys.
+PARENTS = {
+    "po_line_items": ["purchase_orders"],
+    "invoices": ["purchase_orders"],
+    "invoice_line_items": ["invoices", "purchase_orders"],
+    "reports": ["purchase_orders"],
+    "report_invoices": ["reports", "invoices"],
+}
+
+
+def _check(rule: str, among: str | None = None, key: list[str] | None = None, own: bool = False, po: bool = False) -> Column:
+    """A rule that a row may break. Whether it does shows among all checks with the same ``among`` and ``key``.
+
+    ``own`` marks the row that such a key belongs to, in contrast to rows that refer to it.
+    """
+    return F.struct(
+        F.lit(rule).alias("rule"),
+        F.lit(among).cast("string").alias("among"),
+        F.array(*[F.col(c).cast("string") for c in key or []]).cast("array<string>").alias("key"),
+        F.lit(own).alias("own"),
+        (F.xxhash64("po_number") if po else F.lit(None).cast("bigint")).alias("po"),
     )
 
 
-def _missing(df: DataFrame, table: str, key: str, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    ids = parent.select(F.col(parent_col).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    return (
-        df.join(ids, df[col] == ids["_p"], "left_anti")
-        .select(F.lit(table).alias("table_name"), F.lit("missing_parent").alias("rule"), F.col(key).cast("string").alias("row_key"))
+def _checks(name: str, df: DataFrame) -> DataFrame:
+    """All checks of a table's rows, from one scan: those broken by the row itself, and those that need other rows."""
+    own_key = S.STORED_KEYS[name]
+    checks = [
+        F.when(_any_null(df), _check("null_value")),
+        F.when(F.col(own_key).isNotNull(), _check("duplicate_key", name, [own_key], own=True, po=name == "invoices")),
+    ]
+    if "total_price" in df.columns:
+        checks.append(F.when(_arithmetic_broken(df), _check("arithmetic")))
+    for columns in UNIQUE_LINES.get(name, []):
+        checks.append(_check("duplicate_line", f"{name} by {columns}", columns, own=True))
+    for parent in PARENTS.get(name, []):
+        with_po = (name, parent) == ("invoice_line_items", "invoices")
+        checks.append(_check("missing_parent", parent, [S.STORED_KEYS[parent]], po=with_po))
+    return df.select(
+        F.lit(name).alias("table_name"),
+        F.col(own_key).cast("string").alias("row_key"),
+        F.inline(F.array_compact(F.array(*checks))),
     )
 
 
@@ -53,7 +79,12 @@ def stored_constraint_audit(
     reports: DataFrame,
     report_invoices: DataFrame,
 ) -> DataFrame:
-    """One row per (table, rule, row key) where a stored row breaks the stored schema."""
+    """One row per (table, rule, row key) where a stored row breaks the stored schema.
+
+    Each table is read twice: one aggregation over all keys finds those that are repeated, have
+    no parent or disagree on the PO, which are few in sound tables; then the rows with such keys
+    are named. PO numbers of invoices and their lines are compared by 64-bit hashes.
+    """
     tables = {
         "purchase_orders": purchase_orders,
         "po_line_items": po_lines,
@@ -62,32 +93,32 @@ def stored_constraint_audit(
         "reports": reports,
         "report_invoices": report_invoices,
     }
-    parts: list[DataFrame] = []
-    for name, df in tables.items():
-        key = S.STORED_KEYS[name]
-        parts.append(_repeated(df.where(F.col(key).isNotNull()), name, "duplicate_key", key, [key]))
-        parts.append(_flag(df, name, "null_value", key, _any_null(df)))
-    parts += [
-        _repeated(po_lines, "po_line_items", "duplicate_line", "line_id", ["po_number", "po_line"]),
-        _repeated(po_lines, "po_line_items", "duplicate_line", "line_id", ["po_number", "item_code"]),
-        _repeated(invoice_lines, "invoice_line_items", "duplicate_line", "line_id", ["invoice_number", "item_code"]),
-        _repeated(report_invoices, "report_invoices", "duplicate_line", "link_id", ["report_id", "invoice_number"]),
-        _flag(po_lines, "po_line_items", "arithmetic", "line_id", _arithmetic_broken(po_lines)),
-        _flag(invoice_lines, "invoice_line_items", "arithmetic", "line_id", _arithmetic_broken(invoice_lines)),
-        _missing(po_lines, "po_line_items", "line_id", "po_number", purchase_orders, "po_number"),
-        _missing(invoices, "invoices", "invoice_number", "po_number", purchase_orders, "po_number"),
-        _missing(invoice_lines, "invoice_line_items", "line_id", "invoice_number", invoices, "invoice_number"),
-        _missing(invoice_lines, "invoice_line_items", "line_id", "po_number", purchase_orders, "po_number"),
-        _missing(reports, "reports", "report_id", "po_number", purchase_orders, "po_number"),
-        _missing(report_invoices, "report_invoices", "link_id", "report_id", reports, "report_id"),
-        _missing(report_invoices, "report_invoices", "link_id", "invoice_number", invoices, "invoice_number"),
-    ]
-    headers = invoices.select("invoice_number", F.col("po_number").alias("_header_po"))
-    mismatch = invoice_lines.join(headers, "invoice_number").where(
-        ~F.col("po_number").eqNullSafe(F.col("_header_po"))
+    checks = reduce(DataFrame.unionByName, [_checks(name, df) for name, df in tables.items()])
+    own_po = F.when(F.col("own"), F.col("po"))
+    suspects = (
+        checks.where(F.col("among").isNotNull())
+        .groupBy("among", "key")
+        .agg(
+            F.count_if("own").alias("owners"),
+            F.min(own_po).alias("lowest"),
+            F.max(own_po).alias("highest"),
+            (F.min("po") != F.max("po")).alias("differ"),
+        )
+        .where((F.col("owners") != 1) | F.col("differ"))
+        .drop("differ")
+    )
+    # Written first, so that Spark knows their size when it chooses the join.
+    judged = checks.join(materialize(suspects, "suspect-keys"), ["among", "key"], "left")
+    other_po = (F.col("po") != F.col("lowest")) | (F.col("po") != F.col("highest"))
+    mismatch = ~F.col("own") & (F.col("owners") > 0) & other_po
+    broken = (
+        F.col("among").isNull()
+        | (F.col("own") & (F.col("owners") > 1))
+        | (~F.col("own") & (F.col("owners") == 0))
+        | mismatch
     )
-    parts.append(_flag(mismatch, "invoice_line_items", "po_mismatch", "line_id", F.lit(True)))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    rule = F.when(mismatch, F.lit("po_mismatch")).otherwise(F.col("rule"))
+    return judged.where(broken).select("table_name", rule.alias("rule"), "row_key").distinct()
 
 
 def report_link_audit(reports: DataFrame, report_invoices: DataFrame, invoices: DataFrame) -> DataFrame:

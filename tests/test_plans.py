@@ -44,3 +44,9 @@ def test_plan_shape(spark, sf_small, name):
     assert "ReadSchema: struct<line_id:bigint,invoice_number:string,po_number:string,item_code:string," \
            "description:string,quantity:int,unit_price:decimal(10,2),total_price:decimal(10,2)," \
            "created_at:timestamp_ntz,updated_at:timestamp_ntz>" not in plan
+
+
+def test_the_constraint_audit_names_broken_rows_in_one_scan_per_table(spark, sf_small):
+    plan = queries.stored_constraint_audit(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    # Six tables and the keys that an earlier scan of each found suspect.
+    assert plan.count("FileScan parquet") == 7
