@@ -69,7 +69,11 @@ def _block_masks(max_distance: int) -> list[int]:
 
 
 def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs ``(low, high)`` of different values of ``fingerprint`` at most ``max_distance`` bits apart."""
+    """Pairs ``(low, high)`` of different values of ``fingerprint`` at most ``max_distance`` bits apart.
+
+    Spark estimates the join's sides without the rows that ``posexplode`` adds and would broadcast
+    them through the driver, hence the merge hint.
+    """
     masks = F.array(*[F.lit(m).cast("bigint") for m in _block_masks(max_distance)])
     keyed = (
         prints.select("fingerprint")
@@ -79,7 +83,7 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     )
     low, high = keyed.alias("low"), keyed.alias("high")
     apart = F.bit_count(F.col("low.fingerprint").bitwiseXOR(F.col("high.fingerprint")))
-    return low.join(
+    return low.hint("merge").join(
         high,
         (F.col("low.choice") == F.col("high.choice"))
         & (F.col("low.shared") == F.col("high.shared"))

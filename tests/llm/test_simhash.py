@@ -68,6 +68,13 @@ def test_no_close_pair_is_missed(spark, distance):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_candidates_do_not_pass_through_the_driver(spark, tmp_path, capsys):
+    spark.range(1000).selectExpr("xxhash64(id) AS fingerprint").write.parquet(f"{tmp_path}/prints")
+    close_pairs(spark.read.parquet(f"{tmp_path}/prints"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chains_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(100)] + [(i + 1, i) for i in range(0, 100, 3)] + [(200, 201), (300, 300)]
     found = {tuple(r) for r in smallest_reachable(spark.createDataFrame(links, "x bigint, y bigint")).collect()}
