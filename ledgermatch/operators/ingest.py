@@ -33,14 +33,15 @@ def not_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
     The ledger grows with all history while a drop is small, so the ledger is
     first cut down to this drop's paths with a semi join whose small side (the
     drop) Spark can broadcast after measuring it; the anti join then runs on two
-    small tables instead of shuffling the whole ledger.
+    small tables instead of shuffling the whole ledger. ``files`` may hold every
+    row of every sheet, so the small side is made of each file once.
     """
     done = ledger.select(
         F.col("path").alias("source_file"),
         "modification_time",
         F.col("length").alias("file_length"),
     )
-    relevant = done.join(files.select(*LEDGER_KEYS), LEDGER_KEYS, "left_semi")
+    relevant = done.join(files.select(*LEDGER_KEYS).distinct(), LEDGER_KEYS, "left_semi")
     return files.join(relevant, LEDGER_KEYS, "left_anti")
 
 

@@ -103,3 +103,16 @@ def test_report_file_names_are_path_safe(spark):
         "PO 1/ä": "report_PO+1%2F%C3%A4_20260709_060000.xlsx",
         "PO-2*._": "report_PO-2*.__20260709_060000.xlsx",
     }
+
+
+def test_many_rows_of_a_file_are_one_file_to_the_ledger(spark, capsys):
+    columns = "source_file string, modification_time timestamp_ntz, file_length bigint"
+    rows = spark.createDataFrame([("/a", None, 1), ("/b", datetime(2026, 7, 1), 2)] * 50, columns)
+    ledger = spark.createDataFrame(
+        [("/b", datetime(2026, 7, 1), 2)], "path string, modification_time timestamp_ntz, length bigint"
+    )
+    fresh = I.not_in_ledger(rows, ledger)
+    assert [r.source_file for r in fresh.collect()] == ["/a"] * 50
+    fresh.explain()
+    semi_join = capsys.readouterr().out.split("LeftSemi")[1]
+    assert "HashAggregate" in semi_join
