@@ -163,8 +163,9 @@ def write_reports(
     cached = [new_reports]
     buckets = buckets_of(new_reports)
 
-    def covered(name: str) -> DataFrame:
-        rows = store.table(name, runs=snapshot, with_run=True, buckets=buckets)
+    def covered(name: str, columns: list[str]) -> DataFrame:
+        # What is persisted keeps all its columns, so those that no part shows go before the join.
+        rows = store.table(name, runs=snapshot, with_run=True, buckets=buckets).select(*columns, "run_id")
         rows = rows.join(new_reports.drop("created_at"), "po_number").where(
             F.col("last_run").isNull() | (F.col("run_id") <= F.col("last_run"))
         )
@@ -173,9 +174,11 @@ def write_reports(
         return cached[-1]
 
     try:
-        po_lines, invoices, inv_lines = map(covered, ["po_line_items", "invoices", "invoice_line_items"])
+        po_lines = covered("po_line_items", matching_po_columns())
+        invoices = covered("invoices", ["invoice_number", "po_number"])
+        inv_lines = covered("invoice_line_items", matching_invoice_columns())
         keys = new_reports.select(F.struct("po_number", "report_id").alias("po_number"))
-        totals = matching.added_up(covered("invoiced_totals"))
+        totals = matching.added_up(covered("invoiced_totals", TOTALS_COLUMNS))
         recon = matching.reconcile_totals(po_lines, totals)
         parts = {
             "report_summary": matching.summary_of(keys, recon),
@@ -205,6 +208,7 @@ def write_reports(
 
 
 KEPT = StorageLevel.MEMORY_AND_DISK
+TOTALS_COLUMNS = ["po_number", "item_code", "description", "invoiced_qty", "invoiced_total", "invoiced_lines"]
 
 
 def ingest_drop(
