@@ -14,8 +14,11 @@ another document or the same one. That asks for suffixes which share their first
    at a time, as multikey quicksort does: only ties go on to the next eight.
 4. A token at the edge of a sorted block may go on in another block. Runs are sorted by what
    follows from the token on, so a suffix can have an equal in another block only if it agrees with
-   the block's first or last run that far. Such suffixes are compared across blocks by 128-bit
-   digests, one row for each distinct suffix and block.
+   the block's first or last run that far. The runs with such suffixes, one row each, are sorted
+   again, now by what precedes the token, read backwards. Texts that differ before a frequent
+   passage part there.
+5. What lies at the edge of a block in both orders is compared by 128-bit digests, one row for each
+   distinct suffix and block.
 
 Frequent passages are spread over many ranges, as document and position come last in the sort order. Results count every row:
 null texts count as empty, a repeated row repeats all of its text, and null or repeated ids are
@@ -192,47 +195,8 @@ def _shared(a: bytes, b: bytes) -> int:
     return int(differ.argmax()) if differ.any() else n
 
 
-def _compare_suffixes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Repeated suffixes of sorted run texts; and digests of those that may repeat in another block."""
-    offsets = [*range(0, length - 8, 8), length - 8]
-
-    def block(table: pa.Table) -> pa.RecordBatch:
-        ahead, content = table.column("ahead").to_pylist(), table.column("content").to_pylist()
-        before = np.array([len(a) for a in ahead], np.int64)
-        sizes = before + [len(c) for c in content]
-        data = np.frombuffer(b"".join(part for run in zip(ahead, content) for part in run), np.uint8)
-        words, place = _words(data), table.column("place").to_numpy()
-        count = sizes - length + 1
-        row = np.repeat(np.arange(len(sizes)), count)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        suffixes = np.repeat(np.cumsum(sizes) - sizes, count) + nth
-        tied, group = _ties(words, suffixes, offsets)
-        repeated = np.zeros(len(row), bool)
-        repeated[tied] = True
-        found = np.flatnonzero(repeated)
-        new = np.flatnonzero(np.r_[True, (np.diff(found) != 1) | (np.diff(row[found]) != 0)][: len(found)])
-        first, many = found[new], np.diff(np.r_[new, len(found)])
-        # Tokens at either edge may go on in another block; one suffix stands for all its equals.
-        token, agrees = table.column("token").to_numpy(), np.zeros(len(sizes), np.int64)
-        for edge_run in (0, -1):
-            for k in np.flatnonzero(token == token[edge_run]):
-                agrees[k] = max(agrees[k], _shared(content[k], content[edge_run]))
-        at_edge = agrees[row] >= length - (before[row] - nth)
-        other = np.ones(len(row), bool)
-        other[tied] = False
-        other[tied[np.r_[True, np.diff(group) != 0][: len(tied)]]] = True
-        edge = np.flatnonzero(at_edge & other)
-        rows = np.r_[first, edge]
-        digests = [_mixed(words, suffixes[edge], offsets, seed).view(np.int64) for seed in (100, 600)]
-        absent = np.r_[np.ones(len(first), bool), np.zeros(len(edge), bool)]
-        columns = {
-            "id": table.column("id").take(pa.array(row[rows])).combine_chunks(),
-            "mark": table.column("mark").take(pa.array(row[rows])).combine_chunks(),
-            "place": pa.array((place[row[rows]] // SPAN + nth[rows]) * SPAN + np.r_[many, np.ones(len(edge), np.int64)]),
-        }
-        for name, digest in zip(("digest_a", "digest_b"), digests):
-            columns[name] = pa.array(np.r_[np.zeros(len(first), np.int64), digest], mask=absent)
-        return pa.RecordBatch.from_pydict(columns)
+def _in_blocks(block: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``block`` applied to neighbouring run texts of bounded size."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -249,6 +213,96 @@ def _compare_suffixes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return per_task
 
 
+class _Suffixes:
+    """All suffixes of a block of run texts, and which of them repeat in it."""
+
+    def __init__(self, ahead: list[bytes], content: list[bytes], length: int):
+        self.offsets = [*range(0, length - 8, 8), length - 8]
+        self.before = np.array([len(a) for a in ahead], np.int64)
+        sizes = self.before + [len(c) for c in content]
+        data = np.frombuffer(b"".join(part for run in zip(ahead, content) for part in run), np.uint8)
+        count = sizes - length + 1
+        self.words, self.row = _words(data), np.repeat(np.arange(len(sizes)), count)
+        self.nth = np.arange(len(self.row)) - np.repeat(np.cumsum(count) - count, count)
+        self.start = np.repeat(np.cumsum(sizes) - sizes, count) + self.nth
+        self.tied, self.group = _ties(self.words, self.start, self.offsets)
+
+    def repeated(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first suffix and the length of every stretch of repeated suffixes in a run."""
+        repeated = np.zeros(len(self.row), bool)
+        repeated[self.tied] = True
+        found = np.flatnonzero(repeated)
+        new = np.flatnonzero(np.r_[True, (np.diff(found) != 1) | (np.diff(self.row[found]) != 0)][: len(found)])
+        return found[new], np.diff(np.r_[new, len(found)])
+
+    def distinct(self) -> np.ndarray:
+        """True for one of each group of equal suffixes."""
+        one = np.ones(len(self.row), bool)
+        one[self.tied] = False
+        one[self.tied[np.r_[True, np.diff(self.group) != 0][: len(self.tied)]]] = True
+        return one
+
+
+def _agreement(token: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """How many first bytes every text shares with the block's first or last, if the token is the same."""
+    agrees = np.zeros(len(texts), np.int64)
+    for edge in (0, -1):
+        for k in np.flatnonzero(token == token[edge]):
+            agrees[k] = max(agrees[k], _shared(texts[k], texts[edge]))
+    return agrees
+
+
+def _compare_by_content(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Repeated suffixes of run texts sorted from the token on; and the part of each run that may repeat in another block."""
+
+    def block(table: pa.Table) -> pa.RecordBatch:
+        ahead, content = table.column("ahead").to_pylist(), table.column("content").to_pylist()
+        suffixes, begin = _Suffixes(ahead, content, length), table.column("place").to_numpy() // SPAN
+        first, many = suffixes.repeated()
+        agrees = _agreement(table.column("token").to_numpy(), content)
+        left = suffixes.before + agrees - length + 1
+        edge = np.flatnonzero(left > 0)
+        rows, none = np.r_[suffixes.row[first], edge], [None] * len(first)
+        at = np.r_[begin[suffixes.row[first]] + suffixes.nth[first], begin[edge]]
+        return pa.RecordBatch.from_pydict(
+            {
+                "id": table.column("id").take(pa.array(rows)).combine_chunks(),
+                "mark": table.column("mark").take(pa.array(rows)).combine_chunks(),
+                "place": pa.array(at * SPAN + np.r_[many, left[edge]]),
+                "token": pa.array(none + table.column("token").take(pa.array(edge)).to_pylist(), pa.int64()),
+                "behind": pa.array(none + [ahead[k][::-1] for k in edge], pa.binary()),
+                "content": pa.array(none + [content[k][: agrees[k]] for k in edge], pa.binary()),
+            }
+        )
+
+    return _in_blocks(block)
+
+
+def _compare_by_opening(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Repeated suffixes of run texts sorted from the token back; and digests of those that may repeat in another block."""
+
+    def block(table: pa.Table) -> pa.RecordBatch:
+        behind = table.column("behind").to_pylist()
+        suffixes = _Suffixes([b[::-1] for b in behind], table.column("content").to_pylist(), length)
+        row, nth, begin = suffixes.row, suffixes.nth, table.column("place").to_numpy() // SPAN
+        first, many = suffixes.repeated()
+        agrees = _agreement(table.column("token").to_numpy(), behind)
+        edge = np.flatnonzero((agrees[row] >= suffixes.before[row] - nth) & suffixes.distinct())
+        rows = np.r_[first, edge]
+        absent = np.r_[np.ones(len(first), bool), np.zeros(len(edge), bool)]
+        columns = {
+            "id": table.column("id").take(pa.array(row[rows])).combine_chunks(),
+            "mark": table.column("mark").take(pa.array(row[rows])).combine_chunks(),
+            "place": pa.array((begin[row[rows]] + nth[rows]) * SPAN + np.r_[many, np.ones(len(edge), np.int64)]),
+        }
+        for name, seed in (("digest_a", 100), ("digest_b", 600)):
+            digest = _mixed(suffixes.words, suffixes.start[edge], suffixes.offsets, seed).view(np.int64)
+            columns[name] = pa.array(np.r_[np.zeros(len(first), np.int64), digest], mask=absent)
+        return pa.RecordBatch.from_pydict(columns)
+
+    return _in_blocks(block)
+
+
 def _without_spans(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Every document without the bytes that its repeated suffixes cover."""
 
@@ -315,15 +369,25 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         _run_texts(length), "token bigint, ahead binary, content binary, id bigint, mark int, place bigint"
     )
     by_content = ["token", "content", "id", "mark", "place"]
-    suffixes = materialize(
+    by_text = materialize(
         texts.repartitionByRange(*by_content)
         .sortWithinPartitions("token", "content")
-        .mapInArrow(_compare_suffixes(length), "id bigint, mark int, place bigint, digest_a bigint, digest_b bigint"),
+        .mapInArrow(
+            _compare_by_content(length),
+            "id bigint, mark int, place bigint, token bigint, behind binary, content binary",
+        ),
         "repeated-suffixes",
     )
     place = [*ROW_KEY, "place"]
+    by_opening = materialize(
+        by_text.where(F.col("token").isNotNull())
+        .repartitionByRange("token", "behind", *place)
+        .sortWithinPartitions("token", "behind")
+        .mapInArrow(_compare_by_opening(length), "id bigint, mark int, place bigint, digest_a bigint, digest_b bigint"),
+        "suffixes-at-edges",
+    )
     across = (
-        suffixes.where(F.col("digest_a").isNotNull())
+        by_opening.where(F.col("digest_a").isNotNull())
         .groupBy("digest_a", "digest_b")
         .agg(F.collect_list(F.struct(*place)).alias("equal"))
         .where(F.size("equal") > 1)
@@ -331,7 +395,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     )
     repeated = (
         compared.where("repeats").select(*place)
-        .unionByName(suffixes.where(F.col("digest_a").isNull()).select(*place))
+        .unionByName(by_text.where(F.col("token").isNull()).select(*place))
+        .unionByName(by_opening.where(F.col("digest_a").isNull()).select(*place))
         .unionByName(across)
     )
     places = repeated.groupBy(*ROW_KEY).agg(F.collect_set("place").alias("places"))

@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm import suffix_dedup
+from ledgermatch.session import materialize
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -58,6 +60,27 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, length, chunk, bloc
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == Counter(want)
 
 
+def test_a_frequent_passage_adds_few_rows_per_text(spark, monkeypatch):
+    """Made-up texts around one passage, in so many partitions that it goes on from each to the next."""
+    rows = []
+
+    def counted(df: DataFrame, purpose: str) -> DataFrame:
+        rows.append((purpose, (kept := materialize(df, purpose)).count()))
+        return kept
+
+    monkeypatch.setattr(suffix_dedup, "materialize", counted)
+    rng = random.Random(5)
+    passage, *around = ("".join(rng.choices("abcdefghij", k=300)) for _ in range(601))
+    texts = [a + passage + b for a, b in zip(around[::2], around[1::2])]
+    many = spark.newSession()
+    many.conf.set("spark.sql.shuffle.partitions", "40")
+    many.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    got = suffix_dedup.remove_repeats(many.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    want = [(i, *row) for i, row in enumerate(brute_force(texts, 200))]
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == want
+    assert max(n for purpose, n in rows if purpose != "suffix-runs") < 30 * len(texts), rows
+
+
 def test_no_documents_and_bad_length(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.remove_repeats(none).collect() == []
