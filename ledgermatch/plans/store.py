@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from ledgermatch import schemas as S
 from ledgermatch.operators.matching import totals_to_store
+from ledgermatch.session import plan_unions_safely
 from ledgermatch.sources.tables import table_path
 
 COMMITS = "_commits"
@@ -122,6 +123,7 @@ class RunStore:
         self.base_dir = base_dir
         self.root = root.rstrip("/")
         self._attempts: dict[str, str] = {}
+        plan_unions_safely(spark)
 
     def begin(self, run_id: str) -> str:
         """Start a fresh attempt of ``run_id``; its writes go to new folders."""

@@ -9,6 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+UNION_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
+
+def plan_unions_safely(spark: SparkSession) -> None:
+    """Shuffle a union before it is joined by key, unless the session has a setting of its own.
+
+    Spark 4.1 otherwise relies on the partitioning of the union's parts. Adaptive execution may still
+    change one of them, and the join then fails with "Can't zip RDDs with unequal numbers of partitions".
+    """
+    if not spark._jsparkSession.conf().contains(UNION_PARTITIONING):
+        spark.conf.set(UNION_PARTITIONING, "false")
+
+
 def build_session(master: str | None = None, app_name: str = "ledgermatch", **conf: str) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on and the web UI off.
 
@@ -25,6 +38,7 @@ def build_session(master: str | None = None, app_name: str = "ledgermatch", **co
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        UNION_PARTITIONING: "false",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -77,6 +91,7 @@ def materialize(df, purpose: str):
     This cuts lineage like ``checkpoint()`` but computes the plan only once and
     keeps a columnar copy, so later readers prune columns and push filters.
     """
+    plan_unions_safely(df.sparkSession)
     path = shared_work_dir(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermatch.session import plan_unions_safely
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -24,6 +26,7 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        plan_unions_safely(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

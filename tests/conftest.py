@@ -50,6 +50,16 @@ def sf_odd() -> str:
     return path
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins shuffle both sides, as they do on tables too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="ledgermatch-run-")

@@ -78,3 +78,8 @@ def test_no_document_is_stored_twice(spark, sf_odd, scratch_dir):
     for table, key in [("purchase_orders", "po_number"), ("invoices", "invoice_number"), ("ingest_ledger", "path")]:
         new = store.run_rows(table)
         assert new.count() == new.select(key).distinct().count()
+
+
+def test_recovery_finishes_when_joins_shuffle(spark, no_broadcasts, sf_small, scratch_dir):
+    judged = queries.recover_refused_files(spark, sf_small, scratch_dir, WHEN)
+    assert judged.count() == judged.select("source_file").distinct().count() > 0
