@@ -116,6 +116,16 @@ def test_first_copy_that_can_be_stored_wins_however_arrivals_are_cut(spark, scra
         assert outcomes["/drop/Invoice_INV-1.xlsx"] == "Failed to Ingest Invoice"
 
 
+def test_stream_finishes_when_joins_shuffle(spark, no_broadcasts, sf_small, scratch_dir):
+    rows = spark.read.parquet(f"{sf_small}/sheet_rows.parquet")
+    store = RunStore(spark, sf_small, scratch_dir)
+    early = F.col("modification_time") < F.lit(datetime(2026, 7, 4))
+    for batch_id, batch in enumerate([rows.where(early), rows.where(~early)]):
+        stream_ingest.process_batch(store, batch, batch_id)
+    resolved = stream_ingest.orphan_resolutions(store).collect()
+    assert resolved and all(r.resolved_at > r.arrived_at for r in resolved)
+
+
 def test_watched_workbooks_are_stored_and_reported(spark, scratch_dir):
     from ledgermatch.sources.xlsx import StreamingWorkbook, all_sheet_rows
     from ledgermatch.streaming import workbooks
