@@ -122,6 +122,9 @@ def test_stream_finishes_when_joins_shuffle(spark, no_broadcasts, sf_small, scra
     early = F.col("modification_time") < F.lit(datetime(2026, 7, 4))
     for batch_id, batch in enumerate([rows.where(early), rows.where(~early)]):
         stream_ingest.process_batch(store, batch, batch_id)
+    counts = {(r.kind, r.outcome): r.files for r in stream_ingest.outcome_counts(store).collect()}
+    last = stream_ingest.stream_outcomes(store).groupBy("kind", "outcome").count().collect()
+    assert counts == {(r.kind, r.outcome): r["count"] for r in last} != {}
     resolved = stream_ingest.orphan_resolutions(store).collect()
     assert resolved and all(r.resolved_at > r.arrived_at for r in resolved)
 
