@@ -4,7 +4,8 @@ Each round points the neighbours of a node at the smallest of them, first the
 larger ones and then the smaller ones, until every component is a star around
 its smallest node. The number of rounds grows with the logarithm of a
 component's size. Rounds are written to the shared work folder, which cuts
-lineage and survives lost executors.
+lineage and survives lost executors. Links and nodes are merged, never broadcast:
+both grow with the graph, and a broadcast would pass through the driver's memory.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def _point_at_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     if larger:
         both = both.unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
     smallest = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("least", "node"))
-    linked = both.join(smallest, "node")
+    linked = both.join(smallest.hint("merge"), "node")
     if larger:
         moved = linked.where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     else:

@@ -96,17 +96,18 @@ def near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> Dat
     """``doc_id, fingerprint, component_id`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` that links of at most ``max_distance``
-    differing bits reach, the document itself included.
+    differing bits reach, the document itself included. The joined tables grow with the
+    corpus, so they are merged: a broadcast would pass them through the driver's memory.
     """
     prints = materialize(fingerprints(docs, shingle), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = smallest_reachable(close_pairs(prints, max_distance))
-    rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    rooted = firsts.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(components, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(components.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
@@ -118,4 +119,4 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -
     found = near_copies(docs, shingle, max_distance)
     leads = F.coalesce(F.bool_or(F.col("doc_id") == F.col("component_id")), F.lit(True))
     dropped = found.groupBy("doc_id").agg(leads.alias("leads")).where("not leads").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti")

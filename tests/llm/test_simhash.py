@@ -75,6 +75,13 @@ def test_candidates_do_not_pass_through_the_driver(spark, tmp_path, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_components_do_not_pass_through_the_driver(spark, tmp_path, capsys):
+    spark.range(100).selectExpr("id AS doc_id", "concat('text ', id) AS text").write.parquet(f"{tmp_path}/docs")
+    drop_near_copies(spark.read.parquet(f"{tmp_path}/docs")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chains_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(100)] + [(i + 1, i) for i in range(0, 100, 3)] + [(200, 201), (300, 300)]
     found = {tuple(r) for r in smallest_reachable(spark.createDataFrame(links, "x bigint, y bigint")).collect()}
