@@ -214,3 +214,16 @@ def test_workbook_ingest_matches_the_batch_decision_on_decoded_rows(spark, sf_sm
     decoded.toPandas().to_parquet(os.path.join(folder, "sheet_rows.parquet"))
     outcomes = queries.ingest_workbook_drop(spark, sf_small, out_dir=os.path.join(scratch_dir, "store"))
     assert_matches_sql(outcomes, folder, INGEST_DROP_BATCH_SQL)
+
+
+def test_rows_are_compressed_many_at_once(monkeypatch):
+    """Compressing each row alone took most of the time of a large export."""
+    pieces = []
+    write = zipfile._ZipWriteFile.write
+    monkeypatch.setattr(zipfile._ZipWriteFile, "write", lambda f, data: pieces.append(len(data)) or write(f, data))
+    book = StreamingWorkbook([("Lines", ["code", "amount"])])
+    rows = [[f"ITM <{i}>", f"{i}.50"] for i in range(2000)]
+    for code, amount in rows:
+        book.add_row(0, [(code, False), (amount, True)])
+    assert all_sheet_rows(book.close()) == {"Lines": [["code", "amount"], *rows]}
+    assert len(pieces) < 50
